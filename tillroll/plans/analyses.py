@@ -295,7 +295,7 @@ def product_claim_rate(sales: DataFrame, warranty: DataFrame) -> DataFrame:
         "product_id",
         "sale_lines",
         F.col("claims").cast("bigint").alias("claims"),
-        percent_half_up(F.col("claims"), F.col("sale_lines")).alias("claim_pct"),
+        percent_half_up("claims", "sale_lines").alias("claim_pct"),
     )
 
 

@@ -87,10 +87,12 @@ def early_failure(days: Column, limit: int = EARLY_FAILURE_DAYS) -> Column:
     return F.when((days > 0) & (days < limit), F.lit(1)).otherwise(F.lit(0))
 
 
-def percent_half_up(part: Column, whole: Column, digits: int = 1) -> Column:
-    """100 x part / whole in exact decimal arithmetic, rounded half-up."""
-    ratio = F.try_divide(part.cast(DecimalType(20, 0)) * F.lit(100), whole.cast(DecimalType(20, 0)))
-    return F.round(ratio, digits).cast("double")
+def percent_half_up(part: str, whole: str) -> Column:
+    """100 x part / whole rounded half-up to one decimal, for non-negative
+    counts.  Integer arithmetic keeps it exact however large the counts are:
+    round(1000 p / w) = (2000 p + w) div (2 w)."""
+    tenths = F.expr(f"(2000 * `{part}` + `{whole}`) div (2 * nullif(`{whole}`, 0))")
+    return (tenths / F.lit(10)).cast("double")
 
 
 def gold_warranty(warranty: DataFrame, sales: DataFrame) -> DataFrame:
@@ -109,7 +111,7 @@ def gold_warranty(warranty: DataFrame, sales: DataFrame) -> DataFrame:
         "product_id",
         F.col("days_to_claim").cast("int").alias("days_to_claim"),
         early_failure(F.col("days_to_claim")).alias("is_early_failure"),
-        percent_half_up(F.col("_claims"), F.col("_lines")).alias("claim_pct_per_product"),
+        percent_half_up("_claims", "_lines").alias("claim_pct_per_product"),
     )
 
 
