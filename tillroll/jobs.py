@@ -10,6 +10,7 @@ extracts to the answer.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -310,3 +311,97 @@ def late_sales_report(spark: SparkSession, source_dir: str, allowed_days: int =
     from tillroll.plans.arrivals import late_sales_report as _late
 
     return _late(_lake(spark, source_dir).std_sales, allowed_days)
+
+
+# Merges and streams ----------------------------------------------------------
+def _fixed_dimensions(spark: SparkSession, source_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """Silver products and stores, written once so every batch reads files."""
+    lake = _lake(spark, source_dir)
+    products = write_table(lake.silver_products, root, "silver", "products")
+    stores = write_table(lake.silver_stores, root, "silver", "stores")
+    return products, stores
+
+
+def sales_upsert_latest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Replay sale lines as one batch per arrival year, merging each into
+    Silver sales; the result equals Silver sales over the whole input."""
+    from tillroll.plans.upserts import SalesMerge, batches_by_arrival_year
+
+    root = os.path.join(_root(spark, source_dir, lake_root), "upsert")
+    products, stores = _fixed_dimensions(spark, source_dir, root)
+    merger = SalesMerge(spark, root, products, stores)
+    silver = None
+    for batch_id, batch in enumerate(batches_by_arrival_year(read_extract(spark, source_dir, "sale_txns"))):
+        silver = merger.merge(batch, batch_id)
+    return silver
+
+
+def claims_status_upsert(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Replay claims as one batch per arrival year, merging each into Silver
+    warranty, so every claim ends with its latest status."""
+    from tillroll.plans.upserts import ClaimsMerge, batches_by_arrival_year
+
+    root = os.path.join(_root(spark, source_dir, lake_root), "upsert")
+    sales = write_table(_lake(spark, source_dir).silver_sales, root, "silver", "sales_for_claims")
+    merger = ClaimsMerge(spark, root, sales)
+    silver = None
+    for batch_id, batch in enumerate(batches_by_arrival_year(read_extract(spark, source_dir, "warranty_claims"))):
+        silver = merger.merge(batch, batch_id)
+    return silver
+
+
+def _stream_root(spark: SparkSession, source_dir: str, lake_root: str | None) -> str:
+    return os.path.join(_root(spark, source_dir, lake_root), "stream")
+
+
+def sales_stream_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    from tillroll.streaming.ingest import ingest_stream
+
+    root = _stream_root(spark, source_dir, lake_root)
+    return ingest_stream(
+        spark,
+        source_dir,
+        "sale_txns",
+        os.path.join(root, "bronze", "sale_txns"),
+        os.path.join(root, "checkpoints", "sales_stream_ingest"),
+    )
+
+
+def claims_stream_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    from tillroll.streaming.ingest import ingest_stream
+
+    root = _stream_root(spark, source_dir, lake_root)
+    return ingest_stream(
+        spark,
+        source_dir,
+        "warranty_claims",
+        os.path.join(root, "bronze", "warranty_claims"),
+        os.path.join(root, "checkpoints", "claims_stream_ingest"),
+    )
+
+
+def silver_sales_stream(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    from tillroll.streaming.silver import run_sales_stream
+
+    root = os.path.join(_stream_root(spark, source_dir, lake_root), "silver_sales")
+    products, stores = _fixed_dimensions(spark, source_dir, root)
+    return run_sales_stream(
+        spark, source_dir, root, products, stores, os.path.join(root, "checkpoints", "silver_sales_stream")
+    )
+
+
+def daily_revenue_stream(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    from tillroll.streaming.silver import run_sales_stream
+
+    root = os.path.join(_stream_root(spark, source_dir, lake_root), "daily_revenue")
+    products, stores = _fixed_dimensions(spark, source_dir, root)
+    run_sales_stream(
+        spark,
+        source_dir,
+        root,
+        products,
+        stores,
+        os.path.join(root, "checkpoints", "daily_revenue_stream"),
+        daily_table="daily_revenue",
+    )
+    return spark.read.parquet(os.path.join(root, "gold", "daily_revenue"))

@@ -86,12 +86,25 @@ def flag_sales(std: DataFrame) -> DataFrame:
     return flag_missing(std, {"quantity": "quantity_missing_flag", "sale_date": "sale_date_missing_flag"})
 
 
+def sale_candidates(std: DataFrame) -> DataFrame:
+    """Standardized lines with all three keys, flagged before any fill."""
+    return flag_sales(drop_null_keys(std, SALE_KEYS))
+
+
+def latest_sales(candidates: DataFrame) -> DataFrame:
+    """The latest version of each (sale, product) among candidate lines."""
+    return dedupe_by_key(candidates, ["sale_id", "product_id"], SALE_ORDER)
+
+
+def finish_sales(latest: DataFrame) -> DataFrame:
+    """Zero-fill the quantity of the surviving lines."""
+    return fill_constants(latest, {"quantity": 0}).select(*SILVER_SALES_COLUMNS)
+
+
 def sales_before_fk(std: DataFrame) -> DataFrame:
     """Drop NULL keys, flag, keep the latest version of each (sale, product)
     and zero-fill the quantity."""
-    df = flag_sales(drop_null_keys(std, SALE_KEYS))
-    df = dedupe_by_key(df, ["sale_id", "product_id"], SALE_ORDER)
-    return fill_constants(df, {"quantity": 0}).select(*SILVER_SALES_COLUMNS)
+    return finish_sales(latest_sales(sale_candidates(std)))
 
 
 def silver_sales(std: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -99,12 +112,26 @@ def silver_sales(std: DataFrame, products: DataFrame, stores: DataFrame) -> Data
     return drop_orphans(df, "store_id", stores, "store_id")
 
 
+def claim_candidates(std: DataFrame) -> DataFrame:
+    """Standardized claims with a claim id and a sale id."""
+    return drop_null_keys(std, CLAIM_KEYS)
+
+
+def latest_claims(candidates: DataFrame) -> DataFrame:
+    """The latest version of each claim among candidate rows."""
+    return dedupe_by_key(candidates, ["claim_id"], CLAIM_ORDER)
+
+
+def finish_claims(latest: DataFrame) -> DataFrame:
+    """Flag missing claim dates and fill the status of the surviving claims."""
+    df = flag_missing(latest, {"claim_date": "missing_claim_date_flag"})
+    return fill_constants(df, {"repair_status": UNKNOWN}).select(*SILVER_WARRANTY_COLUMNS)
+
+
 def claims_before_fk(std: DataFrame) -> DataFrame:
     """Drop NULL keys, keep the latest version of each claim, flag missing
     dates and fill the status."""
-    df = dedupe_by_key(drop_null_keys(std, CLAIM_KEYS), ["claim_id"], CLAIM_ORDER)
-    df = flag_missing(df, {"claim_date": "missing_claim_date_flag"})
-    return fill_constants(df, {"repair_status": UNKNOWN}).select(*SILVER_WARRANTY_COLUMNS)
+    return finish_claims(latest_claims(claim_candidates(std)))
 
 
 def silver_warranty(std: DataFrame, sales: DataFrame) -> DataFrame:

@@ -43,12 +43,18 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(extract_path(source_dir, name))
 
 
-def stream_extract(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of extract files as a stream, oldest file first."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("latestFirst", "false")
+def stream_extract(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the extract files of ``name`` landing in ``folder`` as a stream,
+    oldest file first.  Files are matched by name (``<name>*.parquet``), so
+    one landing folder can hold all five extracts."""
+    reader = (
+        spark.readStream.schema(RAW_SCHEMAS[name])
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("latestFirst", "false")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_csv(spark: SparkSession, path: str, name: str | None = None, infer: bool = False) -> DataFrame:
