@@ -405,3 +405,61 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, lake_root: str |
         daily_table="daily_revenue",
     )
     return spark.read.parquet(os.path.join(root, "gold", "daily_revenue"))
+
+
+# Approximate, trend and model reports -------------------------------------------
+def approx_median_line_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans import approx
+
+    lake = _lake(spark, source_dir)
+    return approx.approx_median_line_revenue(lake.gold_sales, lake.gold_products)
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans import approx
+
+    return approx.approx_line_revenue_quantiles(_lake(spark, source_dir).gold_sales)
+
+
+def approx_days_to_claim_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans import approx
+
+    lake = _lake(spark, source_dir)
+    return approx.approx_days_to_claim_quantiles(lake.gold_warranty, lake.gold_products)
+
+
+def approx_distinct_products_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans import approx
+
+    return approx.approx_distinct_products_by_store(_lake(spark, source_dir).gold_sales)
+
+
+def store_revenue_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans import trends
+
+    return trends.store_revenue_outliers(_lake(spark, source_dir).gold_stores)
+
+
+def demand_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans import trends
+
+    return trends.demand_spikes(_lake(spark, source_dir).gold_sales)
+
+
+def promotion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans import trends
+
+    return trends.promotion_impact(_lake(spark, source_dir).gold_sales)
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
+    from tillroll.plans import forecasting
+
+    return forecasting.revenue_forecast(_lake(spark, source_dir).gold_sales, horizon)
+
+
+def early_failure_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans import prediction
+
+    lake = _lake(spark, source_dir)
+    return prediction.early_failure_prediction(lake.gold_sales, lake.gold_products, lake.gold_stores, lake.gold_warranty)
