@@ -22,7 +22,7 @@ from tillroll.operators import (
 def test_dedupe_survivor_independent_of_partitioning(spark):
     rows = [("k", None), ("k", "b"), ("k", "a"), (None, "z"), (None, "y")]
     df = spark.createDataFrame(rows, "key string, v string")
-    order = [F.col("v").asc_nulls_last()]
+    order = ["v"]
     for parts in (1, 3, 7):
         got = sorted(dedupe_by_key(df.repartition(parts), ["key"], order).collect(), key=str)
         assert sorted(map(tuple, got), key=str) == sorted([("k", "a"), (None, "y")], key=str)
@@ -31,7 +31,7 @@ def test_dedupe_survivor_independent_of_partitioning(spark):
 def test_split_duplicates_keeps_multiplicity(spark):
     rows = [("k", "a")] * 4 + [("k", "b"), ("j", "c")]
     df = spark.createDataFrame(rows, "key string, v string")
-    survivors, dups = split_duplicates(df, ["key"], [F.col("v").asc()])
+    survivors, dups = split_duplicates(df, ["key"], ["v"])
     assert sorted(map(tuple, survivors.collect())) == [("j", "c"), ("k", "a")]
     assert sorted(map(tuple, dups.collect())) == [("k", "a")] * 3 + [("k", "b")]
 

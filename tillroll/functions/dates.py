@@ -35,7 +35,7 @@ def parse_date(c: Column | str, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -
     A column that is already a date passes through unchanged.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(*[strict_date(col.cast("string"), f) for f in formats])
+    return F.coalesce(*[strict_date(col, f) for f in formats])
 
 
 def date_layout(c: Column | str) -> Column:

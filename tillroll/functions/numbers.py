@@ -19,9 +19,9 @@ def extract_decimal(c: Column | str, keep_sign: bool = True) -> Column:
 
     A minus sign that comes before the first digit makes the value negative
     (``keep_sign=False`` drops it).  Nothing left, or more than one dot, gives
-    NULL rather than an error.  Non-string input is cast to text first.
+    NULL rather than an error.
     """
-    text = _col(c).cast("string")
+    text = _col(c)
     digits = F.regexp_replace(text, "[^0-9.]", "")
     value = digits.try_cast(PARSE_DECIMAL)
     if not keep_sign:

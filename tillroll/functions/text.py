@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def normalize_text(c: Column | str) -> Column:
-    """Cast to string, cut leading and trailing spaces (not tabs) and lower-case.
+    """Cut leading and trailing spaces (not tabs) and lower-case.
 
     NULL stays NULL and an all-space value becomes the empty string, which is a
-    value, not a missing one.
+    value, not a missing one.  Non-text input is cast to text by Spark's
+    implicit casts; an explicit cast of a text column would only slow the
+    projection down.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(col.cast("string")))
+    return F.lower(F.trim(col))

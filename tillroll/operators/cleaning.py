@@ -53,22 +53,29 @@ def any_null(columns: Sequence[str]) -> Column:
     return cond
 
 
-def survivor_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> list[Column]:
+def sort_spec(spec: str) -> Column:
+    """``'name'`` or ``'name desc'`` as a sort with NULLs last."""
+    name, _, direction = spec.partition(" ")
+    return F.col(name).desc_nulls_last() if direction.strip() == "desc" else F.col(name).asc_nulls_last()
+
+
+def survivor_order(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Column]:
     """A total order inside a key group.
 
-    The given sort expressions come first; every remaining column follows
-    ascending with NULLs last, so the survivor never depends on partitioning.
+    ``order`` lists ``'column'`` or ``'column desc'``, NULLs last either way;
+    every remaining column follows ascending with NULLs last, so the survivor
+    never depends on partitioning.
     """
-    lead = list(order) if order else []
-    rest = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
-    return lead + rest
+    named = [spec.partition(" ")[0] for spec in order]
+    rest = [c for c in df.columns if c not in keys and c not in named]
+    return [sort_spec(s) for s in order] + [F.col(c).asc_nulls_last() for c in rest]
 
 
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Keep one row per key; NULL keys form one group.
 
-    The survivor is the first row by ``order`` (default: all other columns
-    ascending, NULLs last).  Spark plans the ``row_number() = 1`` filter with
+    The survivor is the first row by ``order`` (see ``survivor_order``;
+    by default all other columns ascending, NULLs last).  Spark plans the ``row_number() = 1`` filter with
     a partial group limit ahead of the shuffle, so a key repeated millions of
     times reaches the final sort as one row per input partition.
     """
@@ -77,7 +84,7 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] |
 
 
 def split_duplicates(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Return ``(survivors, duplicates)`` with survivors exactly as ``dedupe_by_key``.
 

@@ -11,12 +11,12 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import dedupe_by_key
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key over ``current`` plus ``batch``; the first by ``order`` wins."""
     rows = batch if current is None else current.unionByName(batch.select(*current.columns))
     return dedupe_by_key(rows, keys, order)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import any_null, split_duplicates
 from tillroll.operators.integrity import mark_orphans
-from tillroll.plans.silver import CLAIM_KEYS, SALE_KEYS, claim_order, product_order, sale_order
+from tillroll.plans.silver import CLAIM_KEYS, SALE_KEYS, CLAIM_ORDER, PRODUCT_ORDER, SALE_ORDER
 
 
 def _reason(df: DataFrame, reason: str) -> DataFrame:
@@ -24,7 +24,7 @@ def sales_rejects(std_sales: DataFrame, products: DataFrame, stores: DataFrame)
     cols = std_sales.columns
     null_key = any_null(SALE_KEYS)
     keyed = std_sales.filter(~null_key)
-    survivors, duplicates = split_duplicates(keyed, ["sale_id", "product_id"], sale_order())
+    survivors, duplicates = split_duplicates(keyed, ["sale_id", "product_id"], SALE_ORDER)
     marked = mark_orphans(survivors, "product_id", products, "product_id", "_no_product")
     marked = mark_orphans(marked, "store_id", stores, "store_id", "_no_store")
     orphans = marked.filter(F.col("_no_product") | F.col("_no_store")).select(
@@ -42,7 +42,7 @@ def claims_rejects(std_claims: DataFrame, sales: DataFrame) -> DataFrame:
     cols = std_claims.columns
     null_key = any_null(CLAIM_KEYS)
     keyed = std_claims.filter(~null_key)
-    survivors, duplicates = split_duplicates(keyed, ["claim_id"], claim_order())
+    survivors, duplicates = split_duplicates(keyed, ["claim_id"], CLAIM_ORDER)
     orphans = (
         mark_orphans(survivors, "sale_id", sales, "sale_id", "_no_sale")
         .filter(F.col("_no_sale"))
@@ -58,7 +58,7 @@ def claims_rejects(std_claims: DataFrame, sales: DataFrame) -> DataFrame:
 def products_rejects(std_products: DataFrame, category: DataFrame) -> DataFrame:
     """NULL ids form one dedupe group; its survivor is rejected as 'null_key'."""
     cols = std_products.columns
-    survivors, duplicates = split_duplicates(std_products, ["product_id"], product_order())
+    survivors, duplicates = split_duplicates(std_products, ["product_id"], PRODUCT_ORDER)
     null_survivor = _reason(survivors.filter(F.col("product_id").isNull()), "null_key")
     orphans = (
         mark_orphans(survivors.filter(F.col("product_id").isNotNull()), "category_id", category, "category_id", "_no_cat")

@@ -9,8 +9,7 @@ keys, which the quality and quarantine jobs reuse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillroll.functions.money import round_half_up_cents
 from tillroll.operators.cleaning import (
@@ -24,31 +23,13 @@ from tillroll.operators.integrity import drop_orphans
 
 UNKNOWN = "unknown"
 
-def category_order() -> list[Column]:
-    return [F.col("category_name").asc_nulls_last()]
-
-
-def product_order() -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in ("product_name", "category_id", "launch_date", "price")]
-
-
-def store_order() -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in ("store_name", "city", "country")]
-
-
-def sale_order() -> list[Column]:
-    """The latest arrival wins; ties fall to the smallest values."""
-    return [F.col("loaded_at").desc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in ("sale_date", "store_id", "quantity")
-    ]
-
-
-def claim_order() -> list[Column]:
-    """The latest arrival wins; ties fall to the smallest values."""
-    return [F.col("loaded_at").desc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in ("claim_date", "sale_id", "repair_status")
-    ]
-
+# Survivor rules of the dedupes: 'column' ascending or 'column desc', NULLs last.
+CATEGORY_ORDER = ("category_name",)
+PRODUCT_ORDER = ("product_name", "category_id", "launch_date", "price")
+STORE_ORDER = ("store_name", "city", "country")
+# The latest arrival wins; ties fall to the smallest values.
+SALE_ORDER = ("loaded_at desc", "sale_date", "store_id", "quantity")
+CLAIM_ORDER = ("loaded_at desc", "claim_date", "sale_id", "repair_status")
 
 SALE_KEYS = ("sale_id", "product_id", "store_id")
 CLAIM_KEYS = ("claim_id", "sale_id")
@@ -76,13 +57,13 @@ SILVER_WARRANTY_COLUMNS = (
 def silver_category(std: DataFrame) -> DataFrame:
     """One row per standardized category id; the NULL id is dropped and names
     are never filled."""
-    return drop_null_keys(dedupe_by_key(std, ["category_id"], category_order()), ["category_id"])
+    return drop_null_keys(dedupe_by_key(std, ["category_id"], CATEGORY_ORDER), ["category_id"])
 
 
 def products_before_fk(std: DataFrame) -> DataFrame:
     """Dedupe, drop the NULL id, flag missing launch dates, fill names and the
     median price.  The median covers products later dropped for their category."""
-    df = drop_null_keys(dedupe_by_key(std, ["product_id"], product_order()), ["product_id"])
+    df = drop_null_keys(dedupe_by_key(std, ["product_id"], PRODUCT_ORDER), ["product_id"])
     df = flag_missing(df, {"launch_date": "missing_launch_date_flag"})
     df = fill_constants(df, {"product_name": UNKNOWN})
     return impute_median(df, "price", rounding=round_half_up_cents)
@@ -93,7 +74,7 @@ def silver_products(std: DataFrame, category: DataFrame) -> DataFrame:
 
 
 def silver_stores(std: DataFrame) -> DataFrame:
-    df = drop_null_keys(dedupe_by_key(std, ["store_id"], store_order()), ["store_id"])
+    df = drop_null_keys(dedupe_by_key(std, ["store_id"], STORE_ORDER), ["store_id"])
     return fill_constants(df, {"store_name": UNKNOWN, "country": UNKNOWN})
 
 
@@ -108,7 +89,7 @@ def sale_candidates(std: DataFrame) -> DataFrame:
 
 def latest_sales(candidates: DataFrame) -> DataFrame:
     """The latest version of each (sale, product) among candidate lines."""
-    return dedupe_by_key(candidates, ["sale_id", "product_id"], sale_order())
+    return dedupe_by_key(candidates, ["sale_id", "product_id"], SALE_ORDER)
 
 
 def finish_sales(latest: DataFrame) -> DataFrame:
@@ -134,7 +115,7 @@ def claim_candidates(std: DataFrame) -> DataFrame:
 
 def latest_claims(candidates: DataFrame) -> DataFrame:
     """The latest version of each claim among candidate rows."""
-    return dedupe_by_key(candidates, ["claim_id"], claim_order())
+    return dedupe_by_key(candidates, ["claim_id"], CLAIM_ORDER)
 
 
 def finish_claims(latest: DataFrame) -> DataFrame:

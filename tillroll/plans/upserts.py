@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.integrity import drop_orphans
 from tillroll.operators.merge import AlternatingTable, merge_latest
 from tillroll.plans.silver import (
-    claim_order,
-    sale_order,
+    CLAIM_ORDER,
+    SALE_ORDER,
     claim_candidates,
     finish_claims,
     finish_sales,
@@ -51,7 +51,7 @@ class SalesMerge:
         """Merge one batch; returns the stored Silver sales table."""
         candidates = sale_candidates(standardize_sales(raw_batch))
         state = self.state.write(
-            merge_latest(self.state.previous(batch_id), candidates, ["sale_id", "product_id"], sale_order()), batch_id
+            merge_latest(self.state.previous(batch_id), candidates, ["sale_id", "product_id"], SALE_ORDER), batch_id
         )
         return write_table(silver_sales_from_state(state, self.products, self.stores), self.root, "silver", "sales")
 
@@ -68,7 +68,7 @@ class ClaimsMerge:
     def merge(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
         candidates = claim_candidates(standardize_claims(raw_batch))
         state = self.state.write(
-            merge_latest(self.state.previous(batch_id), candidates, ["claim_id"], claim_order()), batch_id
+            merge_latest(self.state.previous(batch_id), candidates, ["claim_id"], CLAIM_ORDER), batch_id
         )
         return write_table(silver_warranty_from_state(state, self.sales), self.root, "silver", "warranty")
 
