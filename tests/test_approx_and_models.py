@@ -24,27 +24,27 @@ def _rank_ok(values, v, q):
 
 def test_quantiles_within_rank_error(spark, data_dir):
     lake = RetailLake(spark, os.path.join(data_dir, "odd" if os.path.isdir(os.path.join(data_dir, "odd")) else "sf0.001"))
-    revenue = [r.total_revenue for r in lake.gold_sales.filter(F.col("total_revenue").isNotNull()).collect()]
-    row = approx.approx_line_revenue_quantiles(lake.gold_sales).first()
+    revenue = [r.total_revenue for r in lake.gold_lines.filter(F.col("total_revenue").isNotNull()).collect()]
+    row = approx.approx_line_revenue_quantiles(lake.gold_lines).first()
     assert row.lines == len(revenue)
     for q, v in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75), (0.99, row.p99)):
         assert _rank_ok(revenue, v, q)
     assert row.p25 <= row.p50 <= row.p75 <= row.p99
 
-    joined = lake.gold_sales.join(lake.gold_products.select("product_id", "category_id"), "product_id")
+    joined = lake.gold_lines.join(lake.gold_products.select("product_id", "category_id"), "product_id")
     per_cat = {}
     for r in joined.filter(F.col("total_revenue").isNotNull()).collect():
         per_cat.setdefault(r.category_id, []).append(r.total_revenue)
-    for r in approx.approx_median_line_revenue(lake.gold_sales, lake.gold_products).collect():
+    for r in approx.approx_median_line_revenue(lake.gold_lines, lake.gold_products).collect():
         assert r.lines == len(per_cat[r.category_id])
         assert _rank_ok(per_cat[r.category_id], r.approx_median_revenue, 0.5)
 
 
 def test_distinct_products_within_five_percent(spark, sample_dir):
     lake = RetailLake(spark, sample_dir)
-    exact = {r.store_id: (r.n, r.d) for r in lake.gold_sales.groupBy("store_id").agg(
+    exact = {r.store_id: (r.n, r.d) for r in lake.gold_lines.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("product_id").alias("d")).collect()}
-    for r in approx.approx_distinct_products_by_store(lake.gold_sales).collect():
+    for r in approx.approx_distinct_products_by_store(lake.gold_lines).collect():
         lines, distinct = exact[r.store_id]
         assert r.lines == lines and r.approx_products <= lines
         assert abs(r.approx_products - distinct) <= 0.05 * distinct

@@ -53,7 +53,7 @@ def test_silver_stream_equals_batch_silver(spark, data_dir, scratch):
     from tillroll.plans import analyses
 
     daily = spark.read.parquet(os.path.join(root, "gold", "daily"))
-    assert _rows(daily) == _rows(analyses.daily_revenue(lake.gold_sales))
+    assert _rows(daily) == _rows(analyses.daily_revenue(lake.gold_lines))
 
 
 def test_sales_merge_any_split_and_idempotent(spark, sample_dir, scratch):

@@ -190,7 +190,7 @@ def integrity_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 # Analyses ----------------------------------------------------------------------
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return analyses.category_revenue(lake.gold_sales, lake.gold_products, lake.gold_category)
+    return analyses.category_revenue(lake.gold_lines, lake.gold_products, lake.gold_category)
 
 
 def store_vs_region(spark: SparkSession, source_dir: str, region: str = "APAC") -> DataFrame:
@@ -199,12 +199,12 @@ def store_vs_region(spark: SparkSession, source_dir: str, region: str = "APAC")
 
 def product_age_performance(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     lake = _lake(spark, source_dir, as_of)
-    return analyses.product_age_performance(lake.gold_sales, lake.gold_products)
+    return analyses.product_age_performance(lake.gold_lines, lake.gold_products)
 
 
 def early_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return analyses.early_failure_risk(lake.gold_sales, lake.gold_warranty)
+    return analyses.early_failure_risk(lake.gold_lines, lake.gold_warranty)
 
 
 def top_failure_risk(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
@@ -212,7 +212,7 @@ def top_failure_risk(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.daily_revenue(_lake(spark, source_dir).gold_sales)
+    return analyses.daily_revenue(_lake(spark, source_dir).gold_lines)
 
 
 def revenue_momentum(
@@ -232,36 +232,36 @@ def region_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.store_daily_revenue(_lake(spark, source_dir).gold_sales)
+    return analyses.store_daily_revenue(_lake(spark, source_dir).gold_lines)
 
 
 def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return analyses.category_monthly_revenue(lake.gold_sales, lake.gold_products)
+    return analyses.category_monthly_revenue(lake.gold_lines, lake.gold_products)
 
 
 def category_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return analyses.category_yearly_revenue(lake.gold_sales, lake.gold_products)
+    return analyses.category_yearly_revenue(lake.gold_lines, lake.gold_products)
 
 
 def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return analyses.product_revenue_rank(lake.gold_sales, lake.gold_products)
+    return analyses.product_revenue_rank(lake.gold_lines, lake.gold_products)
 
 
 def return_rate_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.return_rate_by_product(_lake(spark, source_dir).gold_sales)
+    return analyses.return_rate_by_product(_lake(spark, source_dir).gold_lines)
 
 
 def revenue_bucket_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return analyses.revenue_bucket_mix(lake.gold_sales, lake.gold_products)
+    return analyses.revenue_bucket_mix(lake.gold_lines, lake.gold_products)
 
 
 def price_bucket_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return analyses.price_bucket_performance(lake.gold_sales, lake.gold_products)
+    return analyses.price_bucket_performance(lake.gold_lines, lake.gold_products)
 
 
 def claims_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,16 +271,16 @@ def claims_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def early_failure_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return analyses.early_failure_by_store(lake.gold_warranty, lake.gold_sales)
+    return analyses.early_failure_by_store(lake.gold_warranty, lake.gold_lines)
 
 
 def sale_rolling_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analyses.sale_rolling_revenue_days(_lake(spark, source_dir).gold_sales)
+    return analyses.sale_rolling_revenue_days(_lake(spark, source_dir).gold_lines)
 
 
 def product_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    return analyses.product_claim_rate(lake.gold_sales, lake.gold_warranty)
+    return analyses.product_claim_rate(lake.gold_lines, lake.gold_warranty)
 
 
 def top_stores_per_region(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
@@ -297,7 +297,7 @@ def missing_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark, source_dir)
-    g_sales, g_products = lake.gold_sales, lake.gold_products
+    g_sales, g_products = lake.gold_lines, lake.gold_products
     return analyses.revenue_reconciliation(
         g_sales,
         lake.gold_stores,
@@ -412,13 +412,13 @@ def approx_median_line_revenue(spark: SparkSession, source_dir: str) -> DataFram
     from tillroll.plans import approx
 
     lake = _lake(spark, source_dir)
-    return approx.approx_median_line_revenue(lake.gold_sales, lake.gold_products)
+    return approx.approx_median_line_revenue(lake.gold_lines, lake.gold_products)
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans import approx
 
-    return approx.approx_line_revenue_quantiles(_lake(spark, source_dir).gold_sales)
+    return approx.approx_line_revenue_quantiles(_lake(spark, source_dir).gold_lines)
 
 
 def approx_days_to_claim_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -431,7 +431,7 @@ def approx_days_to_claim_quantiles(spark: SparkSession, source_dir: str) -> Data
 def approx_distinct_products_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans import approx
 
-    return approx.approx_distinct_products_by_store(_lake(spark, source_dir).gold_sales)
+    return approx.approx_distinct_products_by_store(_lake(spark, source_dir).gold_lines)
 
 
 def store_revenue_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -443,23 +443,23 @@ def store_revenue_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 def demand_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans import trends
 
-    return trends.demand_spikes(_lake(spark, source_dir).gold_sales)
+    return trends.demand_spikes(_lake(spark, source_dir).gold_lines)
 
 
 def promotion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans import trends
 
-    return trends.promotion_impact(_lake(spark, source_dir).gold_sales)
+    return trends.promotion_impact(_lake(spark, source_dir).gold_lines)
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
     from tillroll.plans import forecasting
 
-    return forecasting.revenue_forecast(_lake(spark, source_dir).gold_sales, horizon)
+    return forecasting.revenue_forecast(_lake(spark, source_dir).gold_lines, horizon)
 
 
 def early_failure_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans import prediction
 
     lake = _lake(spark, source_dir)
-    return prediction.early_failure_prediction(lake.gold_sales, lake.gold_products, lake.gold_stores, lake.gold_warranty)
+    return prediction.early_failure_prediction(lake.gold_lines, lake.gold_products, lake.gold_stores, lake.gold_warranty)

@@ -11,19 +11,93 @@ from pyspark.sql import functions as F
 def trailing_rows_sum(
     df: DataFrame,
     partition_by: Sequence[str],
-    order_by: Sequence[Column],
+    order_by: Sequence[str],
     value: Column,
     out: str,
     preceding: int = 6,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
-    """Sum of ``value`` over the row and up to ``preceding`` rows before it.
+    """Sum of ``value`` over the row and up to ``preceding`` rows before it in
+    ``order_by`` order (ascending) inside each ``partition_by`` group.
 
-    NULL values are skipped; an all-NULL frame gives NULL.  With no
-    ``partition_by`` the window spans the whole input in one task, which is
-    only meant for inputs already reduced to one row per day.
+    NULL values are skipped; an all-NULL frame gives NULL; NULL group values
+    form one group.  ``order_by`` must order the rows of a group totally.
+
+    A plain window sends each group to one task.  With ``max_group_rows`` the
+    input is first checkpointed to the shared checkpoint folder and groups
+    larger than that take ``blocked_trailing_sum``, which spreads them over
+    many tasks with the same result.  With no ``partition_by`` the window
+    spans the whole input in one task, which is only meant for inputs already
+    reduced to one row per day.
     """
-    w = Window.partitionBy(*partition_by).orderBy(*order_by).rowsBetween(-preceding, 0)
-    return df.withColumn(out, F.sum(value).over(w))
+    order = [F.col(c).asc() for c in order_by]
+    if not partition_by or max_group_rows is None:
+        w = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(-preceding, 0)
+        return df.withColumn(out, F.sum(value).over(w))
+
+    cols = df.columns
+    keyed = df.withColumn("_group", F.struct(*partition_by)).withColumn("_value", value).checkpoint()
+    sizes = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_group_rows"))
+    # Hot groups hold more than max_group_rows rows each, so there are at most
+    # rows / max_group_rows of them: a bounded table to broadcast.
+    hot_groups = sizes.filter(F.col("_group_rows") > max_group_rows).select("_group")
+    w = Window.partitionBy("_group").orderBy(*order).rowsBetween(-preceding, 0)
+    if hot_groups.isEmpty():
+        return keyed.withColumn(out, F.sum("_value").over(w)).select(*cols, out)
+
+    hot_groups = F.broadcast(hot_groups)
+    plain = keyed.join(hot_groups, "_group", "left_anti").withColumn(out, F.sum("_value").over(w))
+    hot = blocked_trailing_sum(keyed.join(hot_groups, "_group", "left_semi"), order_by, out, preceding, max_group_rows)
+    return plain.select(*cols, out).unionByName(hot.select(*cols, out))
+
+
+def blocked_trailing_sum(
+    df: DataFrame, order_by: Sequence[str], out: str, preceding: int, block_rows: int
+) -> DataFrame:
+    """The trailing sum of ``_value`` inside each ``_group``, for groups too
+    large for one task.
+
+    1. A range partition on (group, order) cuts every group into contiguous
+       ranges, checkpointed with their range ids so every later read sees the
+       same ranges.  A row number inside each range plus the sizes of the
+       earlier ranges (one small row per range) gives each row its exact
+       position in its group.
+    2. Positions cut the group into blocks of ``block_rows`` rows.  The last
+       ``preceding`` rows of each block are copied into the next block as
+       context, so every frame lies inside one block.
+    3. The window runs per block; context rows are dropped.
+
+    Every shuffle is keyed by a range or a block, so no task holds more than
+    about ``block_rows`` rows however large a group is.
+    """
+    spark = df.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A block at least as long as the frame takes all its context from one block.
+    block_rows = max(block_rows, preceding)
+    order = [F.col(c).asc() for c in order_by]
+    ranged = (
+        df.repartitionByRange(ranges, F.col("_group"), *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    )
+
+    local = ranged.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_group", "_range").orderBy(*order))
+    )
+    range_rows = ranged.groupBy("_group", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = range_rows.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    ranked = local.join(starts, ["_group", "_range"]).withColumn("_row", F.col("_start") + F.col("_pos") - 1)
+
+    block = F.floor(F.col("_row") / F.lit(block_rows))
+    body = ranked.withColumns({"_block": block, "_context": F.lit(False)})
+    context = ranked.filter(F.col("_row") % F.lit(block_rows) >= F.lit(block_rows - preceding)).withColumns(
+        {"_block": block + 1, "_context": F.lit(True)}
+    )
+    w = Window.partitionBy("_group", "_block").orderBy("_row").rowsBetween(-preceding, 0)
+    return (
+        body.unionByName(context)
+        .withColumn(out, F.sum("_value").over(w))
+        .filter(~F.col("_context"))
+    )
 
 
 def trailing_days_sum(

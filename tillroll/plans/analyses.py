@@ -125,7 +125,7 @@ def revenue_momentum(
     rolled = trailing_rows_sum(
         daily.select("sale_date", F.col("daily_revenue")),
         [],
-        [F.col("sale_date")],
+        ["sale_date"],
         money(F.col("daily_revenue")),
         "_rolling",
         preceding=rows - 1,

@@ -32,27 +32,56 @@ def line_revenue(quantity: Column, price: Column) -> Column:
     return (quantity.cast(DecimalType(10, 0)) * money(price)).cast(MONEY_TOTAL)
 
 
-def gold_sales(sales: DataFrame, products: DataFrame, rolling_rows: int = 7) -> DataFrame:
-    """Silver lines plus revenue, transaction type, revenue bucket and a
-    trailing sum over up to ``rolling_rows`` lines of the same sale date,
-    ordered by (sale_id, product_id).  No product columns are kept."""
+# Sale dates with more lines than this take the blocked trailing window, so no
+# single task ranks more than about this many lines.
+MAX_DAY_LINES = 2_000_000
+
+
+def _priced(sales: DataFrame, products: DataFrame) -> DataFrame:
     prices = products.select("product_id", F.col("price").alias("_unit_price"))
-    df = sales.join(prices, "product_id", "left").withColumn(
+    return sales.join(prices, "product_id", "left").withColumn(
         "_revenue", line_revenue(F.col("quantity"), F.col("_unit_price"))
     )
+
+
+def _line_features() -> list[Column]:
+    return [
+        F.col("_revenue").cast("double").alias("total_revenue"),
+        txn_type("quantity").alias("txn_type"),
+        revenue_bucket("_revenue").alias("rev_bucket"),
+    ]
+
+
+def gold_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Silver lines plus revenue, transaction type and revenue bucket: every
+    Gold sales column but the same-day trailing sum, as one lazy plan.  The
+    analyses and the other Gold tables read this."""
+    return _priced(sales, products).select(*SILVER_SALES_COLUMNS, *_line_features())
+
+
+def gold_sales(
+    sales: DataFrame, products: DataFrame, rolling_rows: int = 7, max_day_lines: int | None = MAX_DAY_LINES
+) -> DataFrame:
+    """The Gold sales table: ``gold_lines`` plus a trailing sum over up to
+    ``rolling_rows`` lines of the same sale date, ordered by
+    (sale_id, product_id).  No product columns are kept.
+
+    Lines of a date (or the undated lines) beyond ``max_day_lines`` are summed
+    by the blocked window, so a promotion day or a large undated group is
+    spread over many tasks; the lines are checkpointed first, so building
+    this table runs a job."""
     df = trailing_rows_sum(
-        df,
+        _priced(sales, products),
         ["sale_date"],
-        [F.col("sale_id").asc(), F.col("product_id").asc()],
+        ["sale_id", "product_id"],
         F.col("_revenue"),
         "_rolling",
         preceding=rolling_rows - 1,
+        max_group_rows=max_day_lines,
     )
     return df.select(
         *SILVER_SALES_COLUMNS,
-        F.col("_revenue").cast("double").alias("total_revenue"),
-        txn_type("quantity").alias("txn_type"),
-        revenue_bucket("_revenue").alias("rev_bucket"),
+        *_line_features(),
         F.col("_rolling").cast("double").alias("rolling_7_day_rev"),
     )
 
@@ -120,6 +149,7 @@ __all__ = [
     "as_of_column",
     "early_failure",
     "gold_products",
+    "gold_lines",
     "gold_sales",
     "gold_stores",
     "gold_warranty",

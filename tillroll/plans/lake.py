@@ -116,8 +116,14 @@ class RetailLake:
     def gold_category(self) -> DataFrame:
         return self.silver_category
 
+    @cached_property
+    def gold_lines(self) -> DataFrame:
+        """Gold sales without the same-day trailing sum, fully lazy."""
+        return gold.gold_lines(self.silver_sales, self.silver_products)
+
     @cached_property
     def gold_sales(self) -> DataFrame:
+        """The Gold sales table; building it runs a checkpoint job."""
         return gold.gold_sales(self.silver_sales, self.silver_products)
 
     @cached_property
@@ -126,11 +132,11 @@ class RetailLake:
 
     @cached_property
     def gold_stores(self) -> DataFrame:
-        return gold.gold_stores(self.silver_stores, self.gold_sales)
+        return gold.gold_stores(self.silver_stores, self.gold_lines)
 
     @cached_property
     def gold_warranty(self) -> DataFrame:
-        return gold.gold_warranty(self.silver_warranty, self.gold_sales)
+        return gold.gold_warranty(self.silver_warranty, self.gold_lines)
 
     def gold(self) -> dict[str, DataFrame]:
         return {

@@ -36,7 +36,7 @@ def run_sales_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         silver = merger.merge(batch, batch_id)
         if daily_table is not None:
-            daily = analyses.daily_revenue(gold.gold_sales(silver, products))
+            daily = analyses.daily_revenue(gold.gold_lines(silver, products))
             write_table(daily, root, "gold", daily_table)
 
     stream = stream_extract(spark, landing_dir, "sale_txns", max_files_per_trigger)
