@@ -61,15 +61,16 @@ def test_sales_merge_any_split_and_idempotent(spark, sample_dir, scratch):
     raw = read_extract(spark, sample_dir, "sale_txns")
     products, stores = lake.silver_products.checkpoint(), lake.silver_stores.checkpoint()
     expected = _rows(lake.silver_sales)
-    # Batches by arrival month, merged newest first: the split and order must not matter.
-    months = sorted({r.m for r in raw.select(F.date_trunc("month", "loaded_at").alias("m")).distinct().collect()})
+    # Batches by arrival quarter, merged newest first: the split and order must not matter.
+    quarter = F.date_trunc("quarter", "loaded_at")
+    quarters = sorted({r.q for r in raw.select(quarter.alias("q")).distinct().collect()})
     merger = SalesMerge(spark, os.path.join(scratch, "a"), products, stores)
     out = None
-    for i, m in enumerate(reversed(months)):
-        out = merger.merge(raw.filter(F.date_trunc("month", "loaded_at") == F.lit(m)), i)
+    for i, q in enumerate(reversed(quarters)):
+        out = merger.merge(raw.filter(quarter == F.lit(q)), i)
     assert _rows(out) == expected
-    again = merger.merge(raw, len(months))
-    again = merger.merge(raw, len(months) + 1)
+    again = merger.merge(raw, len(quarters))
+    again = merger.merge(raw, len(quarters) + 1)
     assert _rows(again) == expected
 
 
