@@ -142,9 +142,15 @@ def orphan_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_counts(_lake(spark, source_dir).standardized())
 
 
-def require_no_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+def _checkpointed_silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Silver tables under their profile names, each checkpointed once so the
+    checks that read a table several times do not recompute its cleaning."""
     silver = quality.silver_as_profile_tables(_lake(spark, source_dir).silver())
-    return _require_no_orphans(quality.orphan_counts(silver))
+    return {name: df.checkpoint() for name, df in silver.items()}
+
+
+def require_no_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _require_no_orphans(quality.orphan_counts(_checkpointed_silver(spark, source_dir)))
 
 
 def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -156,8 +162,9 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_before_after(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = _lake(spark, source_dir)
-    return quality.quality_before_after(lake.standardized(), quality.silver_as_profile_tables(lake.silver()))
+    return quality.quality_before_after(
+        _lake(spark, source_dir).standardized(), _checkpointed_silver(spark, source_dir)
+    )
 
 
 def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.integrity import Relationship, mark_orphans
@@ -71,59 +71,61 @@ def profile_table(
     foreign_keys: Sequence[tuple[Relationship, DataFrame]] = (),
 ) -> DataFrame:
     """Long profile: 'nulls' per column, 'duplicate_rows', 'duplicate_pks' and
-    one 'invalid_fk' row per foreign key.  Zero counts are kept."""
-    parts = [
-        null_counts(df, table_name).select(
-            "table_name", F.lit("nulls").alias("check_name"), "column_name", F.col("null_count").alias("violations")
-        ),
-        duplicate_row_count(df, table_name).select(
-            "table_name",
-            F.lit("duplicate_rows").alias("check_name"),
-            F.lit(None).cast("string").alias("column_name"),
-            F.col("duplicate_rows").alias("violations"),
-        ),
-    ]
+    one 'invalid_fk' row per foreign key.  Zero counts are kept.
+
+    NULLs, rows, distinct rows and distinct keys come from a single aggregate,
+    so the table is read once for all of them; each foreign key adds one join.
+    """
+    cols = df.columns
+    measures = [F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}") for i, c in enumerate(cols)]
+    measures += [F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.struct(*cols)).alias("_distinct_rows")]
     if key is not None:
-        parts.append(
-            duplicate_key_count(df, table_name, key).select(
-                "table_name",
-                F.lit("duplicate_pks").alias("check_name"),
-                F.col("key_column").alias("column_name"),
-                F.col("duplicate_keys").alias("violations"),
-            )
+        # Wrapping the key in a struct makes count_distinct count the NULL key too.
+        measures.append(F.count_distinct(F.struct(F.col(key))).alias("_distinct_keys"))
+    wide = df.agg(*measures)
+
+    def entry(check: str, column: str | None, violations) -> Column:
+        return F.struct(
+            F.lit(check).alias("check_name"),
+            F.lit(column).cast("string").alias("column_name"),
+            violations.cast("bigint").alias("violations"),
         )
+
+    entries = [entry("nulls", c, F.col(f"_nulls_{i}")) for i, c in enumerate(cols)]
+    entries.append(entry("duplicate_rows", None, F.col("_rows") - F.col("_distinct_rows")))
+    if key is not None:
+        entries.append(entry("duplicate_pks", key, F.col("_rows") - F.col("_distinct_keys")))
+    out = wide.select(F.explode(F.array(*entries)).alias("_e")).select(
+        F.lit(table_name).alias("table_name"), "_e.check_name", "_e.column_name", "_e.violations"
+    )
     for rel, parent in foreign_keys:
         marked = mark_orphans(df.select(rel.child_column), rel.child_column, parent, rel.parent_column, "_orphan")
-        parts.append(
+        out = out.unionByName(
             marked.agg(
                 F.lit(table_name).alias("table_name"),
                 F.lit("invalid_fk").alias("check_name"),
                 F.lit(rel.child_column).alias("column_name"),
-                F.count_if(F.col("_orphan")).alias("violations"),
+                F.count_if(F.col("_orphan")).cast("bigint").alias("violations"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("violations", F.col("violations").cast("bigint"))
+    return out
 
 
 def quality_report(profile: DataFrame) -> DataFrame:
     """Every non-zero check as a 'WARNING', or one 'ALL CLEAR' row for a table
-    whose checks are all zero.  Foreign-key findings count like any other."""
-    warnings = profile.filter(F.col("violations") > 0).select(
-        "table_name", F.lit("WARNING").alias("status"), "check_name", "column_name", "violations"
-    )
-    clear = (
-        profile.groupBy("table_name")
-        .agg(F.max("violations").alias("_worst"))
-        .filter(F.col("_worst") == 0)
-        .select(
-            "table_name",
-            F.lit("ALL CLEAR").alias("status"),
-            F.lit(None).cast("string").alias("check_name"),
-            F.lit(None).cast("string").alias("column_name"),
-            F.lit(None).cast("bigint").alias("violations"),
-        )
+    whose checks are all zero.  Foreign-key findings count like any other.
+
+    One pass over the profile: a table's findings are at most one per column
+    plus a few table checks, so gathering them per table is bounded by the
+    schema, and a table without findings explodes into the single all-clear
+    row."""
+    finding = F.when(F.col("violations") > 0, F.struct("check_name", "column_name", "violations"))
+    grouped = profile.groupBy("table_name").agg(F.collect_list(finding).alias("_findings"))
+    rows = grouped.select("table_name", F.explode_outer("_findings").alias("_f"))
+    return rows.select(
+        "table_name",
+        F.when(F.col("_f").isNull(), F.lit("ALL CLEAR")).otherwise(F.lit("WARNING")).alias("status"),
+        F.col("_f.check_name").alias("check_name"),
+        F.col("_f.column_name").alias("column_name"),
+        F.col("_f.violations").alias("violations"),
     )
-    return warnings.unionByName(clear)
