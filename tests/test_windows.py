@@ -38,3 +38,20 @@ def test_block_smaller_than_frame(spark):
     df = _table(spark)
     got = trailing_rows_sum(df, ["g"], ["k"], F.col("v"), "s", preceding=6, max_group_rows=2)
     assert {(r.g, r.k): r.s for r in got.collect()} == _expected(df)
+
+
+def test_blocked_rank_equals_window_rank(spark):
+    from tillroll.operators.windows import rank_desc
+
+    rng = random.Random(5)
+    rows = []
+    for g, n in (("big", 300), (None, 40), ("small", 4)):
+        for i in range(n):
+            rows.append((g, f"s{i}", None if rng.random() < 0.1 else float(rng.randint(0, 30))))
+    df = spark.createDataFrame(rows, "g string, id string, rev double")
+    w = Window.partitionBy("g").orderBy(F.col("rev").desc_nulls_last())
+    expected = {(r.g, r.id): r.r for r in df.withColumn("r", F.rank().over(w)).collect()}
+    for block in (5, 50, 10_000):
+        got = rank_desc(df, ["g"], "rev", "r", max_group_rows=block).collect()
+        assert len(got) == len(expected)
+        assert {(r.g, r.id): r.r for r in got} == expected

@@ -117,8 +117,57 @@ def trailing_days_sum(
     return df.withColumn(out, F.sum(value).over(w))
 
 
-def rank_desc(df: DataFrame, partition_by: Sequence[str], measure: str, out: str) -> DataFrame:
+def rank_desc(
+    df: DataFrame, partition_by: Sequence[str], measure: str, out: str, max_group_rows: int | None = None
+) -> DataFrame:
     """Rank by ``measure`` descending inside a partition; ties share a rank and
-    leave gaps; NULL measures rank last.  NULL partition values form one group."""
+    leave gaps; NULL measures rank last.  NULL partition values form one group.
+
+    With ``max_group_rows`` the input is checkpointed and groups larger than
+    that are ranked by ``blocked_rank`` instead of one task per group.
+    """
     w = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w))
+    if max_group_rows is None:
+        return df.withColumn(out, F.rank().over(w))
+
+    cols = df.columns
+    keyed = df.withColumn("_group", F.struct(*partition_by)).checkpoint()
+    sizes = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_group_rows"))
+    # At most rows / max_group_rows groups can be larger than max_group_rows.
+    hot_groups = sizes.filter(F.col("_group_rows") > max_group_rows).select("_group")
+    if hot_groups.isEmpty():
+        return keyed.withColumn(out, F.rank().over(w)).select(*cols, out)
+    hot_groups = F.broadcast(hot_groups)
+    plain = keyed.join(hot_groups, "_group", "left_anti").withColumn(out, F.rank().over(w))
+    hot = blocked_rank(keyed.join(hot_groups, "_group", "left_semi"), measure, out)
+    return plain.select(*cols, out).unionByName(hot.select(*cols, out))
+
+
+def blocked_rank(df: DataFrame, measure: str, out: str) -> DataFrame:
+    """``rank()`` by ``measure`` descending (NULLs last) inside each ``_group``,
+    for groups too large for one task.
+
+    A row's rank is one plus the number of rows of its group ranked strictly
+    before its value.  Rows are first counted per distinct value (a partial
+    aggregate); the values are range-partitioned in rank order and
+    checkpointed with their range ids; a running count inside each range plus
+    the totals of the earlier ranges gives the rows before each value, which
+    joins back to the rows on (group, value).
+    """
+    spark = df.sparkSession
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value = F.struct(F.col(measure)).alias("_value")
+    order = F.col("_value").getField(measure).desc_nulls_last()
+    counts = df.groupBy("_group", value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(ranges, F.col("_group"), order).withColumn(
+        "_range", F.spark_partition_id()
+    ).checkpoint()
+    inside = Window.partitionBy("_group", "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+    totals = ranged.groupBy("_group", "_range").agg(F.sum("_n").alias("_range_rows"))
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.withColumn("_start", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0))).drop("_range_rows")
+    ranks = local.join(starts, ["_group", "_range"]).select(
+        "_group", "_value", (F.col("_start") + F.col("_before") + 1).cast("int").alias(out)
+    )
+    return df.withColumn("_value", F.struct(F.col(measure))).join(ranks, ["_group", "_value"])

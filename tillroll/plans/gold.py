@@ -101,11 +101,18 @@ def store_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy("store_id").agg(money_sum("total_revenue").alias("total_store_revenue"))
 
 
-def gold_stores(stores: DataFrame, sales: DataFrame) -> DataFrame:
+# Regions (or categories) with more members than this are ranked by the
+# blocked rank, so no single task sorts more than about this many rows.
+MAX_RANK_GROUP_ROWS = 2_000_000
+
+
+def gold_stores(stores: DataFrame, sales: DataFrame, max_region_stores: int | None = MAX_RANK_GROUP_ROWS) -> DataFrame:
     """Silver stores plus region, net revenue (NULL without sales) and the
-    revenue rank inside the region, NULL regions ranked as one group."""
+    revenue rank inside the region, NULL regions ranked as one group.  The
+    stores are checkpointed before ranking, so building this table runs a
+    job."""
     df = stores.withColumn("store_region", store_region("country")).join(store_revenue(sales), "store_id", "left")
-    df = rank_desc(df, ["store_region"], "total_store_revenue", "rank_by_region")
+    df = rank_desc(df, ["store_region"], "total_store_revenue", "rank_by_region", max_group_rows=max_region_stores)
     return df.select(
         "store_id", "store_name", "city", "country", "store_region", "total_store_revenue", "rank_by_region"
     )
@@ -153,6 +160,7 @@ __all__ = [
     "gold_sales",
     "gold_stores",
     "gold_warranty",
+    "MAX_RANK_GROUP_ROWS",
     "line_revenue",
     "percent_half_up",
     "store_revenue",
