@@ -470,3 +470,12 @@ def early_failure_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 
     lake = _lake(spark, source_dir)
     return prediction.early_failure_prediction(lake.gold_lines, lake.gold_products, lake.gold_stores, lake.gold_warranty)
+
+
+def category_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    lake = _lake(spark, source_dir)
+    return analyses.category_claim_rate(lake.gold_lines, lake.gold_warranty, lake.gold_products)
+
+
+def store_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analyses.store_return_rate(_lake(spark, source_dir).gold_lines)

@@ -371,3 +371,52 @@ def revenue_reconciliation(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def category_claim_rate(sales: DataFrame, warranty: DataFrame, products: DataFrame) -> DataFrame:
+    """Warranty load per category: sale lines, claim rows, distinct claims,
+    early failures and claim rows per 100 sale lines (half-up, one decimal).
+    Lines and claims are counted per product first, then rolled up."""
+    from tillroll.plans.gold import percent_half_up
+
+    lines = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    claim_rows = warranty.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("is_early_failure").alias("_early")
+    )
+    distinct_claims = (
+        warranty.select("claim_id", "product_id")
+        .join(products.select("product_id", "category_id"), "product_id")
+        .groupBy("category_id")
+        .agg(F.count_distinct("claim_id").alias("claims"))
+    )
+    per_product = lines.join(claim_rows, "product_id", "left").join(
+        products.select("product_id", "category_id"), "product_id"
+    )
+    per_category = per_product.groupBy("category_id").agg(
+        F.sum("_lines").cast("bigint").alias("sale_lines"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("claim_rows"),
+        F.coalesce(F.sum("_early"), F.lit(0)).cast("bigint").alias("early_failures"),
+    )
+    out = per_category.join(distinct_claims, "category_id", "left").withColumn(
+        "claims", F.coalesce(F.col("claims"), F.lit(0)).cast("bigint")
+    )
+    return out.select(
+        "category_id",
+        "sale_lines",
+        "claim_rows",
+        "claims",
+        "early_failures",
+        percent_half_up("claim_rows", "sale_lines").alias("claim_pct"),
+    )
+
+
+def store_return_rate(sales: DataFrame) -> DataFrame:
+    """Units sold, units returned and the return rate per store; lines with
+    quantity 0 count in neither."""
+    q = F.col("quantity")
+    agg = sales.groupBy("store_id").agg(
+        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).cast("bigint").alias("units_returned"),
+        F.count_if(q < 0).alias("return_lines"),
+    )
+    return agg.withColumn("return_rate", F.try_divide(F.col("units_returned").cast("double"), F.col("units_sold")))
