@@ -143,10 +143,18 @@ def orphan_count(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _checkpointed_silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Silver tables under their profile names, each checkpointed once so the
-    checks that read a table several times do not recompute its cleaning."""
-    silver = quality.silver_as_profile_tables(_lake(spark, source_dir).silver())
-    return {name: df.checkpoint() for name, df in silver.items()}
+    """Silver tables under their profile names, checkpointed parent-first so
+    each is computed once from checkpointed parents and the checks that read a
+    table several times do not recompute its cleaning."""
+    from tillroll.plans import silver
+
+    lake = _lake(spark, source_dir)
+    category = silver.silver_category(lake.std_categories).checkpoint()
+    products = silver.silver_products(lake.std_products, category).checkpoint()
+    stores = silver.silver_stores(lake.std_stores).checkpoint()
+    sales = silver.silver_sales(lake.std_sales, products, stores).checkpoint()
+    warranty = silver.silver_warranty(lake.std_claims, sales).checkpoint()
+    return {"categories": category, "products": products, "stores": stores, "sales": sales, "warranty": warranty}
 
 
 def require_no_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
