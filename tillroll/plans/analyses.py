@@ -36,9 +36,15 @@ def category_revenue(sales: DataFrame, products: DataFrame, category: DataFrame)
     )
 
 
+def filter_region(stores: DataFrame, region: str) -> DataFrame:
+    """Stores whose region equals ``region`` exactly; stores without a region
+    never match."""
+    return stores.filter(F.col("store_region") == F.lit(region))
+
+
 def store_vs_region(stores: DataFrame, region: str = "APAC") -> DataFrame:
     """Each store of one region against the region's mean store revenue."""
-    in_region = stores.filter(F.col("store_region") == F.lit(region))
+    in_region = filter_region(stores, region)
     # One row per region: a broadcast of bounded size, instead of a window
     # that would put the whole region into one task.
     means = in_region.groupBy("store_region").agg(money_avg("total_store_revenue").alias("avg_region_revenue"))
@@ -112,8 +118,10 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
-def _between(df: DataFrame, start, end) -> DataFrame:
-    return df.filter((F.col("sale_date") >= F.lit(start).cast("date")) & (F.col("sale_date") < F.lit(end).cast("date")))
+def filter_date_range(df: DataFrame, start, end, column: str = "sale_date") -> DataFrame:
+    """Rows with ``start <= column < end``: a half-open range of dates."""
+    c = F.col(column)
+    return df.filter((c >= F.lit(start).cast("date")) & (c < F.lit(end).cast("date")))
 
 
 def revenue_momentum(
@@ -131,7 +139,7 @@ def revenue_momentum(
         preceding=rows - 1,
     )
     rolled = rolled.withColumn("rolling_7_day_revenue", F.col("_rolling").cast("double")).drop("_rolling")
-    return _between(rolled, start, end).orderBy("sale_date")
+    return filter_date_range(rolled, start, end).orderBy("sale_date")
 
 
 def revenue_momentum_days(
@@ -140,7 +148,7 @@ def revenue_momentum_days(
     """Trailing seven-calendar-day sum of daily revenue, cut after the window."""
     rolled = trailing_days_sum(daily, "sale_date", money(F.col("daily_revenue")), "_rolling", days=days)
     rolled = rolled.withColumn("rolling_7_day_revenue", F.col("_rolling").cast("double")).drop("_rolling")
-    return _between(rolled, start, end).orderBy("sale_date")
+    return filter_date_range(rolled, start, end).orderBy("sale_date")
 
 
 def region_revenue_summary(stores: DataFrame) -> DataFrame:

@@ -52,6 +52,12 @@ def _line_features() -> list[Column]:
     ]
 
 
+def line_total(df: DataFrame, quantity: Column, price: Column, name: str = "total_spent") -> DataFrame:
+    """Add ``name`` = quantity x unit price as an exact decimal amount; the two
+    factors are column expressions, so any pair of columns can be used."""
+    return df.withColumn(name, line_revenue(quantity, price))
+
+
 def gold_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Silver lines plus revenue, transaction type and revenue bucket: every
     Gold sales column but the same-day trailing sum, as one lazy plan.  The
@@ -162,6 +168,7 @@ __all__ = [
     "gold_warranty",
     "MAX_RANK_GROUP_ROWS",
     "line_revenue",
+    "line_total",
     "percent_half_up",
     "store_revenue",
 ]
