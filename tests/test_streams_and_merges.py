@@ -82,3 +82,27 @@ def test_claims_merge_equals_silver_warranty(spark, sample_dir, scratch):
     assert first.count() <= lake.silver_warranty.count()
     out = merger.merge(raw.filter(F.year("loaded_at") >= 2023), 1)
     assert _rows(out) == _rows(lake.silver_warranty)
+
+
+def test_daily_totals_replace_corrected_lines(spark, scratch):
+    import datetime as dt
+
+    from tillroll.sources.raw import RAW_SCHEMAS
+    from tillroll.streaming.silver import DailyRevenueTotals
+
+    products = spark.createDataFrame(
+        [("p-1", "n", "c", None, 10.0, 1)],
+        "product_id string, product_name string, category_id string, launch_date date, price double, "
+        "missing_launch_date_flag int",
+    )
+    stores = spark.createDataFrame([("st-1", "n", "c", "japan")], "store_id string, store_name string, city string, country string")
+    t0, t1 = dt.datetime(2023, 1, 2), dt.datetime(2023, 2, 1)
+    first = [("TX-1", "2023-01-01", "ST-1", "P-1", "2", t0), ("TX-2", "2023-01-01", "ST-1", "P-1", "1", t0)]
+    # A correction of TX-1 moves it to another date with a new quantity; TX-3 is new.
+    second = [("TX-1", "2023-01-05", "ST-1", "P-1", "5", t1), ("TX-3", "2023-01-05", "ST-1", "P-1", "1", t1)]
+    merger = SalesMerge(spark, scratch, products, stores)
+    totals = DailyRevenueTotals(spark, scratch, "daily", products, stores)
+    for batch_id, rows in enumerate((first, second, second)):
+        previous, state, keys = merger.merge_state(spark.createDataFrame(rows, RAW_SCHEMAS["sale_txns"]), batch_id)
+        daily = totals.update(previous, state, keys, batch_id)
+    assert sorted((r.sale_date.day, r.daily_revenue) for r in daily.collect()) == [(1, 10.0), (5, 60.0)]

@@ -47,14 +47,23 @@ class SalesMerge:
         self.stores = stores
         self.state = AlternatingTable(spark, os.path.join(root, "state", "sales_latest"))
 
-    def merge(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
-        """Merge one batch; returns the stored Silver sales table."""
+    def merge_state(self, raw_batch: DataFrame, batch_id: int) -> tuple[DataFrame | None, DataFrame, DataFrame]:
+        """Merge one batch into the keyed state; returns the state before and
+        after the batch and the keys the batch touched."""
         candidates = sale_candidates(standardize_sales(raw_batch))
-        state = self.state.write(
-            merge_latest(self.state.previous(batch_id), candidates, ["sale_id", "product_id"], SALE_ORDER), batch_id
-        )
+        previous = self.state.previous(batch_id)
+        state = self.state.write(merge_latest(previous, candidates, ["sale_id", "product_id"], SALE_ORDER), batch_id)
+        return previous, state, candidates.select("sale_id", "product_id").distinct()
+
+    def publish(self, state: DataFrame) -> DataFrame:
+        """Write Silver sales from the merged state; returns the stored table."""
         return write_table(silver_sales_from_state(state, self.products, self.stores), self.root, "silver", "sales")
 
+    def merge(self, raw_batch: DataFrame, batch_id: int) -> DataFrame:
+        """Merge one batch; returns the stored Silver sales table."""
+        _, state, _ = self.merge_state(raw_batch, batch_id)
+        return self.publish(state)
+
 
 class ClaimsMerge:
     """Merge raw claim batches into ``<root>/silver/warranty``."""
