@@ -32,6 +32,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
 }
 
 EXTRACTS: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# The extracts that grow with sales volume; the others are dimensions.
+FACT_EXTRACTS: tuple[str, ...] = ("sale_txns", "warranty_claims")
 
 
 def extract_path(source_dir: str, name: str) -> str:
@@ -41,15 +43,16 @@ def extract_path(source_dir: str, name: str) -> str:
 def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw extract (a Parquet file or folder) with its declared schema.
 
-    Parquet splits no finer than a row group, so a small extract written as
+    Parquet splits no finer than a row group, so a fact extract written as
     one row group scans as a single task and every step before the first
-    shuffle would run on one core.  Such an input is spread evenly over the
-    session's parallelism; an input with at least that many splits, as any
-    large extract has, is read as it is, without a shuffle.
+    shuffle would run on one core.  Such a fact input is spread evenly over
+    the session's parallelism; an input with at least that many splits, as
+    any large extract has, and the small dimension extracts are read as they
+    are, without a shuffle.
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(extract_path(source_dir, name))
     parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if name in FACT_EXTRACTS and df.rdd.getNumPartitions() < parallelism:
         df = df.repartition(parallelism)
     return df
 
