@@ -33,22 +33,27 @@ def _root(spark: SparkSession, source_dir: str, lake_root: str | None) -> str:
 
 # Standardized tables ---------------------------------------------------------
 def standardize_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category extract with lower-cased names and normalized id and name; one row per input row."""
     return _lake(spark, source_dir).std_categories
 
 
 def standardize_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product extract with normalized text, strictly parsed launch dates and prices read from text."""
     return _lake(spark, source_dir).std_products
 
 
 def standardize_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store extract with all four text columns normalized; nothing filled or dropped."""
     return _lake(spark, source_dir).std_stores
 
 
 def standardize_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale lines with normalized ids, parsed sale dates and signed integer quantities."""
     return _lake(spark, source_dir).std_sales
 
 
 def standardize_claims(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warranty claims with normalized ids and status and parsed claim dates."""
     return _lake(spark, source_dir).std_claims
 
 
@@ -58,68 +63,82 @@ def _write(spark, source_dir, lake_root, layer, table, df) -> DataFrame:
 
 
 def silver_category(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write and return Silver categories: one row per standardized id, NULL id dropped."""
     return _write(spark, source_dir, lake_root, "silver", "category", _lake(spark, source_dir).silver_category)
 
 
 def silver_products(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write and return Silver products: deduped, median-filled prices, known categories only."""
     return _write(spark, source_dir, lake_root, "silver", "products", _lake(spark, source_dir).silver_products)
 
 
 def silver_stores(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write and return Silver stores: one row per id, names and countries filled."""
     return _write(spark, source_dir, lake_root, "silver", "stores", _lake(spark, source_dir).silver_stores)
 
 
 def silver_sales(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write and return Silver sale lines: latest version per (sale, product), orphans dropped."""
     return _write(spark, source_dir, lake_root, "silver", "sales", _lake(spark, source_dir).silver_sales)
 
 
 def silver_warranty(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write and return Silver claims: latest version per claim, claims on unknown sales dropped."""
     return _write(spark, source_dir, lake_root, "silver", "warranty", _lake(spark, source_dir).silver_warranty)
 
 
 def gold_sales(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write and return Gold sales: revenue, type, bucket and the same-day trailing revenue sum."""
     return _write(spark, source_dir, lake_root, "gold", "sales", _lake(spark, source_dir).gold_sales)
 
 
 def gold_products(
     spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None, lake_root: str | None = None
 ) -> DataFrame:
+    """Write and return Gold products: price bucket and age in calendar years as of ``as_of``."""
     return _write(spark, source_dir, lake_root, "gold", "products", _lake(spark, source_dir, as_of).gold_products)
 
 
 def gold_stores(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write and return Gold stores: region, net revenue and revenue rank within the region."""
     return _write(spark, source_dir, lake_root, "gold", "stores", _lake(spark, source_dir).gold_stores)
 
 
 def gold_warranty(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write and return Gold claims: product, days to claim, early-failure flag, claim percentage."""
     return _write(spark, source_dir, lake_root, "gold", "warranty", _lake(spark, source_dir).gold_warranty)
 
 
 # Layer jobs ------------------------------------------------------------------
 def bronze_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Copy the five extracts unchanged into Bronze; one row per extract with its row count."""
     return _refresh.bronze_ingest(spark, source_dir, _root(spark, source_dir, lake_root))
 
 
 def full_refresh(
     spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None, lake_root: str | None = None
 ) -> DataFrame:
+    """Rebuild Bronze, Silver and Gold under the lake root; one row per written table."""
     return _refresh.full_refresh(spark, source_dir, _root(spark, source_dir, lake_root), as_of).tables
 
 
 # Quarantine ------------------------------------------------------------------
 def sales_rejects(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Quarantine the standardized sale lines Silver leaves out, with the first rule that removed each."""
     lake = _lake(spark, source_dir)
     df = rejects.sales_rejects(lake.std_sales, lake.silver_products, lake.silver_stores)
     return _write(spark, source_dir, lake_root, "quarantine", "sales", df)
 
 
 def claims_rejects(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Quarantine the standardized claims Silver leaves out, with the first rule that removed each."""
     lake = _lake(spark, source_dir)
     df = rejects.claims_rejects(lake.std_claims, lake.silver_sales)
     return _write(spark, source_dir, lake_root, "quarantine", "warranty", df)
 
 
 def products_rejects(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Quarantine the standardized products Silver leaves out, with the first rule that removed each."""
     lake = _lake(spark, source_dir)
     df = rejects.products_rejects(lake.std_products, lake.silver_category)
     return _write(spark, source_dir, lake_root, "quarantine", "products", df)
@@ -127,18 +146,22 @@ def products_rejects(spark: SparkSession, source_dir: str, lake_root: str | None
 
 # Quality ---------------------------------------------------------------------
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs per column of every standardized table."""
     return quality.null_counts(_lake(spark, source_dir).standardized())
 
 
 def duplicate_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and surplus whole-row copies per standardized table."""
     return quality.duplicate_row_count(_lake(spark, source_dir).standardized())
 
 
 def duplicate_key_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct keys and surplus keys per standardized table, NULL counted once."""
     return quality.duplicate_key_count(_lake(spark, source_dir).standardized())
 
 
 def orphan_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows without a parent for the four star-schema relationships, before cleaning."""
     return quality.orphan_counts(_lake(spark, source_dir).standardized())
 
 
@@ -158,42 +181,51 @@ def _checkpointed_silver(spark: SparkSession, source_dir: str) -> dict[str, Data
 
 
 def require_no_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gate over Silver: raise naming the column and count if any foreign key lacks a parent."""
     return _require_no_orphans(quality.orphan_counts(_checkpointed_silver(spark, source_dir)))
 
 
 def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Long quality profile of the standardized tables."""
     return quality.profile_tables(_lake(spark, source_dir).standardized())
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-zero findings per standardized table, or one all-clear row."""
     return quality.quality_report(quality.profile_tables(_lake(spark, source_dir).standardized()))
 
 
 def quality_before_after(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quality profile after standardization and after Silver cleaning, side by side."""
     return quality.quality_before_after(
         _lake(spark, source_dir).standardized(), _checkpointed_silver(spark, source_dir)
     )
 
 
 def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys per table and how many of them carry conflicting values."""
     return quality.duplicate_conflicts(_lake(spark, source_dir).standardized())
 
 
 def parse_failure_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw values present but unparsable, per parsed date and number column."""
     raw = {name: read_extract(spark, source_dir, name) for name in quality.PARSED_COLUMNS}
     return quality.parse_failure_counts(raw)
 
 
 def date_format_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each raw date column splits between ISO, day-first, unparsable and missing."""
     raw = {name: read_extract(spark, source_dir, name) for name in quality.DATE_COLUMNS}
     return quality.date_format_mix(raw)
 
 
 def unmapped_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver store countries the region lookup does not know, with store counts."""
     return analyses.unmapped_countries(_lake(spark, source_dir).silver_stores)
 
 
 def integrity_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows each foreign key drops when enforced parent-first."""
     from tillroll.plans.integrity import integrity_cascade as _cascade
 
     lake = _lake(spark, source_dir)
@@ -204,113 +236,137 @@ def integrity_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Analyses ----------------------------------------------------------------------
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue total, mean and sample deviation per category, largest first."""
     lake = _lake(spark, source_dir)
     return analyses.category_revenue(lake.gold_lines, lake.gold_products, lake.gold_category)
 
 
 def store_vs_region(spark: SparkSession, source_dir: str, region: str = "APAC") -> DataFrame:
+    """Stores of one region (APAC by default) against the region's mean store revenue."""
     return analyses.store_vs_region(_lake(spark, source_dir).gold_stores, region)
 
 
 def product_age_performance(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Revenue, net units and distinct products sold per product age."""
     lake = _lake(spark, source_dir, as_of)
     return analyses.product_age_performance(lake.gold_lines, lake.gold_products)
 
 
 def early_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Early failures per net unit sold and mean days to claim, per claimed product."""
     lake = _lake(spark, source_dir)
     return analyses.early_failure_risk(lake.gold_lines, lake.gold_warranty)
 
 
 def top_failure_risk(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` products with the highest early-failure rate."""
     return analyses.top_failure_risk(early_failure_risk(spark, source_dir), k)
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chain revenue per dated day."""
     return analyses.daily_revenue(_lake(spark, source_dir).gold_lines)
 
 
 def revenue_momentum(
     spark: SparkSession, source_dir: str, start: str = "2023-01-01", end: str = "2024-01-01"
 ) -> DataFrame:
+    """Daily revenue with a trailing seven-row sum, cut to ``[start, end)`` after the window."""
     return analyses.revenue_momentum(daily_revenue(spark, source_dir), start, end)
 
 
 def revenue_momentum_days(
     spark: SparkSession, source_dir: str, start: str = "2023-01-01", end: str = "2024-01-01"
 ) -> DataFrame:
+    """Daily revenue with a trailing seven-calendar-day sum, cut after the window."""
     return analyses.revenue_momentum_days(daily_revenue(spark, source_dir), start, end)
 
 
 def region_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores, stores with sales and revenue per region, unknown region included."""
     return analyses.region_revenue_summary(_lake(spark, source_dir).gold_stores)
 
 
 def store_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, net units and revenue per store and sale date."""
     return analyses.store_daily_revenue(_lake(spark, source_dir).gold_lines)
 
 
 def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, net units and revenue per category and calendar month."""
     lake = _lake(spark, source_dir)
     return analyses.category_monthly_revenue(lake.gold_lines, lake.gold_products)
 
 
 def category_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per category and year with growth over the previous year."""
     lake = _lake(spark, source_dir)
     return analyses.category_yearly_revenue(lake.gold_lines, lake.gold_products)
 
 
 def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products ranked by revenue within their category, with their revenue share."""
     lake = _lake(spark, source_dir)
     return analyses.product_revenue_rank(lake.gold_lines, lake.gold_products)
 
 
 def return_rate_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold, units returned and the return rate per product."""
     return analyses.return_rate_by_product(_lake(spark, source_dir).gold_lines)
 
 
 def revenue_bucket_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and revenue per category and revenue bucket."""
     lake = _lake(spark, source_dir)
     return analyses.revenue_bucket_mix(lake.gold_lines, lake.gold_products)
 
 
 def price_bucket_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products, products sold, lines, net units and revenue per price bucket."""
     lake = _lake(spark, source_dir)
     return analyses.price_bucket_performance(lake.gold_lines, lake.gold_products)
 
 
 def claims_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims, claim rows and early failures per category and repair status."""
     lake = _lake(spark, source_dir)
     return analyses.claims_by_status(lake.gold_warranty, lake.gold_products)
 
 
 def early_failure_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim rows and the early-failure share per store that sold the product."""
     lake = _lake(spark, source_dir)
     return analyses.early_failure_by_store(lake.gold_warranty, lake.gold_lines)
 
 
 def sale_rolling_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dated line with the chain revenue of the trailing seven calendar days."""
     return analyses.sale_rolling_revenue_days(_lake(spark, source_dir).gold_lines)
 
 
 def product_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale lines, claims and claim percentage per sold product, unclaimed included."""
     lake = _lake(spark, source_dir)
     return analyses.product_claim_rate(lake.gold_lines, lake.gold_warranty)
 
 
 def top_stores_per_region(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    """The top ``k`` stores by revenue in each known region, ties kept."""
     return analyses.top_stores_per_region(_lake(spark, source_dir).gold_stores, k)
 
 
 def days_to_claim_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claim rows, claims and early failures per number of days from sale to claim."""
     return analyses.days_to_claim_distribution(_lake(spark, source_dir).gold_warranty)
 
 
 def missing_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar days without sales between the first and last sale date, with gap lengths."""
     return analyses.missing_sale_days(daily_revenue(spark, source_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue totals of Gold sales, stores, categories, ages and days, which must agree."""
     lake = _lake(spark, source_dir)
     g_sales, g_products = lake.gold_lines, lake.gold_products
     return analyses.revenue_reconciliation(
@@ -323,6 +379,7 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_sales_report(spark: SparkSession, source_dir: str, allowed_days: int = 2) -> DataFrame:
+    """Per sale date: lines, lines arriving more than ``allowed_days`` late, worst lateness."""
     from tillroll.plans.arrivals import late_sales_report as _late
 
     return _late(_lake(spark, source_dir).std_sales, allowed_days)
@@ -370,6 +427,7 @@ def _stream_root(spark: SparkSession, source_dir: str, lake_root: str | None) ->
 
 
 def sales_stream_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Stream the sale-line extract into Bronze exactly once; returns the Bronze table."""
     from tillroll.streaming.ingest import ingest_stream
 
     root = _stream_root(spark, source_dir, lake_root)
@@ -383,6 +441,7 @@ def sales_stream_ingest(spark: SparkSession, source_dir: str, lake_root: str | N
 
 
 def claims_stream_ingest(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Stream the claim extract into Bronze exactly once; returns the Bronze table."""
     from tillroll.streaming.ingest import ingest_stream
 
     root = _stream_root(spark, source_dir, lake_root)
@@ -396,6 +455,7 @@ def claims_stream_ingest(spark: SparkSession, source_dir: str, lake_root: str |
 
 
 def silver_sales_stream(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Keep Silver sales current from the stream of sale lines; returns the table."""
     from tillroll.streaming.silver import run_sales_stream
 
     root = os.path.join(_stream_root(spark, source_dir, lake_root), "silver_sales")
@@ -406,6 +466,7 @@ def silver_sales_stream(spark: SparkSession, source_dir: str, lake_root: str | N
 
 
 def daily_revenue_stream(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Keep revenue per sale date current from the stream of sale lines; returns the table."""
     from tillroll.streaming.silver import run_sales_stream
 
     root = os.path.join(_stream_root(spark, source_dir, lake_root), "daily_revenue")
@@ -424,6 +485,7 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, lake_root: str |
 
 # Approximate, trend and model reports -------------------------------------------
 def approx_median_line_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median line revenue per category, with exact line counts."""
     from tillroll.plans import approx
 
     lake = _lake(spark, source_dir)
@@ -431,12 +493,14 @@ def approx_median_line_revenue(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles and 99th percentile of line revenue."""
     from tillroll.plans import approx
 
     return approx.approx_line_revenue_quantiles(_lake(spark, source_dir).gold_lines)
 
 
 def approx_days_to_claim_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of days to claim per category."""
     from tillroll.plans import approx
 
     lake = _lake(spark, source_dir)
@@ -444,36 +508,42 @@ def approx_days_to_claim_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 
 def approx_distinct_products_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimate of distinct products sold per store, with exact line counts."""
     from tillroll.plans import approx
 
     return approx.approx_distinct_products_by_store(_lake(spark, source_dir).gold_lines)
 
 
 def store_revenue_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores beyond Tukey's fences of store revenue within their region."""
     from tillroll.plans import trends
 
     return trends.store_revenue_outliers(_lake(spark, source_dir).gold_stores)
 
 
 def demand_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days whose revenue rises more than three deviations above the preceding four weeks."""
     from tillroll.plans import trends
 
     return trends.demand_spikes(_lake(spark, source_dir).gold_lines)
 
 
 def promotion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue lift of inferred promotion days over ordinary days, per year and overall."""
     from tillroll.plans import trends
 
     return trends.promotion_impact(_lake(spark, source_dir).gold_lines)
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
+    """Daily revenue forecast for ``horizon`` days from a trend and calendar model."""
     from tillroll.plans import forecasting
 
     return forecasting.revenue_forecast(_lake(spark, source_dir).gold_lines, horizon)
 
 
 def early_failure_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Early-failure probability of every dated line from a model trained on earlier lines."""
     from tillroll.plans import prediction
 
     lake = _lake(spark, source_dir)
@@ -481,9 +551,11 @@ def early_failure_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def category_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale lines, claim rows, claims, early failures and claims per 100 lines per category."""
     lake = _lake(spark, source_dir)
     return analyses.category_claim_rate(lake.gold_lines, lake.gold_warranty, lake.gold_products)
 
 
 def store_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold and returned, return lines and the return rate per store."""
     return analyses.store_return_rate(_lake(spark, source_dir).gold_lines)
