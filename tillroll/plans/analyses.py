@@ -152,6 +152,7 @@ def revenue_momentum_days(
 
 
 def region_revenue_summary(stores: DataFrame) -> DataFrame:
+    """Per region, NULL region as one group: stores, stores with sales, revenue total and mean."""
     return stores.groupBy("store_region").agg(
         F.count(F.lit(1)).alias("stores"),
         F.count("total_store_revenue").alias("stores_with_sales"),
@@ -161,6 +162,7 @@ def region_revenue_summary(stores: DataFrame) -> DataFrame:
 
 
 def store_daily_revenue(sales: DataFrame) -> DataFrame:
+    """Lines, net units and revenue per store and dated day; days without lines get no row."""
     return (
         sales.filter(F.col("sale_date").isNotNull())
         .groupBy("store_id", "sale_date")
@@ -173,6 +175,7 @@ def store_daily_revenue(sales: DataFrame) -> DataFrame:
 
 
 def category_monthly_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, net units and revenue per category and first day of the calendar month."""
     lines = (
         sales.filter(F.col("sale_date").isNotNull())
         .select(F.trunc("sale_date", "month").alias("month"), "product_id", "quantity", "total_revenue")
@@ -227,6 +230,7 @@ def product_revenue_rank(sales: DataFrame, products: DataFrame, max_category_pro
 
 
 def return_rate_by_product(sales: DataFrame) -> DataFrame:
+    """Units sold (positive quantities), units returned (negated negatives) and their ratio."""
     q = F.col("quantity")
     agg = sales.groupBy("product_id").agg(
         F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("units_sold"),
@@ -238,6 +242,7 @@ def return_rate_by_product(sales: DataFrame) -> DataFrame:
 
 
 def revenue_bucket_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines and revenue per category and revenue bucket, NULL bucket as its own group."""
     lines = sales.select("product_id", "rev_bucket", "total_revenue").join(
         products.select("product_id", "category_id"), "product_id"
     )
@@ -247,6 +252,7 @@ def revenue_bucket_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def price_bucket_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per price bucket: products, products sold, lines, net units and revenue."""
     per_product = sales.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.sum("quantity").alias("_units"),
@@ -263,6 +269,7 @@ def price_bucket_performance(sales: DataFrame, products: DataFrame) -> DataFrame
 
 
 def claims_by_status(warranty: DataFrame, products: DataFrame) -> DataFrame:
+    """Distinct claims, claim rows and early failures per category and repair status."""
     rows = warranty.select("claim_id", "product_id", "repair_status", "is_early_failure").join(
         products.select("product_id", "category_id"), "product_id"
     )
@@ -274,6 +281,7 @@ def claims_by_status(warranty: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def early_failure_by_store(warranty: DataFrame, sales: DataFrame) -> DataFrame:
+    """Claim rows and early-failure share per store of the claimed sale line."""
     rows = warranty.select("sale_id", "product_id", "is_early_failure").join(
         sales.select("sale_id", "product_id", "store_id"), ["sale_id", "product_id"]
     )
@@ -298,6 +306,7 @@ def sale_rolling_revenue_days(sales: DataFrame, days: int = 7) -> DataFrame:
 
 
 def product_claim_rate(sales: DataFrame, warranty: DataFrame) -> DataFrame:
+    """Sale lines, claim rows and claim percentage per sold product, unclaimed included."""
     from tillroll.plans.gold import percent_half_up
 
     lines = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("sale_lines"))
@@ -312,12 +321,14 @@ def product_claim_rate(sales: DataFrame, warranty: DataFrame) -> DataFrame:
 
 
 def top_stores_per_region(stores: DataFrame, k: int = 3) -> DataFrame:
+    """Stores of a known region ranked at most ``k``; ties at the cut are kept."""
     return stores.filter(F.col("store_region").isNotNull() & (F.col("rank_by_region") <= k)).select(
         "store_region", "rank_by_region", "store_id", "store_name", "total_store_revenue"
     )
 
 
 def days_to_claim_distribution(warranty: DataFrame) -> DataFrame:
+    """Claim rows, distinct claims and early failures per days-to-claim value."""
     return warranty.groupBy("days_to_claim").agg(
         F.count(F.lit(1)).alias("claim_rows"),
         F.count_distinct("claim_id").alias("claims"),
@@ -345,6 +356,7 @@ def missing_sale_days(daily: DataFrame) -> DataFrame:
 
 
 def unmapped_countries(stores: DataFrame) -> DataFrame:
+    """Silver store countries outside the region lookup, most frequent first."""
     from tillroll.functions.regions import store_region
 
     return (

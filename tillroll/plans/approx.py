@@ -18,6 +18,7 @@ DISTINCT_RSD = 0.01
 
 
 def approx_median_line_revenue(sales: DataFrame, products: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per category: exact count of priced lines and an approximate median revenue."""
     lines = sales.filter(F.col("total_revenue").isNotNull()).select("product_id", "total_revenue")
     lines = lines.join(products.select("product_id", "category_id"), "product_id")
     return lines.groupBy("category_id").agg(
@@ -27,6 +28,7 @@ def approx_median_line_revenue(sales: DataFrame, products: DataFrame, accuracy:
 
 
 def approx_line_revenue_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """One row: exact count of priced lines and approximate p25, p50, p75, p99."""
     lines = sales.filter(F.col("total_revenue").isNotNull())
     q = F.percentile_approx("total_revenue", [0.25, 0.5, 0.75, 0.99], accuracy)
     return lines.agg(F.count(F.lit(1)).alias("lines"), q.alias("_q")).select(
@@ -35,6 +37,7 @@ def approx_line_revenue_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACC
 
 
 def approx_days_to_claim_quantiles(warranty: DataFrame, products: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per category: dated claim rows and approximate p50 and p90 days to claim."""
     rows = warranty.filter(F.col("days_to_claim").isNotNull()).select("product_id", "days_to_claim")
     rows = rows.join(products.select("product_id", "category_id"), "product_id")
     q = F.percentile_approx("days_to_claim", [0.5, 0.9], accuracy)

@@ -48,6 +48,7 @@ def fit_daily_model(history: DataFrame, origin):
 
 
 def revenue_forecast(sales: DataFrame, horizon: int = 28) -> DataFrame:
+    """Forecast, with a 95% band, for the ``horizon`` days after the last sale date."""
     # One row per day, checkpointed so the fit does not recompute the lake.
     days = demand_spikes(sales).checkpoint()
     history = days.filter(~F.col("is_spike")).select("sale_date", "daily_revenue")

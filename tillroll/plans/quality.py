@@ -57,22 +57,27 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """NULLs per column of each of the five tables."""
     return _union([_null_counts(tables[t], t) for t in TABLES])
 
 
 def duplicate_row_count(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows and surplus whole-row copies of each table."""
     return _union([_duplicate_row_count(tables[t], t) for t in TABLES])
 
 
 def duplicate_key_count(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, distinct and surplus primary-key values of each table."""
     return _union([_duplicate_key_count(tables[t], t, PRIMARY_KEYS[t]) for t in TABLES])
 
 
 def orphan_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Child rows and orphans of the four relationships, parents taken from ``tables``."""
     return _union([orphan_count(tables[r.child_table], r, tables[r.parent_table]) for r in RELATIONSHIPS])
 
 
 def duplicate_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Repeated and conflicting dedupe keys of each table, ``loaded_at`` ignored."""
     return _union([_duplicate_conflicts(tables[t], t, DEDUPE_KEYS[t], ignore=("loaded_at",)) for t in TABLES])
 
 
@@ -87,10 +92,12 @@ def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(profile: DataFrame) -> DataFrame:
+    """Findings of a profile: warnings per non-zero check or one all-clear row per table."""
     return _quality_report(profile)
 
 
 def quality_before_after(standardized: dict[str, DataFrame], silver: dict[str, DataFrame]) -> DataFrame:
+    """Profiles of the standardized and the Silver tables, labelled by stage."""
     before = profile_tables(standardized).withColumn("stage", F.lit("standardized"))
     after = profile_tables(silver).withColumn("stage", F.lit("silver"))
     return before.unionByName(after).select("stage", "table_name", "check_name", "column_name", "violations")

@@ -21,6 +21,7 @@ def _reason(df: DataFrame, reason: str) -> DataFrame:
 
 
 def sales_rejects(std_sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Standardized lines Silver leaves out: 'null_key', 'duplicate', 'orphan_product' or 'orphan_store'."""
     cols = std_sales.columns
     null_key = any_null(SALE_KEYS)
     keyed = std_sales.filter(~null_key)
@@ -39,6 +40,7 @@ def sales_rejects(std_sales: DataFrame, products: DataFrame, stores: DataFrame)
 
 
 def claims_rejects(std_claims: DataFrame, sales: DataFrame) -> DataFrame:
+    """Standardized claims Silver leaves out: 'null_key', 'duplicate' or 'orphan_sale'."""
     cols = std_claims.columns
     null_key = any_null(CLAIM_KEYS)
     keyed = std_claims.filter(~null_key)

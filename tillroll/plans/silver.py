@@ -70,15 +70,18 @@ def products_before_fk(std: DataFrame) -> DataFrame:
 
 
 def silver_products(std: DataFrame, category: DataFrame) -> DataFrame:
+    """Products before foreign keys, limited to those whose category is a Silver category."""
     return drop_orphans(products_before_fk(std), "category_id", category, "category_id")
 
 
 def silver_stores(std: DataFrame) -> DataFrame:
+    """One row per standardized store id, NULL id dropped, names and countries filled."""
     df = drop_null_keys(dedupe_by_key(std, ["store_id"], STORE_ORDER), ["store_id"])
     return fill_constants(df, {"store_name": UNKNOWN, "country": UNKNOWN})
 
 
 def flag_sales(std: DataFrame) -> DataFrame:
+    """Flag missing quantities and sale dates before anything is filled."""
     return flag_missing(std, {"quantity": "quantity_missing_flag", "sale_date": "sale_date_missing_flag"})
 
 
@@ -104,6 +107,7 @@ def sales_before_fk(std: DataFrame) -> DataFrame:
 
 
 def silver_sales(std: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Sale lines before foreign keys, limited to Silver products and then Silver stores."""
     df = drop_orphans(sales_before_fk(std), "product_id", products, "product_id")
     return drop_orphans(df, "store_id", stores, "store_id")
 
@@ -131,4 +135,5 @@ def claims_before_fk(std: DataFrame) -> DataFrame:
 
 
 def silver_warranty(std: DataFrame, sales: DataFrame) -> DataFrame:
+    """Claims before foreign keys, limited to those on a Silver sale line's sale id."""
     return drop_orphans(claims_before_fk(std), "sale_id", sales, "sale_id")

@@ -60,25 +60,31 @@ def standard_columns(extract: str) -> dict[str, Column]:
 
 
 def standardize(raw: DataFrame, extract: str) -> DataFrame:
+    """Lower-case the column names and apply the extract's standardization rules."""
     df = lowercase_columns(raw)
     return df.select(*[expr.alias(name) for name, expr in standard_columns(extract).items()])
 
 
 def standardize_categories(raw: DataFrame) -> DataFrame:
+    """Normalized category id and name."""
     return standardize(raw, "categories")
 
 
 def standardize_products(raw: DataFrame) -> DataFrame:
+    """Normalized ids and name, strict launch date, price read from text."""
     return standardize(raw, "products")
 
 
 def standardize_stores(raw: DataFrame) -> DataFrame:
+    """Normalized id, name, city and country."""
     return standardize(raw, "stores")
 
 
 def standardize_sales(raw: DataFrame) -> DataFrame:
+    """Normalized ids, strict sale date, signed integer quantity, arrival time kept."""
     return standardize(raw, "sale_txns")
 
 
 def standardize_claims(raw: DataFrame) -> DataFrame:
+    """Normalized ids and status, strict claim date, arrival time kept."""
     return standardize(raw, "warranty_claims")

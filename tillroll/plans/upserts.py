@@ -29,11 +29,13 @@ from tillroll.sources.layers import write_table
 
 
 def silver_sales_from_state(state: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Silver sales from the merged state: quantities filled, orphans dropped."""
     df = drop_orphans(finish_sales(state), "product_id", products, "product_id")
     return drop_orphans(df, "store_id", stores, "store_id")
 
 
 def silver_warranty_from_state(state: DataFrame, sales: DataFrame) -> DataFrame:
+    """Silver claims from the merged state: flagged, filled, orphans dropped."""
     return drop_orphans(finish_claims(state), "sale_id", sales, "sale_id")
 
 
@@ -95,5 +97,6 @@ def arrival_years(raw: DataFrame) -> list[int]:
 
 
 def batches_by_arrival_year(raw: DataFrame) -> list[DataFrame]:
+    """The input split into one batch per calendar year of arrival."""
     year = F.year(F.col("loaded_at"))
     return [raw.filter(year == y) for y in arrival_years(raw)]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def layer_path(root: str, layer: str, table: str) -> str:
+    """Folder of one table of one layer."""
     return os.path.join(root, layer, table)
 
 
@@ -34,4 +35,5 @@ def write_table(
 
 
 def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
+    """Read one stored table of a layer."""
     return spark.read.parquet(layer_path(root, layer, table))
