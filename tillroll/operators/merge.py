@@ -17,9 +17,20 @@ from tillroll.operators.cleaning import dedupe_by_key
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key over ``current`` plus ``batch``; the first by ``order`` wins."""
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    return dedupe_by_key(rows, keys, order)
+    """One row per key over ``current`` plus ``batch``; the first by ``order`` wins.
+
+    ``current`` already holds one row per key, and its keys are never NULL.
+    Only keys the batch touches can change, so the rest of the table passes
+    through an anti join untouched and only the touched keys are deduped:
+    the sort covers the batch and its matches, not the whole table.
+    """
+    if current is None:
+        return dedupe_by_key(batch, keys, order)
+    batch = batch.select(*current.columns)
+    touched = batch.select(*keys).distinct()
+    untouched = current.join(touched, list(keys), "left_anti")
+    contested = current.join(touched, list(keys), "left_semi").unionByName(batch)
+    return untouched.unionByName(dedupe_by_key(contested, keys, order))
 
 
 class AlternatingTable:
