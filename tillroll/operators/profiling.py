@@ -1,4 +1,4 @@
-"""Quality profiles as long DataFrames instead of driver-side dictionaries.
+"""Quality profiles as long DataFrames, computed by Spark and never collected into Python.
 
 Each check is one aggregate per table; checks over many tables are combined
 with ``unionByName``, so a whole profile is a single lazy plan.
