@@ -65,3 +65,17 @@ def test_cleaning_is_idempotent(spark, sample_dir):
     keys = ["sale_id", "product_id"]
     deduped = dedupe_by_key(lake.std_sales, keys, SALE_ORDER)
     assert _rows(dedupe_by_key(deduped, keys, SALE_ORDER)) == _rows(deduped)
+
+
+def test_layer_jobs_rerun_to_the_same_tables(spark, sample_dir, scratch):
+    from tillroll.sources import read_extract, read_table
+
+    first = _rows(jobs.bronze_ingest(spark, sample_dir, lake_root=scratch))
+    second = _rows(jobs.bronze_ingest(spark, sample_dir, lake_root=scratch))
+    assert first == second
+    stored = read_table(spark, scratch, "bronze", "sale_txns")
+    assert _rows(stored) == _rows(read_extract(spark, sample_dir, "sale_txns"))
+
+    refresh = _rows(jobs.full_refresh(spark, sample_dir, as_of="2025-01-01", lake_root=scratch))
+    assert refresh == _rows(jobs.full_refresh(spark, sample_dir, as_of="2025-01-01", lake_root=scratch))
+    assert len(refresh) == 15
