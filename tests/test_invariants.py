@@ -79,3 +79,19 @@ def test_layer_jobs_rerun_to_the_same_tables(spark, sample_dir, scratch):
     refresh = _rows(jobs.full_refresh(spark, sample_dir, as_of="2025-01-01", lake_root=scratch))
     assert refresh == _rows(jobs.full_refresh(spark, sample_dir, as_of="2025-01-01", lake_root=scratch))
     assert len(refresh) == 15
+
+
+def test_blocked_paths_give_the_same_gold_tables(spark, data_dir):
+    from tillroll.plans import analyses, gold
+
+    lake = RetailLake(spark, _source(data_dir))
+    sales, products, stores = lake.silver_sales.checkpoint(), lake.silver_products.checkpoint(), lake.silver_stores
+    plain = _rows(gold.gold_sales(sales, products, max_day_lines=None))
+    assert _rows(gold.gold_sales(sales, products, max_day_lines=20)) == plain
+    lines = gold.gold_lines(sales, products)
+    assert _rows(gold.gold_stores(stores, lines, max_region_stores=3)) == _rows(
+        gold.gold_stores(stores, lines, max_region_stores=None)
+    )
+    assert _rows(analyses.product_revenue_rank(lines, products, max_category_products=3)) == _rows(
+        analyses.product_revenue_rank(lines, products, max_category_products=None)
+    )
