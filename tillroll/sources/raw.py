@@ -51,10 +51,15 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     are, without a shuffle.
     """
     df = spark.read.schema(RAW_SCHEMAS[name]).parquet(extract_path(source_dir, name))
-    parallelism = spark.sparkContext.defaultParallelism
-    if name in FACT_EXTRACTS and df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
-    return df
+    if name not in FACT_EXTRACTS:
+        return df
+    try:
+        parallelism = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as Spark Connect) read the input as it is.
+        return df
+    return df.repartition(parallelism) if splits < parallelism else df
 
 
 def stream_extract(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
