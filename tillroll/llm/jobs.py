@@ -11,11 +11,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.language_id import fit_language_profiles, identify_language
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.secret_scan import KINDS, find_secrets
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_files import ids_crc32, read_token_files, write_token_files
 from tillroll.session import shared_dir
@@ -61,3 +63,34 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = near_duplicates(_table(spark, source_dir, "documents"), shingle_words=4, max_bits=4)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each document repeats passages of the benchmark, and of which items."""
+    found = find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of each document, counted by kind and listed by position."""
+    found = _table(spark, source_dir, "documents").select("doc_id", find_secrets(F.col("text")).alias("secrets"))
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in KINDS],
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "entropy")).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

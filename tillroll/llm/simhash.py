@@ -63,9 +63,9 @@ def _block_masks(blocks: int, shared: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def _spanning_links(fingerprints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
+def _spanning_links(fingerprints: np.ndarray, max_bits: int) -> Iterator[tuple[np.uint64, np.uint64]]:
     """Links that join the fingerprints exactly as all close pairs would; fewer than there are fingerprints."""
-    rest = np.unique(fingerprints)
+    rest = np.unique(fingerprints).view(np.uint64)
     while len(rest) > 1:
         root, rest = rest[0], rest[1:]
         frontier = [root]
@@ -73,7 +73,7 @@ def _spanning_links(fingerprints: np.ndarray, max_bits: int) -> Iterator[tuple[i
             near = np.bitwise_count(rest ^ frontier.pop()) <= max_bits
             found, rest = rest[near], rest[~near]
             frontier.extend(found)
-            yield from ((int(root), int(x)) for x in found)
+            yield from ((root, x) for x in found)
 
 
 def close_fingerprints(fingerprints: DataFrame, max_bits: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -105,7 +105,7 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int, tile_rows: int =
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = [x for members in batch.column(0) for x in _spanning_links(members.values.to_numpy(), max_bits)]
-            ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+            ends = np.array(links, dtype=np.uint64).view(np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], names=["a", "b"])
 
     return tiles.select("members").mapInArrow(link, "a long, b long").distinct()
