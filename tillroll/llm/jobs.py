@@ -20,6 +20,7 @@ from tillroll.llm.packing import pack_documents
 from tillroll.llm.secret_scan import KINDS, find_secrets
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_files import ids_crc32, read_token_files, write_token_files
+from tillroll.llm.warc import assemble_captures, payload_digest, read_records, write_archives
 from tillroll.session import shared_dir
 
 
@@ -94,3 +95,24 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "entropy")).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each page is stored in its WARC archive, read back from the files."""
+    pages = _table(spark, source_dir, "pages")
+    path = _new_folder(spark, "archives")
+    write_archives(pages, path)
+    id_type = pages.schema["page_id"].dataType
+
+    def noted(name: str) -> Column:
+        return F.nullif(F.regexp_extract("metadata.payload", rf"(?m)^{name}: (.*?)\r?$", 1), F.lit("")).cast(id_type)
+
+    payload, stored = F.col("response.payload"), F.col("response.type") == "response"
+    full_length = F.regexp_extract("response.head", r"Content-Length: (\d+)", 1).cast("long")
+    return assemble_captures(read_records(spark, path)).select(
+        noted("page-id").alias("page_id"),
+        F.when(stored, F.octet_length(payload)).otherwise(full_length).cast("long").alias("payload_bytes"),
+        F.when(stored, payload_digest(payload)).otherwise(F.substring_index("response.payload_digest", ":", -1)).alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        noted("original-page-id").alias("refers_to"),
+    )
