@@ -16,13 +16,23 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.language_id import fit_language_profiles, identify_language
+from tillroll.llm.link_trust import Rule, judge_urls
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.secret_scan import KINDS, find_secrets
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_files import ids_crc32, read_token_files, write_token_files
+from tillroll.llm.vector_search import quantize, top_k
 from tillroll.llm.warc import assemble_captures, payload_digest, read_records, write_archives
 from tillroll.session import shared_dir
 
+URL_RULES = [
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+]
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -116,3 +126,14 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         noted("original-page-id").alias("refers_to"),
     )
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to crawl each page, by the rules for URLs and the links between hosts."""
+    return judge_urls(_table(spark, source_dir, "pages"), URL_RULES).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
