@@ -133,3 +133,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     # Stored first, so that the last join can split documents that share a fingerprint.
     groups = rooted.join(names, "component").select("fingerprint", "component_id").checkpoint()
     return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Keep of each group the document with the least ``doc_id``; all columns stay.
+
+    Rows that share an id are one document and stay or go together. Rows with
+    a null id stay.
+    """
+    found = near_duplicates(documents, shingle_words, max_bits).where("doc_id != component_id").select("doc_id")
+    return documents.join(found, "doc_id", "left_anti").select(documents.columns)
