@@ -18,6 +18,7 @@ from tillroll.llm.decontamination import find_contamination
 from tillroll.llm.language_id import fit_language_profiles, identify_language
 from tillroll.llm.link_trust import Rule, judge_urls
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.repeated_passages import without_repeats, word_digest
 from tillroll.llm.secret_scan import KINDS, find_secrets
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_files import ids_crc32, read_token_files, write_token_files
@@ -137,3 +138,16 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five best matches of every fiftieth embedding among all others."""
     vectors = _table(spark, source_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
     return top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document an earlier one holds too, and a digest of the rest."""
+    documents = _table(spark, source_dir, "documents")
+    whole = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), word_digest("text").alias("whole"))
+    left = without_repeats(documents).select("doc_id", "text_hash", "n_removed", word_digest("text").alias("left"))
+    return whole.join(left, ["doc_id", "text_hash"], "left").select(
+        "doc_id",
+        "whole.n_words",
+        F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
+        F.coalesce("left.sha256", "whole.sha256").alias("kept_sha256"),
+    )
