@@ -143,7 +143,7 @@ def _unpack(rows: pa.Table, width: int) -> Keys:
 def _repeated_places(
     texts: DataFrame, keys_of: Callable[..., Keys | None], hashes: int, buckets: int, local: Rule, final: Rule
 ) -> DataFrame:
-    """Places whose keys repeat: ``doc_id``, ``text_hash``, ``places``; several rows per text.
+    """Places whose keys repeat, one row each: ``doc_id``, ``text_hash``, ``place``.
 
     Each task first settles what it can among its own rows, and sends one or a
     few places per key to the key's bucket. So a bucket holds a frequent key
@@ -178,15 +178,11 @@ def _repeated_places(
         sent = _unpack(rows.filter(pc.field("keys").is_valid()), 2 * hashes - 1)
         known = _unpack(rows.filter(pc.field("keys").is_null()), 2 * hashes - 1)
         hits = sent.take(final(sent)[0]) if len(sent.keys) else sent
-        docs, texts, places = (np.concatenate([a, b]) for a, b in zip(known[:3], hits[:3]))
-        found = Keys(docs, texts, places, places).take(np.lexsort((places, texts, docs)))
-        first, counts = _runs(found)
-        ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        listed = pa.ListArray.from_arrays(ends, pa.array(found.places, pa.int32()))
-        return pa.table({"doc_id": found.docs[first], "text_hash": found.texts[first], "places": listed})
+        columns = [pa.array(np.concatenate([a, b])) for a, b in zip(known[:3], hits[:3])]
+        return pa.table(columns, names=["doc_id", "text_hash", "place"])
 
     packed = "bucket long, docs array<long>, texts array<long>, counts array<int>, places binary, keys binary"
-    return texts.mapInArrow(send, packed).groupBy("bucket").applyInArrow(receive, "doc_id long, text_hash long, places array<int>")
+    return texts.mapInArrow(send, packed).groupBy("bucket").applyInArrow(receive, "doc_id long, text_hash long, place long")
 
 
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
@@ -245,7 +241,7 @@ def without_repeats(documents: DataFrame, window_words: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "text", "n_removed"])
 
     hits = _repeated_places(documents, blocks, 1, buckets, _shared_blocks(block, False), _shared_blocks(block, True))
-    hits = hits.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("hits"))
+    hits = hits.groupBy("doc_id").agg(F.collect_list(F.col("place").cast("int")).alias("hits"))
     # Stored, as these texts are read twice and are far fewer than all.
     path = f"{shared_dir(documents.sparkSession)}/repeats-{uuid.uuid4().hex}"
     suspects = documents.join(hits, "doc_id").select("doc_id", "text", F.xxhash64("text").alias("text_hash"), "hits")
@@ -253,7 +249,7 @@ def without_repeats(documents: DataFrame, window_words: int = 50) -> DataFrame:
     suspects = documents.sparkSession.read.parquet(path)
 
     repeats = _repeated_places(suspects, windows, 2, buckets, _later_windows, _later_windows)
-    repeats = repeats.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("places")).alias("repeats"))
+    repeats = repeats.groupBy("doc_id", "text_hash").agg(F.collect_list(F.col("place").cast("int")).alias("repeats"))
     changed = suspects.select("doc_id", "text_hash", "text").join(repeats, ["doc_id", "text_hash"])
     return changed.mapInArrow(cut, "doc_id long, text_hash long, text string, n_removed long").dropDuplicates(["doc_id", "text_hash"])
 
