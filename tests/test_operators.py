@@ -92,3 +92,8 @@ def test_rank_ties_gaps_and_nulls_last(spark):
     df = spark.createDataFrame([("a", 5.0), ("b", 5.0), ("c", 1.0), ("d", None)], "id string, rev double")
     got = {r.id: r.r for r in rank_desc(df.withColumn("g", F.lit(1)), ["g"], "rev", "r").collect()}
     assert got == {"a": 1, "b": 1, "c": 3, "d": 4}
+
+
+def test_median_is_rounded_once(spark):
+    df = spark.createDataFrame([(1, 10.004), (2, 10.005), (3, None)], "id int, price double")
+    assert {r.id: r.price for r in impute_median(df, "price", round_half_up_cents).collect()}[3] == 10.0

@@ -7,7 +7,9 @@ import pyarrow.csv as pacsv
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tillroll.operators import coerce_schema, distinct_rows, lowercase_columns
+from tillroll.functions.money import money_sum
+from tillroll.functions.numbers import extract_double
+from tillroll.operators import distinct_rows, lowercase_columns
 from tillroll.plans.analyses import filter_date_range, filter_region
 from tillroll.plans.gold import line_total
 from tillroll.sources import read_csv, read_extract, read_table, write_table
@@ -36,16 +38,17 @@ def test_layer_overwrite_replaces_the_table(spark, scratch):
     assert [r.x for r in read_table(spark, scratch, "silver", "t").collect()] == [1]
 
 
-def test_coerce_schema_and_helpers(spark):
-    df = spark.createDataFrame(
-        [(" A ", "05-03-2022", "3.9", "USD 1,299.50", "7"), (" A ", "05-03-2022", "3.9", "USD 1,299.50", "7")],
-        "Name string, Day string, Qty string, Price string, N string",
-    )
-    out = coerce_schema(lowercase_columns(df), {"name": "string", "day": "date", "qty": "int", "price": "number", "n": "bigint"})
-    row = distinct_rows(out).collect()
-    assert len(row) == 1
-    r = row[0]
-    assert (r.name, r.day, r.qty, float(r.price), r.n) == ("a", dt.date(2022, 3, 5), 3, 1299.5, 7)
+def test_names_and_whole_row_copies(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2)], "Name string, N int")
+    assert _rows(distinct_rows(lowercase_columns(df))) == [("a", 1), ("a", 2)]
+
+
+def test_numbers_of_any_length(spark):
+    df = spark.createDataFrame([("USD 1,299.50",), ("-9999999999999999999",), ("123456789012345678901",), ("1.2.3",), ("",)], "price string")
+    got = [r.p for r in df.select(extract_double("price").alias("p")).collect()]
+    assert got == [1299.5, -1e19, 123456789012345678901.0, None, None]
+    total = df.select(extract_double("price").alias("p")).filter("p > 0").agg(money_sum("p")).first()[0]
+    assert total == 123456789012345678901.0 + 1299.5
 
 
 def test_line_total_and_filters(spark):

@@ -4,11 +4,16 @@ and leave a table unchanged when a batch is merged twice."""
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tillroll import jobs
 from tillroll.plans.lake import RetailLake
-from tillroll.plans.upserts import ClaimsMerge, SalesMerge
-from tillroll.sources.raw import read_extract
+from tillroll.plans.upserts import ClaimsMerge, SalesMerge, arrival_years, batches_by_arrival_year
+from tillroll.session import default_lake_root
+from tillroll.sources.layers import read_table
+from tillroll.sources.raw import EXTRACTS, read_extract, stream_extract
 from tillroll.streaming import ingest_stream, run_sales_stream
 
 
@@ -106,3 +111,55 @@ def test_daily_totals_replace_corrected_lines(spark, scratch):
         previous, state, keys = merger.merge_state(spark.createDataFrame(rows, RAW_SCHEMAS["sale_txns"]), batch_id)
         daily = totals.update(previous, state, keys, batch_id)
     assert sorted((r.sale_date.day, r.daily_revenue) for r in daily.collect()) == [(1, 10.0), (5, 60.0)]
+
+
+def _as_folders(sample_dir, target):
+    """Copy the extracts in the layout of large ones: a folder of part files each."""
+    for name in EXTRACTS:
+        table = pq.read_table(os.path.join(sample_dir, f"{name}.parquet"))
+        folder = os.path.join(target, f"{name}.parquet")
+        os.makedirs(folder)
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
+        pq.write_table(table.slice(half), os.path.join(folder, "part-1.parquet"))
+
+
+def test_streams_read_extracts_stored_as_folders(spark, sample_dir, scratch):
+    source, root = os.path.join(scratch, "source"), os.path.join(scratch, "lake")
+    _as_folders(sample_dir, source)
+    for stream, name in ((jobs.sales_stream_ingest, "sale_txns"), (jobs.claims_stream_ingest, "warranty_claims")):
+        assert stream(spark, source, lake_root=root).count() == pq.read_table(os.path.join(sample_dir, f"{name}.parquet")).num_rows
+    assert _rows(jobs.silver_sales_stream(spark, source, lake_root=root)) == _rows(jobs.silver_sales(spark, source, lake_root=root))
+    assert _rows(jobs.daily_revenue_stream(spark, source, lake_root=root)) == _rows(jobs.daily_revenue(spark, source))
+
+
+def test_stream_without_matching_files_fails(spark, scratch):
+    with pytest.raises(AnalysisException):
+        stream_extract(spark, scratch, "sale_txns")
+
+
+def test_arrival_years_follow_the_session_time_zone(spark):
+    raw = spark.sql("select timestamp'2023-06-01 00:00:00Z' as loaded_at union all select timestamp'2024-01-01 02:00:00Z'")
+    for zone, years in (("UTC", [2023, 2024]), ("America/New_York", [2023])):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert arrival_years(raw) == years
+            assert sum(b.count() for b in batches_by_arrival_year(raw)) == 2
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_analyses_read_stored_gold_after_a_refresh(spark, sample_dir, scratch):
+    source = os.path.join(scratch, "source")
+    _as_folders(sample_dir, source)
+    # Deviations differ in their last digits with the order of rows.
+    exact = ["category_id", "category_name", "total_revenue", "avg_txn_revenue"]
+    before = _rows(jobs.category_revenue(spark, source).select(exact))
+    jobs.full_refresh(spark, source)
+    after = jobs.category_revenue(spark, source)
+    assert _rows(after.select(exact)) == before
+    assert all("/gold/" in path for path in after.inputFiles())
+    stored = read_table(spark, default_lake_root(spark, source), "analyses", "category_revenue")
+    assert _rows(stored.select(exact)) == before
+    names = ["store_vs_region", "product_age_performance", "early_failure_risk", "daily_revenue", "revenue_momentum"]
+    assert all(read_table(spark, default_lake_root(spark, source), "analyses", n).count() for n in names)

@@ -3,7 +3,7 @@
 from tillroll.functions.dates import parse_date
 from tillroll.functions.labels import price_bucket, revenue_bucket, threshold_label, txn_type
 from tillroll.functions.money import MONEY, money, money_to_double
-from tillroll.functions.numbers import extract_decimal, extract_int, lenient_int, safe_cast
+from tillroll.functions.numbers import extract_decimal, extract_double, extract_int, lenient_int, safe_cast
 from tillroll.functions.regions import REGION_COUNTRIES, store_region
 from tillroll.functions.text import normalize_text
 
@@ -11,6 +11,7 @@ __all__ = [
     "MONEY",
     "REGION_COUNTRIES",
     "extract_decimal",
+    "extract_double",
     "extract_int",
     "lenient_int",
     "money",

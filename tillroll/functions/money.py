@@ -10,11 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Unit prices and line totals: exact to 1/10000 of the currency unit.
-MONEY = DecimalType(22, 4)
+# Unit prices and line totals: exact to 1/10000 of the currency unit. The widest
+# type whose product with a quantity is still exact.
+MONEY = DecimalType(27, 4)
 # Aggregated money: room for sums over trillions of lines.
 MONEY_TOTAL = DecimalType(38, 4)
-CENTS = DecimalType(20, 2)
+CENTS = DecimalType(30, 2)
 
 
 def _col(c: Column | str) -> Column:
@@ -25,9 +26,9 @@ def money(c: Column | str) -> Column:
     """Read an amount (double or decimal) as an exact decimal.
 
     A double written from a decimal converts back through its shortest text
-    form, so ``6.5`` is exactly 6.50 again.
+    form, so ``6.5`` is exactly 6.50 again.  Amounts of 1e23 or more are NULL.
     """
-    return _col(c).cast(MONEY)
+    return _col(c).try_cast(MONEY)
 
 
 def money_to_double(c: Column | str) -> Column:
@@ -47,7 +48,7 @@ def money_avg(c: Column | str) -> Column:
 def round_half_up_cents(c: Column | str) -> Column:
     """Round a double amount half-up to cents.
 
-    Going through three decimals first absorbs binary error, so a mean such as
-    10.005 rounds up to 10.01 instead of down.
+    Cutting the double at nine decimals first absorbs binary error, so a mean
+    of 10.005 rounds up to 10.01, while 10.0045 gives 10.00.
     """
-    return F.round(_col(c).cast(DecimalType(24, 3)), 2).cast(CENTS)
+    return F.round(_col(c).try_cast(DecimalType(38, 9)), 2).try_cast(CENTS)

@@ -30,6 +30,13 @@ def extract_decimal(c: Column | str, keep_sign: bool = True) -> Column:
     return F.when(negative, -value).otherwise(value)
 
 
+def extract_double(c: Column | str) -> Column:
+    """``extract_decimal`` for numbers of any length, as the nearest double."""
+    text = _col(c)
+    value = F.regexp_replace(text, "[^0-9.]", "").try_cast("double")
+    return F.when(text.rlike("^[^0-9]*-"), -value).otherwise(value)
+
+
 def extract_int(c: Column | str, keep_sign: bool = True) -> Column:
     """``extract_decimal`` truncated toward zero to an int; NULL on overflow."""
     return extract_decimal(c, keep_sign).try_cast("int")

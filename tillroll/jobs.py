@@ -3,8 +3,9 @@ extracts, and returns the job's result as a DataFrame.
 
 Jobs that must persist a table write it under ``lake_root`` (by default a
 folder per source under the session's shared ``spark.checkpoint.dir``) and
-return the stored table.  Everything else is one lazy plan from the raw
-extracts to the answer.
+return the stored table.  Analyses read the Gold tables of the last full
+refresh.  Without one they are a lazy plan from the raw extracts to the answer,
+as is everything else.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.integrity import require_no_orphans as _require_no_orphans
 from tillroll.plans import analyses, quality, rejects
 from tillroll.plans import refresh as _refresh
-from tillroll.plans.lake import RetailLake
+from tillroll.plans.lake import RetailLake, StoredLake
 from tillroll.session import default_lake_root
-from tillroll.sources.layers import write_table
+from tillroll.sources.layers import has_table, write_table
 from tillroll.sources.raw import read_extract
 
 
@@ -27,6 +28,15 @@ def _lake(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = No
     return RetailLake(spark, source_dir, as_of)
 
 
+def _gold(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> RetailLake:
+    """The lake to answer from: Gold as the last full refresh stored it, or,
+    without a refresh or for another reference date, derived from the extracts."""
+    root = default_lake_root(spark, source_dir) if spark.conf.get("spark.checkpoint.dir", None) else None
+    if root is None or as_of is not None or not has_table(spark, root, *_refresh.REFRESH_REPORT):
+        return RetailLake(spark, source_dir, as_of)
+    return StoredLake(spark, source_dir, root)
+
+
 def _root(spark: SparkSession, source_dir: str, lake_root: str | None) -> str:
     return lake_root or default_lake_root(spark, source_dir)
 
@@ -118,7 +128,7 @@ def bronze_ingest(spark: SparkSession, source_dir: str, lake_root: str | None =
 def full_refresh(
     spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None, lake_root: str | None = None
 ) -> DataFrame:
-    """Rebuild Bronze, Silver and Gold under the lake root; one row per written table."""
+    """Rebuild Bronze, Silver and Gold under the lake root and store the six analyses; one row per layer table."""
     return _refresh.full_refresh(spark, source_dir, _root(spark, source_dir, lake_root), as_of).tables
 
 
@@ -237,24 +247,24 @@ def integrity_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 # Analyses ----------------------------------------------------------------------
 def category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue total, mean and sample deviation per category, largest first."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.category_revenue(lake.gold_lines, lake.gold_products, lake.gold_category)
 
 
 def store_vs_region(spark: SparkSession, source_dir: str, region: str = "APAC") -> DataFrame:
     """Stores of one region (APAC by default) against the region's mean store revenue."""
-    return analyses.store_vs_region(_lake(spark, source_dir).gold_stores, region)
+    return analyses.store_vs_region(_gold(spark, source_dir).gold_stores, region)
 
 
 def product_age_performance(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
     """Revenue, net units and distinct products sold per product age."""
-    lake = _lake(spark, source_dir, as_of)
+    lake = _gold(spark, source_dir, as_of)
     return analyses.product_age_performance(lake.gold_lines, lake.gold_products)
 
 
 def early_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Early failures per net unit sold and mean days to claim, per claimed product."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.early_failure_risk(lake.gold_lines, lake.gold_warranty)
 
 
@@ -265,7 +275,7 @@ def top_failure_risk(spark: SparkSession, source_dir: str, k: int = 20) -> DataF
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chain revenue per dated day."""
-    return analyses.daily_revenue(_lake(spark, source_dir).gold_lines)
+    return analyses.daily_revenue(_gold(spark, source_dir).gold_lines)
 
 
 def revenue_momentum(
@@ -284,80 +294,80 @@ def revenue_momentum_days(
 
 def region_revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores, stores with sales and revenue per region, unknown region included."""
-    return analyses.region_revenue_summary(_lake(spark, source_dir).gold_stores)
+    return analyses.region_revenue_summary(_gold(spark, source_dir).gold_stores)
 
 
 def store_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, net units and revenue per store and sale date."""
-    return analyses.store_daily_revenue(_lake(spark, source_dir).gold_lines)
+    return analyses.store_daily_revenue(_gold(spark, source_dir).gold_lines)
 
 
 def category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, net units and revenue per category and calendar month."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.category_monthly_revenue(lake.gold_lines, lake.gold_products)
 
 
 def category_yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per category and year with growth over the previous year."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.category_yearly_revenue(lake.gold_lines, lake.gold_products)
 
 
 def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products ranked by revenue within their category, with their revenue share."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.product_revenue_rank(lake.gold_lines, lake.gold_products)
 
 
 def return_rate_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold, units returned and the return rate per product."""
-    return analyses.return_rate_by_product(_lake(spark, source_dir).gold_lines)
+    return analyses.return_rate_by_product(_gold(spark, source_dir).gold_lines)
 
 
 def revenue_bucket_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and revenue per category and revenue bucket."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.revenue_bucket_mix(lake.gold_lines, lake.gold_products)
 
 
 def price_bucket_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products, products sold, lines, net units and revenue per price bucket."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.price_bucket_performance(lake.gold_lines, lake.gold_products)
 
 
 def claims_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims, claim rows and early failures per category and repair status."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.claims_by_status(lake.gold_warranty, lake.gold_products)
 
 
 def early_failure_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim rows and the early-failure share per store that sold the product."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.early_failure_by_store(lake.gold_warranty, lake.gold_lines)
 
 
 def sale_rolling_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every dated line with the chain revenue of the trailing seven calendar days."""
-    return analyses.sale_rolling_revenue_days(_lake(spark, source_dir).gold_lines)
+    return analyses.sale_rolling_revenue_days(_gold(spark, source_dir).gold_lines)
 
 
 def product_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale lines, claims and claim percentage per sold product, unclaimed included."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.product_claim_rate(lake.gold_lines, lake.gold_warranty)
 
 
 def top_stores_per_region(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The top ``k`` stores by revenue in each known region, ties kept."""
-    return analyses.top_stores_per_region(_lake(spark, source_dir).gold_stores, k)
+    return analyses.top_stores_per_region(_gold(spark, source_dir).gold_stores, k)
 
 
 def days_to_claim_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim rows, claims and early failures per number of days from sale to claim."""
-    return analyses.days_to_claim_distribution(_lake(spark, source_dir).gold_warranty)
+    return analyses.days_to_claim_distribution(_gold(spark, source_dir).gold_warranty)
 
 
 def missing_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -367,7 +377,7 @@ def missing_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue totals of Gold sales, stores, categories, ages and days, which must agree."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     g_sales, g_products = lake.gold_lines, lake.gold_products
     return analyses.revenue_reconciliation(
         g_sales,
@@ -488,7 +498,7 @@ def approx_median_line_revenue(spark: SparkSession, source_dir: str) -> DataFram
     """Approximate median line revenue per category, with exact line counts."""
     from tillroll.plans import approx
 
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return approx.approx_median_line_revenue(lake.gold_lines, lake.gold_products)
 
 
@@ -496,14 +506,14 @@ def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataF
     """Approximate quartiles and 99th percentile of line revenue."""
     from tillroll.plans import approx
 
-    return approx.approx_line_revenue_quantiles(_lake(spark, source_dir).gold_lines)
+    return approx.approx_line_revenue_quantiles(_gold(spark, source_dir).gold_lines)
 
 
 def approx_days_to_claim_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of days to claim per category."""
     from tillroll.plans import approx
 
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return approx.approx_days_to_claim_quantiles(lake.gold_warranty, lake.gold_products)
 
 
@@ -511,51 +521,51 @@ def approx_distinct_products_by_store(spark: SparkSession, source_dir: str) -> D
     """Sketch estimate of distinct products sold per store, with exact line counts."""
     from tillroll.plans import approx
 
-    return approx.approx_distinct_products_by_store(_lake(spark, source_dir).gold_lines)
+    return approx.approx_distinct_products_by_store(_gold(spark, source_dir).gold_lines)
 
 
 def store_revenue_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores beyond Tukey's fences of store revenue within their region."""
     from tillroll.plans import trends
 
-    return trends.store_revenue_outliers(_lake(spark, source_dir).gold_stores)
+    return trends.store_revenue_outliers(_gold(spark, source_dir).gold_stores)
 
 
 def demand_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days whose revenue rises more than three deviations above the preceding four weeks."""
     from tillroll.plans import trends
 
-    return trends.demand_spikes(_lake(spark, source_dir).gold_lines)
+    return trends.demand_spikes(_gold(spark, source_dir).gold_lines)
 
 
 def promotion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue lift of inferred promotion days over ordinary days, per year and overall."""
     from tillroll.plans import trends
 
-    return trends.promotion_impact(_lake(spark, source_dir).gold_lines)
+    return trends.promotion_impact(_gold(spark, source_dir).gold_lines)
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
     """Daily revenue forecast for ``horizon`` days from a trend and calendar model."""
     from tillroll.plans import forecasting
 
-    return forecasting.revenue_forecast(_lake(spark, source_dir).gold_lines, horizon)
+    return forecasting.revenue_forecast(_gold(spark, source_dir).gold_lines, horizon)
 
 
 def early_failure_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Early-failure probability of every dated line from a model trained on earlier lines."""
     from tillroll.plans import prediction
 
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return prediction.early_failure_prediction(lake.gold_lines, lake.gold_products, lake.gold_stores, lake.gold_warranty)
 
 
 def category_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale lines, claim rows, claims, early failures and claims per 100 lines per category."""
-    lake = _lake(spark, source_dir)
+    lake = _gold(spark, source_dir)
     return analyses.category_claim_rate(lake.gold_lines, lake.gold_warranty, lake.gold_products)
 
 
 def store_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold and returned, return lines and the return rate per store."""
-    return analyses.store_return_rate(_lake(spark, source_dir).gold_lines)
+    return analyses.store_return_rate(_gold(spark, source_dir).gold_lines)

@@ -1,7 +1,6 @@
 """Table-level operators: cleaning, integrity, profiling and windows."""
 
 from tillroll.operators.cleaning import (
-    coerce_schema,
     dedupe_by_key,
     distinct_rows,
     drop_null_keys,
@@ -32,7 +31,6 @@ from tillroll.operators.windows import rank_desc, trailing_days_sum, trailing_ro
 __all__ = [
     "OrphanError",
     "Relationship",
-    "coerce_schema",
     "dedupe_by_key",
     "distinct_rows",
     "drop_null_keys",

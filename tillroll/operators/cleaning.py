@@ -1,4 +1,4 @@
-"""Row and column cleaning: renames, coercion, key filters, dedupe, fills, flags."""
+"""Row and column cleaning: renames, key filters, dedupe, fills, flags."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import parse_date
-from tillroll.functions.numbers import extract_decimal, lenient_int, safe_cast
-from tillroll.functions.text import normalize_text
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -17,30 +14,6 @@ def lowercase_columns(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed({c: c.lower() for c in df.columns if c != c.lower()})
 
 
-def coerce_schema(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Coerce listed columns in one projection; unlisted columns pass through.
-
-    ``'string'`` normalizes text, ``'date'`` parses strict ISO or day-first
-    dates, ``'int'`` parses leniently through double, ``'number'`` extracts a
-    signed decimal from text; any other value is a Spark type name cast with
-    NULL on failure.
-    """
-    exprs: dict[str, Column] = {}
-    for name, kind in types.items():
-        c = F.col(name)
-        if kind == "string":
-            exprs[name] = normalize_text(c)
-        elif kind == "date":
-            exprs[name] = parse_date(c)
-        elif kind == "int":
-            exprs[name] = lenient_int(c)
-        elif kind == "number":
-            exprs[name] = extract_decimal(c)
-        else:
-            exprs[name] = safe_cast(c, kind)
-    return df.withColumns(exprs)
-
-
 def drop_null_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep rows where every listed column is non-NULL (an empty string is kept)."""
     return df.filter(any_null(columns) == F.lit(False))

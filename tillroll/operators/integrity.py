@@ -38,21 +38,32 @@ def mark_orphans(child: DataFrame, child_column: str, parent: DataFrame, parent_
 
 
 def drop_orphans(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Keep child rows that have a parent (a semi join: rows never multiply)."""
-    keys = parent_keys(parent, parent_column)
+    """Keep child rows that have a parent (a semi join: rows never multiply).
+
+    The parent keys go into the join as they are.  An aggregate between the
+    shuffle and the join would keep Spark from splitting a hot foreign key.
+    """
+    keys = parent.select(F.col(parent_column).alias("_parent_key"))
     return child.join(keys, child[child_column] == keys["_parent_key"], "left_semi")
 
 
+def key_counts(child: DataFrame, rel: Relationship, parent: DataFrame) -> DataFrame:
+    """Child rows (``_rows``) per foreign key, and whether it is an ``_orphan``.
+    Rows are counted before the join, so a hot or NULL key is one row there."""
+    counts = child.groupBy(rel.child_column).agg(F.count(F.lit(1)).alias("_rows"))
+    return mark_orphans(counts, rel.child_column, parent, rel.parent_column, "_orphan")
+
+
 def orphan_count(child: DataFrame, rel: Relationship, parent: DataFrame) -> DataFrame:
     """One row: the relationship, all child rows and those without a parent."""
-    marked = mark_orphans(child.select(rel.child_column), rel.child_column, parent, rel.parent_column, "_orphan")
+    marked = key_counts(child, rel, parent)
     return marked.agg(
         F.lit(rel.child_table).alias("child_table"),
         F.lit(rel.child_column).alias("child_column"),
         F.lit(rel.parent_table).alias("parent_table"),
         F.lit(rel.parent_column).alias("parent_column"),
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("_orphan")).alias("orphans"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("_orphan"), F.col("_rows"))), F.lit(0)).alias("orphans"),
     )
 
 

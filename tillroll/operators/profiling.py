@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.integrity import Relationship, mark_orphans
+from tillroll.operators.integrity import Relationship, key_counts
 
 PROFILE_COLUMNS = ("table_name", "check_name", "column_name", "violations")
 
@@ -99,13 +99,13 @@ def profile_table(
         F.lit(table_name).alias("table_name"), "_e.check_name", "_e.column_name", "_e.violations"
     )
     for rel, parent in foreign_keys:
-        marked = mark_orphans(df.select(rel.child_column), rel.child_column, parent, rel.parent_column, "_orphan")
+        marked = key_counts(df, rel, parent)
         out = out.unionByName(
             marked.agg(
                 F.lit(table_name).alias("table_name"),
                 F.lit("invalid_fk").alias("check_name"),
                 F.lit(rel.child_column).alias("column_name"),
-                F.count_if(F.col("_orphan")).cast("bigint").alias("violations"),
+                F.coalesce(F.sum(F.when(F.col("_orphan"), F.col("_rows"))), F.lit(0)).cast("bigint").alias("violations"),
             )
         )
     return out

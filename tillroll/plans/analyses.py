@@ -16,9 +16,8 @@ from tillroll.operators.windows import rank_desc, trailing_days_sum, trailing_ro
 
 
 def _products_with_category(products: DataFrame, category: DataFrame) -> DataFrame:
-    # The category list is a fixed, tiny dimension: broadcasting it is safe.
     return products.select("product_id", "category_id").join(
-        F.broadcast(category.select("category_id", "category_name")), "category_id"
+        category.select("category_id", "category_name"), "category_id"
     )
 
 

@@ -24,6 +24,7 @@ from tillroll.plans.standardize import (
     standardize_sales,
     standardize_stores,
 )
+from tillroll.sources.layers import read_table
 from tillroll.sources.raw import read_extract
 
 
@@ -146,3 +147,38 @@ class RetailLake:
             "sales": self.gold_sales,
             "warranty": self.gold_warranty,
         }
+
+
+class StoredLake(RetailLake):
+    """A lake whose Gold tables are read as a refresh stored them under ``root``."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str):
+        super().__init__(spark, source_dir)
+        self.root = root
+
+    def _stored(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.root, "gold", table)
+
+    @cached_property
+    def gold_category(self) -> DataFrame:
+        return self._stored("category")
+
+    @cached_property
+    def gold_lines(self) -> DataFrame:
+        return self._stored("sales")
+
+    @cached_property
+    def gold_sales(self) -> DataFrame:
+        return self._stored("sales")
+
+    @cached_property
+    def gold_products(self) -> DataFrame:
+        return self._stored("products")
+
+    @cached_property
+    def gold_stores(self) -> DataFrame:
+        return self._stored("stores")
+
+    @cached_property
+    def gold_warranty(self) -> DataFrame:
+        return self._stored("warranty")

@@ -35,6 +35,10 @@ LAYER_TABLE = {
 }
 
 
+# Layer and name of the table that lists what a refresh stored.
+REFRESH_REPORT = ("reports", "refresh")
+
+
 def _count(df: DataFrame, **labels: str) -> DataFrame:
     return df.agg(*[F.lit(v).alias(k) for k, v in labels.items()], F.count(F.lit(1)).alias("row_count"))
 
@@ -67,7 +71,8 @@ class RefreshResult:
 def full_refresh(
     spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str | None = None
 ) -> RefreshResult:
-    """Rebuild Bronze, Silver and Gold under ``root`` in layer order."""
+    """Rebuild Bronze, Silver and Gold under ``root`` in layer order, then run
+    the six analyses on the stored Gold and store them under ``analyses``."""
     bronze = {
         LAYER_TABLE[name]: write_table(read_extract(spark, source_dir, name), root, "bronze", name)
         for name in EXTRACTS
@@ -113,13 +118,14 @@ def full_refresh(
     )
 
     daily = analyses.daily_revenue(g_sales)
-    risk = analyses.early_failure_risk(g_sales, g_warranty)
     results = {
         "category_revenue": analyses.category_revenue(g_sales, g_products, g_category),
         "store_vs_region": analyses.store_vs_region(g_stores),
         "product_age_performance": analyses.product_age_performance(g_sales, g_products),
-        "early_failure_risk": risk,
+        "early_failure_risk": analyses.early_failure_risk(g_sales, g_warranty),
         "daily_revenue": daily,
         "revenue_momentum": analyses.revenue_momentum(daily),
     }
-    return RefreshResult(tables=report, analyses=results)
+    stored = {name: write_table(df, root, "analyses", name) for name, df in results.items()}
+    # Written last: jobs read stored Gold only after a whole refresh.
+    return RefreshResult(tables=write_table(report, root, *REFRESH_REPORT), analyses=stored)

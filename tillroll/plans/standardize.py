@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_date
-from tillroll.functions.numbers import extract_decimal, extract_int
+from tillroll.functions.numbers import extract_double, extract_int
 from tillroll.functions.text import normalize_text
 from tillroll.operators.cleaning import lowercase_columns
 
@@ -32,7 +32,7 @@ def _rules() -> dict[str, dict[str, Callable[[], Column]]]:
             "launch_date": lambda: parse_date("launch_date"),
             # Exact decimal from text such as 'USD 1,299.00', stored as a double
             # that round-trips the written value.
-            "price": lambda: extract_decimal("price").cast("double"),
+            "price": lambda: extract_double("price"),
         },
         "stores": {c: (lambda c=c: normalize_text(c)) for c in ("store_id", "store_name", "city", "country")},
         "sale_txns": {

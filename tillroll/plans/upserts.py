@@ -85,15 +85,16 @@ class ClaimsMerge:
 
 
 def arrival_years(raw: DataFrame) -> list[int]:
-    """The calendar years of ``loaded_at`` (UTC) present in the input, in order.
+    """The calendar years of ``loaded_at`` (in the session's time zone) present in the input, in order.
 
     A bounded list (one value per year), used to replay the input as one
     batch per year of arrival.
     """
-    bounds = raw.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-    if bounds.lo is None:
+    # Spark takes the years, so they agree with the filter below in any time zone.
+    bounds = raw.agg(F.year(F.min("loaded_at")).alias("first"), F.year(F.max("loaded_at")).alias("last")).first()
+    if bounds["first"] is None:
         return []
-    return list(range(bounds.lo.year, bounds.hi.year + 1))
+    return list(range(bounds["first"], bounds["last"] + 1))
 
 
 def batches_by_arrival_year(raw: DataFrame) -> list[DataFrame]:

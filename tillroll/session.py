@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on, and where they store their tables."""
+"""Where jobs store their tables."""
 
 from __future__ import annotations
 
@@ -7,24 +7,9 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Settings a job sets on its own session only when the caller left them unset.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
 LAKE_FOLDER = "tillroll-lake"
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Fill in adaptive execution and UTC time unless already configured."""
-    for key, value in RECOMMENDED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, named by ``spark.checkpoint.dir``.
 

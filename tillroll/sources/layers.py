@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,3 +38,12 @@ def write_table(
 def read_table(spark: SparkSession, root: str, layer: str, table: str) -> DataFrame:
     """Read one stored table of a layer."""
     return spark.read.parquet(layer_path(root, layer, table))
+
+
+def has_table(spark: SparkSession, root: str, layer: str, table: str) -> bool:
+    """Whether the table has been stored."""
+    try:
+        read_table(spark, root, layer, table)
+    except AnalysisException:
+        return False
+    return True

@@ -64,16 +64,17 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def stream_extract(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the extract files of ``name`` landing in ``folder`` as a stream,
-    oldest file first.  Files are matched by name (``<name>*.parquet``), so
-    one landing folder can hold all five extracts."""
-    reader = (
-        spark.readStream.schema(RAW_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("latestFirst", "false")
-    )
+    oldest file first.  An extract is a file ``<name>*.parquet`` or a folder of
+    part files with such a name, so one landing folder can hold all five
+    extracts.  A folder without any is an error.  Files are read once by name:
+    new rows must come in new files, not in a replaced one."""
+    pattern = os.path.join(folder, f"{name}*.parquet")
+    schema = RAW_SCHEMAS[name]
+    spark.read.schema(schema).parquet(pattern)  # Fails here if nothing matches.
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
 def read_csv(spark: SparkSession, path: str, name: str | None = None, infer: bool = False) -> DataFrame:
