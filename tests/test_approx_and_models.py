@@ -84,14 +84,14 @@ def test_failure_model_beats_chance_on_held_out_lines(spark):
         sales.append((f"t{i}", d, "s1", p, 1))
         risk = 0.3 if p in ("p0", "p1") else 0.02
         if rng.random() < risk:
-            claims.append((f"c{i}", f"t{i}", p, 1))
+            claims.append((f"c{i}", f"t{i}", p, d + dt.timedelta(days=5), 1))
     s = spark.createDataFrame(sales, "sale_id string, sale_date date, store_id string, product_id string, quantity int")
     products = spark.createDataFrame(
-        [(f"p{k}", f"cat{k % 3}", 100.0 + k, 3) for k in range(10)],
-        "product_id string, category_id string, price double, product_age_yrs int",
+        [(f"p{k}", f"cat{k % 3}", 100.0 + k, dt.date(2019, 5, 1)) for k in range(10)],
+        "product_id string, category_id string, price double, launch_date date",
     )
     stores = spark.createDataFrame([("s1", "APAC")], "store_id string, store_region string")
-    w = spark.createDataFrame(claims, "claim_id string, sale_id string, product_id string, is_early_failure int")
+    w = spark.createDataFrame(claims, "claim_id string, sale_id string, product_id string, claim_date date, is_early_failure int")
     scored = early_failure_prediction(s, products, stores, w)
     test = scored.filter(F.col("split") == "test").withColumn("label", F.col("early_failure").cast("double"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="early_failure_probability", labelCol="label").evaluate(test)
