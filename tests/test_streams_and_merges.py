@@ -89,28 +89,37 @@ def test_claims_merge_equals_silver_warranty(spark, sample_dir, scratch):
     assert _rows(out) == _rows(lake.silver_warranty)
 
 
-def test_daily_totals_replace_corrected_lines(spark, scratch):
+def test_daily_totals_follow_corrected_lines_and_prices(spark, scratch):
     import datetime as dt
 
     from tillroll.sources.raw import RAW_SCHEMAS
-    from tillroll.streaming.silver import DailyRevenueTotals
 
-    products = spark.createDataFrame(
-        [("p-1", "n", "c", None, 10.0, 1)],
-        "product_id string, product_name string, category_id string, launch_date date, price double, "
-        "missing_launch_date_flag int",
-    )
+    landing, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    os.makedirs(landing)
     stores = spark.createDataFrame([("st-1", "n", "c", "japan")], "store_id string, store_name string, city string, country string")
-    t0, t1 = dt.datetime(2023, 1, 2), dt.datetime(2023, 2, 1)
+
+    def daily_after(name, rows, price):
+        products = spark.createDataFrame(
+            [("p-1", "n", "c", None, price, 1)],
+            "product_id string, product_name string, category_id string, launch_date date, price double, "
+            "missing_launch_date_flag int",
+        )
+        lines = spark.createDataFrame(rows, RAW_SCHEMAS["sale_txns"]).toArrow()
+        pq.write_table(lines, os.path.join(landing, f"sale_txns-{name}.parquet"))
+        run_sales_stream(spark, landing, scratch, products, stores, ckpt, daily_table="daily")
+        daily = spark.read.parquet(os.path.join(scratch, "gold", "daily"))
+        return sorted((r.sale_date.day, r.daily_revenue) for r in daily.collect())
+
+    t0, t1, t2 = dt.datetime(2023, 1, 2), dt.datetime(2023, 2, 1), dt.datetime(2023, 3, 1)
     first = [("TX-1", "2023-01-01", "ST-1", "P-1", "2", t0), ("TX-2", "2023-01-01", "ST-1", "P-1", "1", t0)]
+    assert daily_after("0", first, 10.0) == [(1, 30.0)]
     # A correction of TX-1 moves it to another date with a new quantity; TX-3 is new.
     second = [("TX-1", "2023-01-05", "ST-1", "P-1", "5", t1), ("TX-3", "2023-01-05", "ST-1", "P-1", "1", t1)]
-    merger = SalesMerge(spark, scratch, products, stores)
-    totals = DailyRevenueTotals(spark, scratch, "daily", products, stores)
-    for batch_id, rows in enumerate((first, second, second)):
-        previous, state, keys = merger.merge_state(spark.createDataFrame(rows, RAW_SCHEMAS["sale_txns"]), batch_id)
-        daily = totals.update(previous, state, keys, batch_id)
-    assert sorted((r.sale_date.day, r.daily_revenue) for r in daily.collect()) == [(1, 10.0), (5, 60.0)]
+    assert daily_after("1", second, 10.0) == [(1, 10.0), (5, 60.0)]
+    # The same lines again change nothing.
+    assert daily_after("2", second, 10.0) == [(1, 10.0), (5, 60.0)]
+    # The price rises to 12 before TX-2 is corrected: every line counts at the new price.
+    assert daily_after("3", [("TX-2", "2023-01-01", "ST-1", "P-1", "3", t2)], 12.0) == [(1, 36.0), (5, 72.0)]
 
 
 def _as_folders(sample_dir, target):

@@ -5,71 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.functions.money import MONEY_TOTAL, money
-from tillroll.operators.merge import AlternatingTable
-from tillroll.plans import gold
-from tillroll.plans.upserts import SalesMerge, silver_sales_from_state
+from tillroll.plans import analyses, gold
+from tillroll.plans.upserts import SalesMerge
 from tillroll.sources.layers import write_table
 from tillroll.sources.raw import stream_extract
 
 
-class DailyRevenueTotals:
-    """Chain revenue per sale date, kept current by per-batch deltas.
-
-    For the keys a batch touches, the lines that won before the batch are
-    subtracted and the lines that win after it are added, so a late line
-    updates its own date and a correction replaces the revenue of the line it
-    corrects.  Totals per date (lines, priced lines, revenue) live in two
-    alternating slots like the merged state, so a replayed batch rewrites the
-    same slot.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, table: str, products: DataFrame, stores: DataFrame):
-        self.root = root
-        self.table = table
-        self.products = products
-        self.stores = stores
-        self.totals = AlternatingTable(spark, os.path.join(root, "state", table))
-
-    def _contribution(self, state_rows: DataFrame, sign: int) -> DataFrame:
-        silver = silver_sales_from_state(state_rows, self.products, self.stores)
-        lines = gold.gold_lines(silver, self.products).filter(F.col("sale_date").isNotNull())
-        return lines.groupBy("sale_date").agg(
-            (F.count(F.lit(1)) * sign).alias("lines"),
-            (F.count("total_revenue") * sign).alias("priced_lines"),
-            (F.coalesce(F.sum(money("total_revenue")), F.lit(0)) * sign).cast(MONEY_TOTAL).alias("revenue"),
-        )
-
-    def update(self, previous: DataFrame | None, state: DataFrame, keys: DataFrame, batch_id: int) -> DataFrame:
-        touched = ["sale_id", "product_id"]
-        parts = [self._contribution(state.join(keys, touched, "left_semi"), 1)]
-        if previous is not None:
-            parts.append(self._contribution(previous.join(keys, touched, "left_semi"), -1))
-        before = self.totals.previous(batch_id)
-        if before is not None:
-            parts.append(before)
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        totals = (
-            rows.groupBy("sale_date")
-            .agg(
-                F.sum("lines").alias("lines"),
-                F.sum("priced_lines").alias("priced_lines"),
-                F.sum("revenue").cast(MONEY_TOTAL).alias("revenue"),
-            )
-            .filter(F.col("lines") > 0)
-        )
-        totals = self.totals.write(totals, batch_id)
-        daily = totals.select(
-            "sale_date",
-            F.when(F.col("priced_lines") > 0, F.col("revenue")).cast("double").alias("daily_revenue"),
-        )
-        return write_table(daily, self.root, "gold", self.table)
-
-
 def run_sales_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -85,19 +27,17 @@ def run_sales_stream(
     Each micro-batch is standardized and merged latest-wins into the keyed
     state, so exact copies add nothing, later versions replace earlier ones
     and late lines count however late they are.  With ``daily_table`` the
-    chain's revenue per sale date is updated after every batch by the change
-    in the winning lines of the keys the batch touched (``DailyRevenueTotals``),
-    so corrections replace the revenue they correct.
+    chain's revenue per sale date is taken from the merged table after every
+    batch, so it follows corrected lines and the prices in ``products``.
     Returns the stored Silver sales table.
     """
     merger = SalesMerge(spark, root, products, stores)
-    daily = None if daily_table is None else DailyRevenueTotals(spark, root, daily_table, products, stores)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        previous, state, keys = merger.merge_state(batch, batch_id)
-        merger.publish(state)
-        if daily is not None:
-            daily.update(previous, state, keys, batch_id)
+        silver = merger.merge(batch, batch_id)
+        if daily_table is not None:
+            daily = analyses.daily_revenue(gold.gold_lines(silver, products))
+            write_table(daily, root, "gold", daily_table)
 
     stream = stream_extract(spark, landing_dir, "sale_txns", max_files_per_trigger)
     query = (
