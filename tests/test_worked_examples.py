@@ -4,8 +4,10 @@ import datetime as dt
 
 import pytest
 
-from tillroll.plans import analyses
+from tillroll.operators import profiling
+from tillroll.plans import analyses, approx
 from tillroll.plans.arrivals import late_sales_report
+from tillroll.plans.integrity import integrity_cascade
 
 DEC31, JAN1, JAN8 = dt.date(2022, 12, 31), dt.date(2023, 1, 1), dt.date(2023, 1, 8)
 
@@ -65,6 +67,7 @@ EXAMPLES = [
     (analyses.product_claim_rate, ["sales", "warranty"], [("p-1", 3, 2, 66.7), ("p-2", 2, 1, 50)]),
     (analyses.category_claim_rate, ["sales", "warranty", "products"], [("a", 5, 3, 2, 2, 60)]),
     (analyses.days_to_claim_distribution, ["warranty"], [(10, 2, 1, 2), (40, 1, 1, 0)]),
+    (approx.approx_days_to_claim_quantiles, ["warranty", "products"], [("a", 3, 10, 40)]),
     (analyses.early_failure_risk, ["sales", "warranty"], [("p-2", 2, 1, 10, 0.5), ("p-1", 4, 1, 25, 0.25)]),
     (analyses.store_vs_region, ["stores"],
      [("st-1", "n1", "x", "japan", "APAC", 300, 1, 200, 100), ("st-2", "n2", "x", "japan", "APAC", 100, 2, 200, -100),
@@ -106,3 +109,26 @@ def test_late_lines_are_counted_per_sale_date(spark):
         "sale_date date, loaded_at timestamp",
     )
     assert [tuple(r) for r in late_sales_report(lines).collect()] == [(JAN1, 2, 1, 4)]
+
+
+def test_table_checks_count_nulls_copies_and_conflicts(spark):
+    rows = [("k1", "x"), ("k1", "x"), ("k2", "x"), ("k2", None), (None, None), (None, None), ("k3", "y")]
+    table = spark.createDataFrame(rows, "id string, name string")
+    nulls = {r.column_name: r.null_count for r in profiling.null_counts(table, "t").collect()}
+    assert nulls == {"id": 2, "name": 3}
+    assert tuple(profiling.duplicate_row_count(table, "t").first()) == ("t", 7, 2)
+    # k1, k2 and the missing key repeat; only k2 carries two different names.
+    assert tuple(profiling.duplicate_conflicts(table, "t", ["id"]).first()) == ("t", 3, 1)
+
+
+def test_cascade_drops_children_of_dropped_parents(spark):
+    category = spark.createDataFrame([("a",)], "category_id string")
+    products = spark.createDataFrame([("p-1", "a"), ("p-2", "gone")], "product_id string, category_id string")
+    stores = spark.createDataFrame([("st-1",)], "store_id string")
+    sales = spark.createDataFrame(
+        [("s1", "p-1", "st-1"), ("s2", "p-2", "st-1"), ("s3", "p-1", "gone"), ("s4", "p-2", "gone")],
+        "sale_id string, product_id string, store_id string",
+    )
+    claims = spark.createDataFrame([("c1", "s1"), ("c2", "s2"), ("c3", None)], "claim_id string, sale_id string")
+    steps = integrity_cascade(products, sales, claims, category, stores).orderBy("step").collect()
+    assert [(r.rows_in, r.rows_dropped, r.rows_out) for r in steps] == [(2, 1, 1), (4, 2, 2), (2, 1, 1), (3, 2, 1)]
