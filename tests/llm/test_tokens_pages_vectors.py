@@ -112,6 +112,24 @@ def test_url_rules_and_link_trust(spark):
     }
 
 
+def test_hosts_with_mixed_pages_spread_trust_and_distrust(spark):
+    rules = [Rule("block", "mixed.org", "/bad/"), Rule("allow", "fair.org", "/good/")]
+    to_mixed = '<a href="http://mixed.org/bad/1">'
+    rows = [
+        ("http://mixed.org/bad/1", ""),
+        ("http://mixed.org/bad/2", ""),
+        ("http://mixed.org/other", ""),
+        ("http://fair.org/good/1", '<a href="http://friend.net/">'),
+        ("http://fair.org/good/2", ""),
+        ("http://fair.org/other", ""),
+        ("http://farm.net/", to_mixed * 2),
+        ("http://friend.net/", to_mixed + '<a href="http://else.net/">'),
+    ]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id int, url string, html string")
+    blocked = {rows[r.page_id][0] for r in judge_urls(table, rules).where("verdict = 'block'").collect()}
+    assert blocked == {"http://mixed.org/bad/1", "http://mixed.org/bad/2", "http://farm.net/"}
+
+
 def test_search_matches_brute_force(spark):
     rng = random.Random(1)
     vectors = {i: [rng.randint(-3, 3) / 256 for _ in range(6)] for i in range(1500)}

@@ -53,28 +53,30 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, max_rounds: int = 30, tolerance: float = 1e-3) -> DataFrame:
-    """Personalised PageRank from ``seeds`` (column ``host``) along ``links``: ``host`` and ``score``.
+    """Personalised PageRank from ``seeds`` (columns ``host`` and ``weight``) along ``links``.
 
-    Every seed gives ``1 - damping`` in each round, and every host passes on
-    ``damping`` times its score, shared out by its numbers of links. Rounds end
-    when the scores change by less than ``tolerance`` per seed in total. Hosts
-    that nothing reaches are left out. Each round is stored in the shared
+    Returns ``host``, ``score`` and ``received``, the part of the score that
+    came along links. Every seed has ``1 - damping`` times its weight of its
+    own, and every host passes on ``damping`` times what it gets, shared out by
+    its numbers of links. Rounds end when no host gets ``tolerance`` or more.
+    Hosts that nothing reaches are left out. Each round is stored in the shared
     checkpoint folder.
     """
     sums = links.groupBy("source").agg(F.sum("links").alias("all_links")).checkpoint()
     shares = links.join(sums, "source").select("source", "target", (damping * F.col("links") / F.col("all_links")).alias("share")).checkpoint()
-    given = seeds.select("host").distinct().withColumn("score", F.lit(1 - damping)).checkpoint()
-    scores, bound = given, tolerance * given.count()
+    passed = seeds.select("host", ((1 - damping) * F.col("weight")).alias("score")).checkpoint()
+    scores = passed.withColumn("received", F.lit(0.0))
     for _ in range(max_rounds):
-        passed = scores.join(shares, F.col("host") == F.col("source")).select(F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        after = given.union(passed).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
-        # Scores only grow from round to round, as the first one holds the seeds alone.
-        grown = after.agg(F.sum("score")).first()[0] or 0.0
-        before = scores.agg(F.sum("score")).first()[0] or 0.0
-        scores = after
-        if grown - before <= bound:
+        passed = (
+            passed.join(shares, F.col("host") == F.col("source"))
+            .groupBy(F.col("target").alias("host"))
+            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+            .checkpoint()
+        )
+        scores = scores.union(passed.withColumn("received", F.col("score")))
+        if (passed.agg(F.max("score")).first()[0] or 0.0) < tolerance:
             break
-    return scores
+    return scores.groupBy("host").agg(F.sum("score").alias("score"), F.sum("received").alias("received")).checkpoint()
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], least_distrust: float = 0.05) -> DataFrame:
@@ -82,12 +84,14 @@ def judge_urls(pages: DataFrame, rules: list[Rule], least_distrust: float = 0.05
 
     Adds ``host``, ``path``, ``rule`` and ``verdict`` to ``page_id`` and
     ``url``. The longest fitting rule decides. Without one, the host does:
-    trust spreads along links from hosts whose judged pages are all allowed,
-    and distrust spreads against links, to those who link there, from hosts
-    all of whose pages are blocked. A host is blocked if its distrust is at
-    least ``least_distrust`` and above its trust. All others are allowed, as
-    are null URLs and those without ``://``, whose host is empty. Repeated rows
-    are judged each. Other columns than these and ``html`` are not read.
+    trust spreads along links from hosts with allowed pages, and distrust
+    spreads against links, to those who link there, from hosts with blocked
+    pages, each weighted by the share of such pages. A host is blocked if the
+    distrust it receives is at least ``least_distrust`` and above its trust; a
+    rule that blocks some of its own pages says nothing about the others. All
+    others are allowed, as are null URLs and those without ``://``, whose host
+    is empty. Repeated rows are judged each. Other columns than these and
+    ``html`` are not read.
     """
     judged = pages.select("page_id", "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     judged = judged.select("*", longest_rule(F.col("host"), F.col("path"), rules).alias("found"))
@@ -96,13 +100,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule], least_distrust: float = 0.05
         F.count_if(verdict == "allow").alias("allowed"), F.count_if(verdict == "block").alias("blocked"), F.count("*").alias("pages")
     ).checkpoint()
     links = host_links(pages.select(url_host(F.col("url")).alias("host"), "html")).checkpoint()
-    trust = propagate(hosts.where("allowed > 0 and blocked = 0"), links)
+    trust = propagate(hosts.where("allowed > 0").selectExpr("host", "allowed / pages as weight"), links)
     backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
-    distrust = propagate(hosts.where("blocked = pages"), backwards)
+    distrust = propagate(hosts.where("blocked > 0").selectExpr("host", "blocked / pages as weight"), backwards)
     bad = (
-        distrust.where(F.col("score") >= least_distrust)
-        .join(trust.withColumnRenamed("score", "trust"), "host", "left")
-        .where(F.col("score") > F.coalesce("trust", F.lit(0.0)))
+        distrust.where(F.col("received") >= least_distrust)
+        .join(trust.select("host", F.col("score").alias("trust")), "host", "left")
+        .where(F.col("received") > F.coalesce("trust", F.lit(0.0)))
         .select("host", F.lit("block").alias("by_links"))
         .checkpoint()
     )
