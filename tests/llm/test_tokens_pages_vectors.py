@@ -130,6 +130,15 @@ def test_hosts_with_mixed_pages_spread_trust_and_distrust(spark):
     assert blocked == {"http://mixed.org/bad/1", "http://mixed.org/bad/2", "http://farm.net/"}
 
 
+def test_distrust_reaches_all_of_many_linkers(spark):
+    link = '<a href="http://bad.org/">'
+    rows = [("http://bad.org/", ""), ("http://busy.net/", link + '<a href="http://else.net/">' * 9)]
+    rows += [(f"http://farm{i}.net/", link) for i in range(40)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id int, url string, html string")
+    verdicts = {r.host: r.verdict for r in judge_urls(table, [Rule("block", "bad.org", "/")]).collect()}
+    assert {host for host, verdict in verdicts.items() if verdict == "allow"} == {"busy.net"}
+
+
 def test_search_matches_brute_force(spark):
     rng = random.Random(1)
     vectors = {i: [rng.randint(-3, 3) / 256 for _ in range(6)] for i in range(1500)}

@@ -52,25 +52,28 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.where("source != '' and source != target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def propagate(seeds: DataFrame, links: DataFrame, damping: float = 0.85, max_rounds: int = 30, tolerance: float = 1e-3) -> DataFrame:
-    """Personalised PageRank from ``seeds`` (columns ``host`` and ``weight``) along ``links``.
+def link_shares(links: DataFrame) -> DataFrame:
+    """``source``, ``target`` and the ``share`` of the source's links that lead to the target."""
+    sums = links.groupBy("source").agg(F.sum("links").alias("all_links")).checkpoint()
+    return links.join(sums, "source").select("source", "target", (F.col("links") / F.col("all_links")).alias("share")).checkpoint()
+
+
+def propagate(seeds: DataFrame, shares: DataFrame, damping: float = 0.85, max_rounds: int = 30, tolerance: float = 1e-3) -> DataFrame:
+    """Spread the weights of ``seeds`` (columns ``host`` and ``weight``) from ``source`` to ``target`` of ``shares``.
 
     Returns ``host``, ``score`` and ``received``, the part of the score that
     came along links. Every seed has ``1 - damping`` times its weight of its
-    own, and every host passes on ``damping`` times what it gets, shared out by
-    its numbers of links. Rounds end when no host gets ``tolerance`` or more.
-    Hosts that nothing reaches are left out. Each round is stored in the shared
-    checkpoint folder.
+    own, and every host passes on ``damping`` times the ``share`` of what it
+    gets. Rounds end when no host gets ``tolerance`` or more. Hosts that nothing
+    reaches are left out. Each round is stored in the shared checkpoint folder.
     """
-    sums = links.groupBy("source").agg(F.sum("links").alias("all_links")).checkpoint()
-    shares = links.join(sums, "source").select("source", "target", (damping * F.col("links") / F.col("all_links")).alias("share")).checkpoint()
     passed = seeds.select("host", ((1 - damping) * F.col("weight")).alias("score")).checkpoint()
     scores = passed.withColumn("received", F.lit(0.0))
     for _ in range(max_rounds):
         passed = (
             passed.join(shares, F.col("host") == F.col("source"))
             .groupBy(F.col("target").alias("host"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
+            .agg(F.sum(damping * F.col("score") * F.col("share")).alias("score"))
             .checkpoint()
         )
         scores = scores.union(passed.withColumn("received", F.col("score")))
@@ -86,7 +89,11 @@ def judge_urls(pages: DataFrame, rules: list[Rule], least_distrust: float = 0.05
     ``url``. The longest fitting rule decides. Without one, the host does:
     trust spreads along links from hosts with allowed pages, and distrust
     spreads against links, to those who link there, from hosts with blocked
-    pages, each weighted by the share of such pages. A host is blocked if the
+    pages, each weighted by the share of such pages. Trust is shared out among
+    all hosts that a host links to (personalised PageRank). Distrust is measured
+    by the share of a host's own links that lead to blocked pages, so it does
+    not shrink when others link there too: 0.1275 comes from direct links alone
+    if all of them lead to hosts with only blocked pages. A host is blocked if the
     distrust it receives is at least ``least_distrust`` and above its trust; a
     rule that blocks some of its own pages says nothing about the others. All
     others are allowed, as are null URLs and those without ``://``, whose host
@@ -99,9 +106,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], least_distrust: float = 0.05
     hosts = judged.where("host != ''").groupBy("host").agg(
         F.count_if(verdict == "allow").alias("allowed"), F.count_if(verdict == "block").alias("blocked"), F.count("*").alias("pages")
     ).checkpoint()
-    links = host_links(pages.select(url_host(F.col("url")).alias("host"), "html")).checkpoint()
-    trust = propagate(hosts.where("allowed > 0").selectExpr("host", "allowed / pages as weight"), links)
-    backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
+    shares = link_shares(host_links(pages.select(url_host(F.col("url")).alias("host"), "html")).checkpoint())
+    trust = propagate(hosts.where("allowed > 0").selectExpr("host", "allowed / pages as weight"), shares)
+    backwards = shares.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
     distrust = propagate(hosts.where("blocked > 0").selectExpr("host", "blocked / pages as weight"), backwards)
     bad = (
         distrust.where(F.col("received") >= least_distrust)
