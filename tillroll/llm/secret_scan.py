@@ -24,13 +24,22 @@ WINDOW = 20
 HEX_CLASS, HEX_ENTROPY = r"^([0-9a-f]+|[0-9A-F]+)$", 3.0
 BASE64_ENTROPY = 3.7
 
-# Long strings that are no secrets: words without digits, plain numbers, UUIDs,
-# names made of words and numbers, and lower-case paths.
+# What looks like a word: letters of one case, a capitalised word, or camel case
+# with a part of four or more letters, one a vowel, at least after every two
+# shorter ones. About 2% of random strings of 20 letters do.
+_SHORT, _LONG = r"[A-Z][a-z]{0,2}", r"(?=[AEIOUY]|[A-Z][a-z]*[aeiouy])[A-Z][a-z]{3,}"
+WORD = rf"(?>(?:[A-Z]?[a-z]+|[A-Z]+|[a-z]*(?:{_SHORT}){{0,2}}(?:{_LONG}(?:{_SHORT}){{0,2}}){{1,40}})(?![A-Za-z]))"
+
+# Long strings that are no secrets: letters of one case, words without digits,
+# plain numbers, UUIDs, names made of words and numbers, and lower-case paths.
+# Repeats of groups are bounded, as each takes space on the matcher's stack.
 ALLOWED = (
-    r"[A-Za-z+/_=-]+",
+    r"[a-z+/_=-]+",
+    r"[A-Z+/_=-]+",
+    rf"[+/_=-]*(?:{WORD}[+/_=-]*){{1,200}}",
     r"[0-9+/_=-]+",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"([A-Za-z]+|[0-9]{1,8})([_-]+([A-Za-z]+|[0-9]{1,8}))+",
+    rf"(?:{WORD}|[0-9]{{1,8}})(?:[_-]+(?:{WORD}|[0-9]{{1,8}})){{1,200}}",
     r"/?[a-z0-9_-]{1,15}(/[a-z0-9_-]{0,15})+",
 )
 
