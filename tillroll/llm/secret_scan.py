@@ -127,7 +127,8 @@ def find_secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     ``assign`` (a name such as ``password`` with a value of 8 or more
     characters), ``access`` (AKIA keys), ``hex`` (32 or more digits) or
     ``entropy``: the random-looking part of a string that matches none of the
-    patterns in ``allowed``. Entropy only adds spans that overlap no other.
+    patterns in ``allowed``. Entropy adds only spans that the others do not
+    cover whole.
     The array is ordered by start, then kind in that order. A null or empty
     text has none.
     """
@@ -145,10 +146,13 @@ def find_secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
 
     def with_entropy(base: Column) -> Column:
         more = ranked(_entropy_spans(text, allowed), 3)
-        free = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-        return F.array_sort(F.concat(base, F.filter(more, free)))
+        # How far the spans in ``base``, ordered by start, cover ``s`` without a gap.
+        reach = lambda s: F.aggregate(
+            base, s["start"], lambda at, b: F.when(b["start"] <= at, F.greatest(at, b["end"])).otherwise(at)
+        )
+        return F.array_sort(F.concat(base, F.filter(more, lambda s: reach(s) < s["end"])))
 
-    return _let(known, with_entropy)
+    return _let(F.array_sort(known), with_entropy)
 
 
 def mask_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
