@@ -22,8 +22,15 @@ from tillroll.session import shared_dir
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told, as they are empty or hold no letters."""
-    found = identify_language(F.col("text"), fit_language_profiles(docs))
+    """Drop documents whose language cannot be told, as they are empty or hold no letters.
+
+    Without any labelled document no language can be learned; then all texts
+    with letters stay.
+    """
+    profiles = fit_language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(F.col("text"), profiles)
     return docs.where(found["lang_pred"] != UNDETERMINED)
 
 
