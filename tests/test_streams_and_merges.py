@@ -3,6 +3,7 @@ and leave a table unchanged when a batch is merged twice."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -172,3 +173,35 @@ def test_analyses_read_stored_gold_after_a_refresh(spark, sample_dir, scratch):
     assert _rows(stored.select(exact)) == before
     names = ["store_vs_region", "product_age_performance", "early_failure_risk", "daily_revenue", "revenue_momentum"]
     assert all(read_table(spark, default_lake_root(spark, source), "analyses", n).count() for n in names)
+
+
+def test_stored_gold_is_left_when_it_no_longer_fits(spark, sample_dir, scratch, monkeypatch):
+    source = os.path.join(scratch, "source")
+    _as_folders(sample_dir, source)
+    from_stored = lambda: any("/gold/" in path for path in jobs.product_age_performance(spark, source).inputFiles())
+    jobs.full_refresh(spark, source, as_of="2001-01-01")
+    assert not from_stored()
+    jobs.full_refresh(spark, source)
+    assert from_stored()
+
+    # A sale line that arrives later counts at once.
+    folder = os.path.join(source, "sale_txns.parquet")
+    line = pq.read_table(os.path.join(folder, "part-0.parquet")).slice(0, 1).to_pylist()[0]
+    sold = jobs.daily_revenue(spark, source).count()
+    schema = pq.read_schema(os.path.join(folder, "part-0.parquet"))
+    new = RetailLake(spark, source).silver_sales.select("store_id", "product_id").first()
+    line |= {"sale_id": "late-1", "sale_date": "1999-12-31", "quantity": "1", **new.asDict()}
+    pq.write_table(pa.Table.from_pylist([line], schema), os.path.join(folder, "part-2.parquet"))
+    assert jobs.daily_revenue(spark, source).count() == sold + 1
+
+    # A refresh that stops halfway leaves no Gold to answer from.
+    jobs.full_refresh(spark, source)
+    assert from_stored()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr("tillroll.plans.refresh.gold.gold_stores", stop)
+    with pytest.raises(RuntimeError):
+        jobs.full_refresh(spark, source)
+    assert not from_stored()

@@ -4,8 +4,8 @@ extracts, and returns the job's result as a DataFrame.
 Jobs that must persist a table write it under ``lake_root`` (by default a
 folder per source under the session's shared ``spark.checkpoint.dir``) and
 return the stored table.  Analyses read the Gold tables of the last full
-refresh.  Without one they are a lazy plan from the raw extracts to the answer,
-as is everything else.
+refresh if the extracts have not changed since.  Otherwise they are a lazy plan
+from the raw extracts to the answer, as is everything else.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tillroll.plans import analyses, quality, rejects
 from tillroll.plans import refresh as _refresh
 from tillroll.plans.lake import RetailLake, StoredLake
 from tillroll.session import default_lake_root
-from tillroll.sources.layers import has_table, write_table
+from tillroll.sources.layers import write_table
 from tillroll.sources.raw import read_extract
 
 
@@ -29,10 +29,11 @@ def _lake(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = No
 
 
 def _gold(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> RetailLake:
-    """The lake to answer from: Gold as the last full refresh stored it, or,
-    without a refresh or for another reference date, derived from the extracts."""
+    """The lake to answer from: Gold as the last full refresh stored it, or
+    derived from the extracts if there was none, it did not finish, the extracts
+    have changed since, or its product ages are those of another year."""
     root = default_lake_root(spark, source_dir) if spark.conf.get("spark.checkpoint.dir", None) else None
-    if root is None or as_of is not None or not has_table(spark, root, *_refresh.REFRESH_REPORT):
+    if root is None or not _refresh.stored_gold_fits(spark, source_dir, root, as_of):
         return RetailLake(spark, source_dir, as_of)
     return StoredLake(spark, source_dir, root)
 
@@ -69,7 +70,10 @@ def standardize_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Silver and Gold tables, written and read back --------------------------------
 def _write(spark, source_dir, lake_root, layer, table, df) -> DataFrame:
-    return write_table(df, _root(spark, source_dir, lake_root), layer, table)
+    root = _root(spark, source_dir, lake_root)
+    if layer == "gold":
+        _refresh.void_stored_gold(spark, root)
+    return write_table(df, root, layer, table)
 
 
 def silver_category(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:

@@ -22,8 +22,8 @@ from tillroll.plans.standardize import (
     standardize_sales,
     standardize_stores,
 )
-from tillroll.sources.layers import write_table
-from tillroll.sources.raw import EXTRACTS, read_extract
+from tillroll.sources.layers import has_table, read_table, write_table
+from tillroll.sources.raw import EXTRACTS, extract_files, read_extract
 
 # Layer table name of each raw extract.
 LAYER_TABLE = {
@@ -37,6 +37,31 @@ LAYER_TABLE = {
 
 # Layer and name of the table that lists what a refresh stored.
 REFRESH_REPORT = ("reports", "refresh")
+# Layer and name of the table that lists the extract files and the year of the
+# product ages that stored Gold was made from; empty while Gold is not whole.
+REFRESH_SOURCES = ("reports", "refresh_sources")
+
+
+def _sources(spark: SparkSession, source_dir: str, as_of: dt.date | str | None) -> DataFrame:
+    return extract_files(spark, source_dir).withColumn("age_year", F.year(gold.as_of_column(as_of)))
+
+
+def void_stored_gold(spark: SparkSession, root: str) -> None:
+    """Note that the Gold tables under ``root`` no longer are those of one whole refresh."""
+    if has_table(spark, root, *REFRESH_SOURCES):
+        nothing = spark.createDataFrame([], read_table(spark, root, *REFRESH_SOURCES).schema)
+        write_table(nothing, root, *REFRESH_SOURCES)
+
+
+def stored_gold_fits(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str | None = None) -> bool:
+    """Whether a whole refresh made the Gold under ``root`` from the extracts as
+    they are now, with the product ages of ``as_of``."""
+    if not has_table(spark, root, *REFRESH_SOURCES):
+        return False
+    stored = read_table(spark, root, *REFRESH_SOURCES).withColumn("side", F.lit(1))
+    now = _sources(spark, source_dir, as_of).withColumn("side", F.lit(-1))
+    sides = stored.unionByName(now).groupBy("path", "length", "modificationTime", "age_year").agg(F.sum("side").alias("side"))
+    return sides.where("side != 0").isEmpty()
 
 
 def _count(df: DataFrame, **labels: str) -> DataFrame:
@@ -73,6 +98,10 @@ def full_refresh(
 ) -> RefreshResult:
     """Rebuild Bronze, Silver and Gold under ``root`` in layer order, then run
     the six analyses on the stored Gold and store them under ``analyses``."""
+    void_stored_gold(spark, root)
+    as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
+    # Listed before the extracts are read, so files that arrive meanwhile count as new.
+    sources = _sources(spark, source_dir, as_of).checkpoint()
     bronze = {
         LAYER_TABLE[name]: write_table(read_extract(spark, source_dir, name), root, "bronze", name)
         for name in EXTRACTS
@@ -127,5 +156,7 @@ def full_refresh(
         "revenue_momentum": analyses.revenue_momentum(daily),
     }
     stored = {name: write_table(df, root, "analyses", name) for name, df in results.items()}
+    tables = write_table(report, root, *REFRESH_REPORT)
     # Written last: jobs read stored Gold only after a whole refresh.
-    return RefreshResult(tables=write_table(report, root, *REFRESH_REPORT), analyses=stored)
+    write_table(sources, root, *REFRESH_SOURCES)
+    return RefreshResult(tables=tables, analyses=stored)

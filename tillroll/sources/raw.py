@@ -62,6 +62,13 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return df.repartition(parallelism) if splits < parallelism else df
 
 
+def extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of all files of the five extracts; their contents are not read."""
+    paths = [extract_path(source_dir, name) for name in EXTRACTS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return files.select("path", "length", "modificationTime")
+
+
 def stream_extract(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the extract files of ``name`` landing in ``folder`` as a stream,
     oldest file first.  An extract is a file ``<name>*.parquet`` or a folder of
