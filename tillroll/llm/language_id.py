@@ -70,22 +70,19 @@ def _slices(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
         yield first, part
 
 
-def fit_language_profiles(
-    documents: DataFrame, per_language: int = 2000, max_languages: int = 1000
-) -> dict[str, np.ndarray]:
+def fit_language_profiles(documents: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
     """Learn one profile per value of ``lang`` from labelled documents.
 
-    The fit takes a bounded sample: about ``per_language`` documents of each of
-    the ``max_languages`` most frequent languages, chosen by a hash of
-    ``doc_id``. Rows with a null language or text are left out. An empty table
+    The fit takes a bounded sample of each language: about ``per_language``
+    documents, chosen by a hash of ``doc_id``. Rows with a null language or text are left out. An empty table
     gives no profiles.
     """
     labelled = documents.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    if not sizes:
-        return {}
-    shares = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, min(1.0, per_language / n))])
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.element_at(shares, F.col("lang")) * (1 << 20))
+    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
+    # One row per language, as many as there are profiles in memory later.
+    sample = labelled.join(F.broadcast(shares), "lang").where(
+        F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    )
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
