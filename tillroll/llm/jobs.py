@@ -19,11 +19,14 @@ from tillroll.llm.language_id import fit_language_profiles, identify_language
 from tillroll.llm.link_trust import Rule, judge_urls
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.repeated_passages import without_repeats, word_digest
+from tillroll.llm.resampling import resample
 from tillroll.llm.secret_scan import KINDS, find_secrets
 from tillroll.llm.simhash import near_duplicates
 from tillroll.llm.token_files import ids_crc32, read_token_files, write_token_files
+from tillroll.llm.vector_duplicates import vector_duplicates
 from tillroll.llm.vector_search import quantize, top_k
 from tillroll.llm.warc import assemble_captures, payload_digest, read_records, write_archives
+from tillroll.llm.whitening import whiten
 from tillroll.session import shared_dir
 
 URL_RULES = [
@@ -151,3 +154,19 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
         F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
         F.coalesce("left.sha256", "whole.sha256").alias("kept_sha256"),
     )
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weight and rank of every document in a draw of a quarter that resembles the benchmark."""
+    return resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), percent=25, least_words=20, seed=7)
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and group of every embedding, by a cosine of at least 0.95."""
+    return vector_duplicates(_table(spark, source_dir, "embeddings"), least_cosine=0.95)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all, scaled to variance one."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return whiten(vectors, components=4).withColumn("deviation", F.col("deviation").try_cast("long"))
