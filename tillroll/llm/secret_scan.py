@@ -21,6 +21,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 # and 4.0 in a window of 20 characters.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+# Long lists of matches and long strings are walked in blocks of this many matches or windows.
+BLOCK, WINDOW_BLOCK = 240, 60
 HEX_CLASS, HEX_ENTROPY = r"^([0-9a-f]+|[0-9A-F]+)$", 3.0
 BASE64_ENTROPY = 3.7
 
@@ -32,7 +34,8 @@ WORD = rf"(?>(?:[A-Z]?[a-z]+|[A-Z]+|[a-z]*(?:{_SHORT}){{0,2}}(?:{_LONG}(?:{_SHOR
 
 # Long strings that are no secrets: letters of one case, words without digits,
 # plain numbers, UUIDs, names made of words and numbers, and lower-case paths.
-# Repeats of groups are bounded, as each takes space on the matcher's stack.
+# Repeats of groups are bounded or never given back (``++``); others take space
+# on the matcher's stack for each repeat.
 ALLOWED = (
     r"[a-z+/_=-]+",
     r"[A-Z+/_=-]+",
@@ -40,7 +43,7 @@ ALLOWED = (
     r"[0-9+/_=-]+",
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     rf"(?:{WORD}|[0-9]{{1,8}})(?:[_-]+(?:{WORD}|[0-9]{{1,8}})){{1,200}}",
-    r"/?[a-z0-9_-]{1,15}(/[a-z0-9_-]{0,15})+",
+    r"/?[a-z0-9_-]{1,15}+(/[a-z0-9_-]{0,15}+)++",
 )
 
 MASK = "[SECRET]"
@@ -55,25 +58,38 @@ def _spans(text: Column, pattern: str) -> Column:
     """All matches from left to right with their start and end in characters.
 
     The lengths of the matches and of the text between them add up to the
-    positions.
+    positions. They are added up in blocks, as growing one long array match by
+    match would take quadratic time.
     """
 
     def place(matches: Column) -> Column:
-        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:long,end:long,match:string>>").alias("spans"))
+        span = "struct<start:long,end:long,match:string>"
+        none = F.array().cast(f"array<{span}>")
+        walk = lambda at, spans: F.struct(at.alias("at"), spans.alias("spans"))
 
         def step(state: Column, pair: Column) -> Column:
             begin = state["at"] + F.char_length(pair["gap"])
             end = begin + F.char_length(pair["match"])
-            span = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"))
-            return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+            return walk(end, F.array_append(state["spans"], F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"))))
+
+        def add_block(state: Column, pairs: Column) -> Column:
+            return _let(
+                F.aggregate(pairs, walk(state["at"], none), step), lambda b: walk(b["at"], F.array_append(state["spans"], b["spans"]))
+            )
 
         pairs = F.zip_with(matches, F.split(text, pattern, -1), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
-        walked = F.aggregate(F.slice(pairs, 1, F.size(matches)), start, step)["spans"]
-        return F.when(F.size(matches) > 0, walked).otherwise(start["spans"])
+        blocks = _let(pairs, lambda p: F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(BLOCK)), lambda at: F.slice(p, at, _block_size(matches, at))))
+        start = walk(F.lit(0).cast("long"), F.array().cast(f"array<array<{span}>>"))
+        return F.when(F.size(matches) > 0, F.flatten(F.aggregate(blocks, start, add_block)["spans"])).otherwise(none)
 
     return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
 
 
+def _block_size(items: Column, at: Column) -> Column:
+    """How many items, up to ``BLOCK``, there are from place ``at``."""
+    return F.least(F.lit(BLOCK), F.size(items) - at + 1)
+
+
 def _count(character: Column, string: Column) -> Column:
     return F.char_length(string) - F.char_length(F.replace(string, character, F.lit("")))
 
@@ -81,6 +97,24 @@ def _count(character: Column, string: Column) -> Column:
 def _high_entropy_part(value: Column, least: Column) -> Column:
     """Start and end of the part of ``value`` covered by windows of enough entropy; start is null if none is.
 
+    The value is walked in blocks, each with the characters that its last
+    windows need from the next one, so the time grows with its length only.
+    """
+    blocks = F.regexp_extract_all(value, F.lit(f".{{1,{WINDOW_BLOCK}}}"), F.lit(0))
+
+    def measure(block: Column, i: Column, following: Column) -> Column:
+        part = _let(F.concat(block, F.substring(F.coalesce(following, F.lit("")), 1, WINDOW - 1)), lambda b: _high_entropy_block(b, least))
+        return _let(part, lambda p: F.struct((p["start"] + i * WINDOW_BLOCK).alias("start"), (p["end"] + i * WINDOW_BLOCK).alias("end")))
+
+    def join(parts: Column) -> Column:
+        return F.struct(F.array_min(F.transform(parts, lambda p: p["start"])).alias("start"), F.array_max(F.transform(parts, lambda p: p["end"])).alias("end"))
+
+    return _let(_let(blocks, lambda all: F.transform(all, lambda b, i: measure(b, i, F.get(all, i + 1)))), join)
+
+
+def _high_entropy_block(value: Column, least: Column) -> Column:
+    """The same for a short value.
+
     The entropy of a window is log2(W) - sum(c * log2(c)) / W over its
     character counts c. One step to the right changes the counts of the
     character that leaves and of the one that enters, so only their two terms
@@ -112,8 +146,10 @@ def _entropy_spans(text: Column, allowed: tuple[str, ...]) -> Column:
 
     def measure(span: Column) -> Column:
         least = F.when(span["match"].rlike(HEX_CLASS), HEX_ENTROPY).otherwise(BASE64_ENTROPY)
+        # Evaluated once here, not at each step along the string.
+        part = _let(least, lambda least: _high_entropy_part(span["match"], least))
         return _let(
-            _high_entropy_part(span["match"], least),
+            part,
             lambda part: F.struct((span["start"] + part["start"]).alias("start"), (span["start"] + part["end"]).alias("end")),
         )
 
