@@ -16,6 +16,9 @@ from tillroll.llm.vectors import matrix, padded
 # Vectors are read in slices of about this many components.
 SLICE_VALUES = 1 << 22
 
+# Tasks that add up the sums of all others.
+LAST_ADDERS = 8
+
 
 def _slices(vectors: pa.Array, length: int) -> Iterator[np.ndarray]:
     rows = max(1, SLICE_VALUES // length)
@@ -26,21 +29,26 @@ def _slices(vectors: pa.Array, length: int) -> Iterator[np.ndarray]:
 def _sum_over(vectors: DataFrame, length: int, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
     """Sum the array that ``measure`` gives for some rows over all of them.
 
-    Tasks sum their own rows and Spark sums the tasks' arrays place by place,
-    so the driver gets one array, whatever the number of rows.
+    Every task passes on one array, a few more tasks add those up, and their
+    sums meet on the driver, whatever the number of rows or partitions.
     """
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
-            for part in _slices(batch.column(0), length):
-                found = measure(part).ravel()
-                total = found if total is None else total + found
+        for array in arrays:
+            total = array if total is None else total + array
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "total"])
+            yield pa.RecordBatch.from_arrays([pa.array([total])], names=["total"])
+
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add(measure(part).ravel() for batch in batches for part in _slices(batch.column(0), length))
+
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add(row.values.to_numpy() for batch in batches for row in batch.column(0))
 
-    sums = vectors.select("vector").mapInArrow(add, f"place long, total {kind}").groupBy("place").agg(F.sum("total").alias("total"))
-    return np.array([r.total for r in sums.orderBy("place").collect()])
+    schema = f"total array<{kind}>"
+    sums = vectors.select("vector").mapInArrow(add_rows, schema).repartition(LAST_ADDERS).mapInArrow(add_sums, schema)
+    return np.sum([row.total for row in sums.collect()], axis=0)
 
 
 def _deviations(vectors: np.ndarray, n: int, sums: np.ndarray) -> pa.Array:
