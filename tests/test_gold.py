@@ -135,3 +135,10 @@ def test_unknown_region_stores_are_ranked_together(spark):
            for r in gold.gold_stores(stores, sales).collect()}
     assert out == {"s1": (None, 5.0, 2), "s2": (None, 10.0, 1), "s3": ("APAC", None, 1)}
     assert F is not None
+
+
+def test_revenue_is_rounded_after_multiplying(spark):
+    sales = gold.gold_lines(
+        _sales(spark, [("a", dt.date(2023, 1, 1), "s", "p", 10000)]), _products(spark, [("p", "c", None, 10.00005)])
+    )
+    assert sales.first().total_revenue == 100000.5

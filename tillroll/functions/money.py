@@ -10,9 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Unit prices and line totals: exact to 1/10000 of the currency unit. The widest
-# type whose product with a quantity is still exact.
+# Line totals: exact to 1/10000 of the currency unit.
 MONEY = DecimalType(27, 4)
+# Unit prices before they are multiplied: the widest scale whose product with a
+# quantity of up to ten digits is still exact.
+UNIT_PRICE = DecimalType(27, 10)
 # Aggregated money: room for sums over trillions of lines.
 MONEY_TOTAL = DecimalType(38, 4)
 CENTS = DecimalType(30, 2)

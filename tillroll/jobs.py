@@ -129,6 +129,20 @@ def bronze_ingest(spark: SparkSession, source_dir: str, lake_root: str | None =
     return _refresh.bronze_ingest(spark, source_dir, _root(spark, source_dir, lake_root))
 
 
+def csv_ingest(spark: SparkSession, csv_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Load the extracts from CSV files into Bronze; rows, filled values and characters of every column."""
+    from tillroll.plans.csv_landing import control_totals, land_csv
+
+    return control_totals(land_csv(spark, csv_dir, _root(spark, csv_dir, lake_root))[0])
+
+
+def csv_quarantine(spark: SparkSession, csv_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Load the extracts from CSV files into Bronze; the broken records, which went to quarantine instead."""
+    from tillroll.plans.csv_landing import land_csv
+
+    return land_csv(spark, csv_dir, _root(spark, csv_dir, lake_root))[1]
+
+
 def full_refresh(
     spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None, lake_root: str | None = None
 ) -> DataFrame:

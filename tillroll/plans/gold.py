@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.labels import price_bucket, revenue_bucket, txn_type
-from tillroll.functions.money import MONEY, MONEY_TOTAL, money, money_sum
+from tillroll.functions.money import MONEY, MONEY_TOTAL, UNIT_PRICE, money_sum
 from tillroll.functions.regions import store_region
 from tillroll.operators.windows import rank_desc, trailing_rows_sum
 from tillroll.plans.silver import SILVER_SALES_COLUMNS, SILVER_WARRANTY_COLUMNS
@@ -28,8 +28,8 @@ def as_of_column(as_of: dt.date | str | None) -> Column:
 
 
 def line_revenue(quantity: Column, price: Column) -> Column:
-    """Exact quantity x unit price; NULL when the price is NULL."""
-    return (quantity.cast(DecimalType(10, 0)) * money(price)).cast(MONEY_TOTAL)
+    """Exact quantity x unit price, rounded only afterwards; NULL when the price is NULL."""
+    return (quantity.cast(DecimalType(10, 0)) * price.try_cast(UNIT_PRICE)).cast(MONEY_TOTAL)
 
 
 # Sale dates with more lines than this take the blocked trailing window, so no

@@ -94,3 +94,32 @@ def read_csv(spark: SparkSession, path: str, name: str | None = None, infer: boo
     elif infer:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
+
+
+# Column that holds the text of a CSV record which does not fit its schema.
+RECORD_TEXT = "_record"
+
+
+def read_csv_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a CSV extract of UTF-8 files with headers, broken records included.
+
+    Columns are those of the extract's schema plus ``RECORD_TEXT``, which is
+    NULL unless the record is broken.  Quotes inside quoted values are
+    doubled, and backslashes mean nothing, so line breaks, commas, quotes and
+    padding arrive unchanged.  Timestamps without a zone are UTC.  As quoted
+    values may hold line breaks, a file is read by one task: a large extract
+    should come in several files.
+    """
+    # A new type: ``add`` would change the declared one.
+    schema = StructType([*RAW_SCHEMAS[name], StructField(RECORD_TEXT, StringType())])
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("timeZone", "UTC")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", RECORD_TEXT)
+        .csv(path)
+    )
