@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import join_to_keys
+
 
 @dataclass(frozen=True)
 class Relationship:
@@ -33,18 +35,13 @@ def parent_keys(parent: DataFrame, parent_column: str, alias: str = "_parent_key
 def mark_orphans(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str, flag: str) -> DataFrame:
     """Add a boolean ``flag`` column, true where the child row has no parent."""
     keys = parent_keys(parent, parent_column).withColumn("_has_parent", F.lit(True))
-    joined = child.join(keys, child[child_column] == keys["_parent_key"], "left")
-    return joined.withColumn(flag, F.col("_has_parent").isNull()).drop("_parent_key", "_has_parent")
+    joined = join_to_keys(child, child_column, keys, "_parent_key")
+    return joined.withColumn(flag, F.col("_has_parent").isNull()).drop("_has_parent")
 
 
 def drop_orphans(child: DataFrame, child_column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Keep child rows that have a parent (a semi join: rows never multiply).
-
-    The parent keys go into the join as they are.  An aggregate between the
-    shuffle and the join would keep Spark from splitting a hot foreign key.
-    """
-    keys = parent.select(F.col(parent_column).alias("_parent_key"))
-    return child.join(keys, child[child_column] == keys["_parent_key"], "left_semi")
+    """Keep child rows that have a parent (a semi join: rows never multiply)."""
+    return join_to_keys(child, child_column, parent.select(F.col(parent_column).alias("_parent_key")), "_parent_key", "left_semi")
 
 
 def key_counts(child: DataFrame, rel: Relationship, parent: DataFrame) -> DataFrame:

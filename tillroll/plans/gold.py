@@ -16,6 +16,7 @@ from pyspark.sql.types import DecimalType
 from tillroll.functions.labels import price_bucket, revenue_bucket, txn_type
 from tillroll.functions.money import MONEY, MONEY_TOTAL, UNIT_PRICE, money_sum
 from tillroll.functions.regions import store_region
+from tillroll.operators.joins import join_to_keys
 from tillroll.operators.windows import rank_desc, trailing_rows_sum
 from tillroll.plans.silver import SILVER_SALES_COLUMNS, SILVER_WARRANTY_COLUMNS
 
@@ -38,8 +39,8 @@ MAX_DAY_LINES = 2_000_000
 
 
 def _priced(sales: DataFrame, products: DataFrame) -> DataFrame:
-    prices = products.select("product_id", F.col("price").alias("_unit_price"))
-    return sales.join(prices, "product_id", "left").withColumn(
+    prices = products.select(F.col("product_id").alias("_priced_id"), F.col("price").alias("_unit_price"))
+    return join_to_keys(sales, "product_id", prices, "_priced_id").withColumn(
         "_revenue", line_revenue(F.col("quantity"), F.col("_unit_price"))
     )
 
@@ -147,7 +148,9 @@ def gold_warranty(warranty: DataFrame, sales: DataFrame) -> DataFrame:
     )
     claims_per_product = df.groupBy("product_id").agg(F.count(F.lit(1)).alias("_claims"))
     lines_per_product = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
-    df = df.join(claims_per_product, "product_id", "left").join(lines_per_product, "product_id", "left")
+    # Counted first, so the claims themselves are joined once.
+    counts = claims_per_product.join(lines_per_product, "product_id").withColumnRenamed("product_id", "_counted_id")
+    df = join_to_keys(df, "product_id", counts, "_counted_id")
     return df.select(
         *SILVER_WARRANTY_COLUMNS,
         "product_id",
