@@ -14,6 +14,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.integrity import require_no_orphans as _require_no_orphans
 from tillroll.plans import analyses, quality, rejects
@@ -450,6 +451,26 @@ def claims_status_upsert(spark: SparkSession, source_dir: str, lake_root: str |
     return silver
 
 
+def nightly_refresh(
+    spark: SparkSession, source_dir: str, since: str = "2024-12-31T00:00:00Z", lake_root: str | None = None
+) -> DataFrame:
+    """Apply the sale lines and claims that arrived from ``since`` on to the stored Silver and Gold tables.
+
+    The tables are built from all earlier arrivals if there are none yet.
+    Returns per table the keys inserted, changed and removed, and its rows.
+    """
+    from tillroll.plans.nightly import NightlyLake
+
+    root = os.path.join(_root(spark, source_dir, lake_root), "nightly")
+    products, stores = _fixed_dimensions(spark, source_dir, root)
+    lake = NightlyLake(spark, root, products, stores)
+    facts = [read_extract(spark, source_dir, name) for name in ("sale_txns", "warranty_claims")]
+    # Rows without an arrival time belong to the batch.
+    earlier = F.coalesce(F.col("loaded_at") < F.lit(since).cast("timestamp"), F.lit(False))
+    lake.build(*[df.filter(earlier) for df in facts])
+    return lake.refresh(*[df.filter(~earlier) for df in facts], batch=since.replace(":", ""))
+
+
 def _stream_root(spark: SparkSession, source_dir: str, lake_root: str | None) -> str:
     return os.path.join(_root(spark, source_dir, lake_root), "stream")
 
