@@ -532,6 +532,15 @@ def daily_revenue_stream(spark: SparkSession, source_dir: str, lake_root: str |
     return spark.read.parquet(os.path.join(root, "gold", "daily_revenue"))
 
 
+def early_failure_alerts_stream(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Keep an alert for every early failure while sale lines and claims stream in; returns the table."""
+    from tillroll.streaming.alerts import run_alert_stream
+
+    root = os.path.join(_stream_root(spark, source_dir, lake_root), "alerts")
+    products, stores = _fixed_dimensions(spark, source_dir, root)
+    return run_alert_stream(spark, source_dir, root, products, stores, os.path.join(root, "checkpoints", "alerts"))
+
+
 # Approximate, trend and model reports -------------------------------------------
 def approx_median_line_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median line revenue per category, with exact line counts."""
@@ -608,3 +617,81 @@ def category_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def store_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold and returned, return lines and the return rate per store."""
     return analyses.store_return_rate(_gold(spark, source_dir).gold_lines)
+
+
+# Baskets, claims over time and load checks ------------------------------------------
+def product_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products bought together and how much more often than by chance."""
+    from tillroll.plans import assortment
+
+    return assortment.product_bundles(_gold(spark, source_dir).gold_lines)
+
+
+def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products observed and sold, units and revenue by months since launch."""
+    from tillroll.plans import assortment
+
+    lake = _gold(spark, source_dir)
+    return assortment.product_lifecycle(lake.gold_lines, lake.gold_products)
+
+
+def _watched(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans import warranty_models
+
+    lake = _gold(spark, source_dir)
+    return warranty_models.watched_lines(lake.gold_lines, lake.gold_products, lake.gold_warranty).checkpoint()
+
+
+def warranty_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of sold lines claimed within a number of days, per category."""
+    from tillroll.plans import warranty_models
+
+    return warranty_models.warranty_survival(_watched(spark, source_dir))
+
+
+def warranty_reserve(spark: SparkSession, source_dir: str, horizon_days: int = 365) -> DataFrame:
+    """First claims that sold lines will still bring within ``horizon_days``, per category."""
+    from tillroll.plans import warranty_models
+
+    return warranty_models.warranty_reserve(_watched(spark, source_dir), horizon_days)
+
+
+def recall_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products and months of sale with more early failures than chance explains."""
+    from tillroll.plans import warranty_models
+
+    lake = _gold(spark, source_dir)
+    return warranty_models.recall_signals(lake.gold_lines, lake.gold_warranty)
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str, close_days: int = 3) -> DataFrame:
+    """Revenue per month as known at its close and now, with the lines that differ."""
+    from tillroll.plans import history
+
+    lake = _lake(spark, source_dir)
+    return history.month_close_restatement(lake.std_sales, lake.silver_products, lake.silver_stores, close_days)
+
+
+def claim_status_history(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Write and return every claim's periods of unchanged date, sale and status."""
+    from tillroll.plans import history
+
+    lake = _lake(spark, source_dir)
+    df = history.claim_status_history(lake.std_claims, lake.silver_warranty)
+    return _write(spark, source_dir, lake_root, "history", "warranty", df)
+
+
+def load_quality_watch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values per day of arrival and column, with an alarm if they are no chance."""
+    from tillroll.plans.load_watch import load_quality_watch as _watch
+
+    lake = _lake(spark, source_dir)
+    return _watch({"sales": lake.std_sales, "warranty": lake.std_claims})
+
+
+def gold_analyses(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Answer the six analyses from stored Gold, built first if there is none that fits the extracts, and store them."""
+    root = _root(spark, source_dir, lake_root)
+    if not _refresh.stored_gold_fits(spark, source_dir, root):
+        _refresh.full_refresh(spark, source_dir, root)
+    return _refresh.store_analyses(StoredLake(spark, source_dir, root), root)

@@ -69,14 +69,15 @@ class NightlyLake:
         self.silver_sales = table("silver", "sales", key_bucket("sale_id", buckets))
         self.gold_sales = table("gold", "sales", calendar_month("sale_date"))
 
-    def build(self, raw_sales: DataFrame, raw_claims: DataFrame) -> None:
+    def build(self, raw_sales: DataFrame, raw_claims: DataFrame, buckets: int | None = None) -> None:
         """Store all tables from raw rows, once; a stopped build starts over.
 
-        The number of buckets follows the number of sale lines and then stays.
+        Unless given, the number of buckets follows the number of sale lines.
+        It stays as it is then.
         """
         if has_table(self.spark, self.root, "batches", "built"):
             return
-        buckets = raw_sales.count() // BUCKET_LINES + 4
+        buckets = buckets or raw_sales.count() // BUCKET_LINES + 4
         self._slice(buckets)
         latest = self.latest_sales.write(dedupe_by_key(sale_candidates(standardize_sales(raw_sales)), SALE_KEY, SALE_ORDER))
         claims = self.latest_claims.write(dedupe_by_key(claim_candidates(standardize_claims(raw_claims)), CLAIM_KEY, CLAIM_ORDER))

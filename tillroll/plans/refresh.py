@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import money_sum
 from tillroll.plans import analyses, gold, silver
+from tillroll.plans.lake import StoredLake
 from tillroll.plans.standardize import (
     standardize_categories,
     standardize_claims,
@@ -85,6 +87,45 @@ def bronze_ingest(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     return _union(counts)
 
 
+def six_analyses(
+    category: DataFrame, products: DataFrame, sales: DataFrame, stores: DataFrame, warranty: DataFrame
+) -> dict[str, DataFrame]:
+    """The standard analyses over the Gold tables, with their default parameters."""
+    daily = analyses.daily_revenue(sales)
+    return {
+        "category_revenue": analyses.category_revenue(sales, products, category),
+        "store_vs_region": analyses.store_vs_region(stores),
+        "product_age_performance": analyses.product_age_performance(sales, products),
+        "early_failure_risk": analyses.early_failure_risk(sales, warranty),
+        "daily_revenue": daily,
+        "revenue_momentum": analyses.revenue_momentum(daily),
+    }
+
+
+# The column of each analysis whose sum a report checks.
+CONTROL_COLUMN = {
+    "category_revenue": "total_revenue",
+    "store_vs_region": "total_store_revenue",
+    "product_age_performance": "total_revenue",
+    "early_failure_risk": "early_failures",
+    "daily_revenue": "daily_revenue",
+    "revenue_momentum": "rolling_7_day_revenue",
+}
+
+
+def store_analyses(lake: StoredLake, root: str) -> DataFrame:
+    """Answer the six analyses from the stored Gold tables of ``lake`` and store them; one row per answer."""
+    answers = six_analyses(lake.gold_category, lake.gold_products, lake.gold_lines, lake.gold_stores, lake.gold_warranty)
+    return _union(
+        [
+            write_table(df, root, "analyses", name).agg(
+                F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("row_count"), money_sum(CONTROL_COLUMN[name]).alias("control_total")
+            )
+            for name, df in answers.items()
+        ]
+    )
+
+
 @dataclass
 class RefreshResult:
     """The per-table row counts of a refresh and the analyses over its Gold."""
@@ -146,16 +187,7 @@ def full_refresh(
         [_count(df, layer=layer, table_name=table) for layer, tables in layers.items() for table, df in tables.items()]
     )
 
-    daily = analyses.daily_revenue(g_sales)
-    results = {
-        "category_revenue": analyses.category_revenue(g_sales, g_products, g_category),
-        "store_vs_region": analyses.store_vs_region(g_stores),
-        "product_age_performance": analyses.product_age_performance(g_sales, g_products),
-        "early_failure_risk": analyses.early_failure_risk(g_sales, g_warranty),
-        "daily_revenue": daily,
-        "revenue_momentum": analyses.revenue_momentum(daily),
-    }
-    stored = {name: write_table(df, root, "analyses", name) for name, df in results.items()}
+    stored = {name: write_table(df, root, "analyses", name) for name, df in six_analyses(g_category, g_products, g_sales, g_stores, g_warranty).items()}
     tables = write_table(report, root, *REFRESH_REPORT)
     # Written last: jobs read stored Gold only after a whole refresh.
     write_table(sources, root, *REFRESH_SOURCES)

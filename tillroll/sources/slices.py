@@ -49,7 +49,8 @@ class SlicedTable:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Store the whole table, replacing any earlier one."""
-        self._sliced(rows).write.mode("overwrite").partitionBy(_SLICE).parquet(self.path)
+        # The mark leaves a file to read the columns from, even without rows.
+        self._marked(rows, ["none"]).write.mode("overwrite").partitionBy(_SLICE).parquet(self.path)
         return self.read()
 
     def replace(self, rows: DataFrame, slices: list[str]) -> None:
@@ -60,10 +61,11 @@ class SlicedTable:
         """
         if not slices:
             return
-        marks = self.spark.createDataFrame([(s, False) for s in slices], f"{_SLICE} string, {_ROW} boolean")
-        new = self._sliced(rows).unionByName(marks, allowMissingColumns=True)
+        new = self._marked(rows, slices)
         new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_SLICE).parquet(self.path)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
+    def _marked(self, rows: DataFrame, slices: list[str]) -> DataFrame:
+        marks = self.spark.createDataFrame([(s, False) for s in slices], f"{_SLICE} string, {_ROW} boolean")
         # Few files per slice, and several tasks for a large one.
-        return rows.withColumns({_SLICE: self.slice_of(), _ROW: F.lit(True)}).hint("rebalance", _SLICE)
+        sliced = rows.withColumns({_SLICE: self.slice_of(), _ROW: F.lit(True)})
+        return sliced.unionByName(marks, allowMissingColumns=True).hint("rebalance", _SLICE)
