@@ -29,7 +29,6 @@ TEXTS = {
 def _tokenizer(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return path, tokenizer
 
 

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hashes are cut to this many bits before they are sent with the plan, so the
-# set holds about a million numbers at most, whatever the benchmark's size.
-HASH_BITS = 20
+# The set of hashes that is sent with the plan holds at most this many numbers for
+# each window length. Hashes of a larger benchmark are cut to as many values;
+# then more windows are looked up in vain, with the same result.
+MAX_HASHES = 1 << 20
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -29,7 +30,7 @@ def _positions(words: Column, length: int | Column) -> Column:
 
 
 def _hash(words: Column, at: Column, length: int | Column) -> Column:
-    return F.xxhash64(F.slice(words, at, length)).bitwiseAND((1 << HASH_BITS) - 1)
+    return F.xxhash64(F.slice(words, at, length))
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -63,39 +64,49 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window_words:
     inside any occurrence) and ``items`` (ids of the items found, as strings,
     sorted). Every window of every document is looked up in a set of hashes
     that is sent with the plan; hits are then compared word for word. Null
-    texts have no words. Rows with the same ``doc_id``, null ids included,
-    share their findings. Columns other than ``doc_id`` and ``text`` are not
-    read.
+    texts have no words. Rows with the same ``doc_id``, null ids included, are
+    told apart by their texts. Columns other than ``doc_id`` and ``text`` are
+    not read. An empty benchmark is found nowhere.
     """
     windows = benchmark_windows(benchmark, window_words).checkpoint()
     lengths = sorted(r.length for r in windows.select("length").distinct().collect())
-    hashes = {n: [r.hash for r in windows.where(F.col("length") == n).select("hash").distinct().collect()] for n in lengths}
+    most = windows.groupBy("length").count().agg(F.max("count")).first()[0] or 0
+    mask = -1 if most <= MAX_HASHES else MAX_HASHES - 1
+
+    def cut(value: Column) -> Column:
+        return value.bitwiseAND(F.lit(mask).cast("long"))
+
+    known_hashes = {
+        n: [r[0] for r in windows.where(F.col("length") == n).select(cut(F.col("hash"))).distinct().collect()] for n in lengths
+    }
 
     def hits(words: Column, length: int) -> Column:
-        known = F.filter(_positions(words, length), lambda at: _hash(words, at, length).isin(hashes[length]))
+        known = F.filter(_positions(words, length), lambda at: cut(_hash(words, at, length)).isin(known_hashes[length]))
         return F.transform(known, _passage(words, length))
 
     none = F.array().cast("array<struct<at:int,length:int,window:string>>")
     scanned = (
-        documents.select("doc_id", _words(F.col("text")).alias("words"))
-        .select("doc_id", F.size("words").alias("n_words"), F.concat(none, *[hits(F.col("words"), n) for n in lengths]).alias("hits"))
+        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"))
+        .select("doc_id", "text_hash", F.size("words").alias("n_words"), F.concat(none, *[hits(F.col("words"), n) for n in lengths]).alias("hits"))
         .checkpoint()
     )
     found = (
-        scanned.select("doc_id", F.inline("hits"))
+        scanned.select("doc_id", "text_hash", F.inline("hits"))
         .join(windows.select("window", "length", "items"), ["window", "length"])
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(
             F.collect_set(F.sequence(F.col("at"), F.col("at") + F.col("length") - 1)).alias("places"),
             F.collect_set("items").alias("items"),
         )
         .select(
             F.col("doc_id").alias("found_id"),
+            F.col("text_hash").alias("found_hash"),
             F.size(F.array_distinct(F.flatten("places"))).alias("n_hit"),
             F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
         )
     )
-    return scanned.join(found, scanned["doc_id"].eqNullSafe(found["found_id"]), "left").select(
+    same = scanned["doc_id"].eqNullSafe(found["found_id"]) & (scanned["text_hash"] == found["found_hash"])
+    return scanned.join(found, same, "left").select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -17,6 +17,9 @@ UNDETERMINED = "und"
 # many texts, which bounds the matrices a worker holds.
 SLICE_CHARS, SLICE_TEXTS = 1_000_000, 512
 
+# Different trigrams whose vectors are held at once.
+SLICE_TRIGRAMS = 16384
+
 
 @functools.cache
 def _is_letter() -> np.ndarray:
@@ -52,8 +55,12 @@ def _text_vectors(texts: list[str]) -> np.ndarray:
     kinds, at = np.unique(trigrams[inside], return_inverse=True)
     if not len(kinds):
         return np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
-    counts = np.bincount(owner[:-2][inside] * len(kinds) + at, minlength=len(texts) * len(kinds))
-    vectors = counts.reshape(len(texts), len(kinds)).astype(np.float32) @ _trigram_vectors(kinds)
+    owner, vectors = owner[:-2][inside], np.zeros((len(texts), DIMENSIONS), dtype=np.float32)
+    for first in range(0, len(kinds), SLICE_TRIGRAMS):
+        part = kinds[first : first + SLICE_TRIGRAMS]
+        here = (at >= first) & (at < first + len(part)) if len(part) < len(kinds) else slice(None)
+        counts = np.bincount(owner[here] * len(part) + at[here] - first, minlength=len(texts) * len(part))
+        vectors += counts.reshape(len(texts), len(part)).astype(np.float32) @ _trigram_vectors(part)
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 

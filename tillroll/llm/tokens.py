@@ -29,8 +29,6 @@ class TextEncoder(dict):
     def __init__(self, path: str):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        # A special token's name inside a text is ordinary text.
-        self._tokenizer.encode_special_tokens = True
 
     def __missing__(self, piece: str) -> bytes:
         ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
