@@ -48,7 +48,7 @@ def test_demand_spikes_match_brute_force(spark):
     assert got[dt.date(2023, 1, 1) + dt.timedelta(days=40)].is_spike
 
 
-def test_promotion_impact_matches_brute_force(spark):
+def test_inferred_promotions_match_brute_force(spark):
     data = _calendar()
     days = {r.sale_date: r for r in trends.promotion_days(_lines(spark, data)).collect()}
     for d, row in days.items():
@@ -58,7 +58,7 @@ def test_promotion_impact_matches_brute_force(spark):
         assert row.is_promotion == (len(around) > 14 and data[d][0] > 2 * median)
     promo = [d for d, r in days.items() if r.is_promotion]
     assert sorted(promo) == [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in (40, 41, 95)]
-    overall = {r.period: r for r in trends.promotion_impact(_lines(spark, data)).collect()}["all"]
+    overall = {r.period: r for r in trends.inferred_promotion_impact(_lines(spark, data)).collect()}["all"]
     rev = {d: n * r for d, (n, r) in data.items()}
     promo_mean = statistics.mean(rev[d] for d in promo)
     ordinary_mean = statistics.mean(v for d, v in rev.items() if d not in promo)
@@ -87,3 +87,28 @@ def test_store_outliers_use_region_fences(spark):
         assert row.outlier == ("high" if v > upper else "low" if v < lower else None)
     assert got["s6"].outlier == "high" and got["s7"].outlier == "low"
     assert F is not None
+
+
+def test_promotions_against_ordinary_days(spark):
+    start = dt.date(2023, 1, 1)
+    day = lambda i: start + dt.timedelta(days=i)
+    # Made-up revenue: about 100 a day, 300 in the first promotion, unchanged in the second, and one busy day of its own.
+    revenue = [100.0 + i % 7 for i in range(80)]
+    revenue[30:33], revenue[60] = [300.0] * 3, 900.0
+    sales = spark.createDataFrame([(day(i), r) for i, r in enumerate(revenue)], "sale_date date, total_revenue double")
+    at = lambda i: dt.datetime(2022, 12, i)
+    plans = spark.createDataFrame(
+        [
+            ("a", "moved", day(10), day(12), at(1)),
+            ("a", "moved", day(30), day(32), at(2)),
+            ("b", "weak", day(50), day(51), at(1)),
+            ("c", "reversed", day(9), day(8), at(1)),
+            ("d", "undated", day(9), None, at(1)),
+            (None, "no id", day(9), day(9), at(1)),
+        ],
+        "promotion_id string, promotion_name string, start_date date, end_date date, loaded_at timestamp",
+    )
+    found = {r.promotion_id: r for r in trends.promotion_impact(sales, trends.promotion_calendar(plans)).collect()}
+    assert set(found) == {"a", "b"} and found["a"].sale_days == 3 and found["a"].revenue == 900.0
+    assert 1.85 < found["a"].revenue_lift < 1.95 and abs(found["b"].revenue_lift) < 0.05
+    assert (found["a"].is_clear, found["b"].is_clear) == (1, 0)

@@ -587,10 +587,19 @@ def demand_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def promotion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue lift of inferred promotion days over ordinary days, per year and overall."""
+    """Revenue of each promotion in the calendar against that of ordinary days around it."""
     from tillroll.plans import trends
+    from tillroll.plans.standardize import standardize
 
-    return trends.promotion_impact(_gold(spark, source_dir).gold_lines)
+    calendar = trends.promotion_calendar(standardize(read_extract(spark, source_dir, "promotions"), "promotions"))
+    return trends.promotion_impact(_gold(spark, source_dir).gold_lines, calendar)
+
+
+def inferred_promotion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue lift of unusually busy days over ordinary days, per year and overall, without a calendar."""
+    from tillroll.plans import trends
+
+    return trends.inferred_promotion_impact(_gold(spark, source_dir).gold_lines)
 
 
 def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) -> DataFrame:
@@ -603,9 +612,11 @@ def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 28) ->
 def early_failure_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Early-failure probability of every dated line from a model trained on earlier lines."""
     from tillroll.plans import prediction
+    from tillroll.plans.standardize import standardize
 
     lake = _gold(spark, source_dir)
-    return prediction.early_failure_prediction(lake.gold_lines, lake.gold_products, lake.gold_stores, lake.gold_warranty)
+    checks = prediction.first_start(standardize(read_extract(spark, source_dir, "device_checks"), "device_checks"))
+    return prediction.early_failure_prediction(lake.gold_lines, lake.gold_products, lake.gold_stores, lake.gold_warranty, checks)
 
 
 def category_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:

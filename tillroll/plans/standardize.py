@@ -1,4 +1,4 @@
-"""Standardization of the five raw extracts.
+"""Standardization of the raw extracts.
 
 One projection per table: column names lower-cased, text normalized, dates
 parsed strictly, numbers pulled out of free text.  Nothing is dropped, so
@@ -51,6 +51,20 @@ def _rules() -> dict[str, dict[str, Callable[[], Column]]]:
             "repair_status": lambda: normalize_text("repair_status"),
             "loaded_at": lambda: F.col("loaded_at"),
         },
+        "promotions": {
+            "promotion_id": lambda: normalize_text("promotion_id"),
+            "promotion_name": lambda: normalize_text("promotion_name"),
+            "start_date": lambda: parse_date("start_date"),
+            "end_date": lambda: parse_date("end_date"),
+            "loaded_at": lambda: F.col("loaded_at"),
+        },
+        "device_checks": {
+            "sale_id": lambda: normalize_text("sale_id"),
+            "product_id": lambda: normalize_text("product_id"),
+            "start_seconds": lambda: extract_double("start_seconds"),
+            "self_test_errors": lambda: extract_double("self_test_errors"),
+            "temperature": lambda: extract_double("temperature"),
+        },
     }
 
 

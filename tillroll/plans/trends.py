@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money
+from tillroll.functions.money import money, money_sum
+from tillroll.operators.cleaning import dedupe_by_key
 
 
 def daily_activity(sales: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def promotion_days(sales: DataFrame, baseline_days: int = 28, factor: float = 2.
     )
 
 
-def promotion_impact(sales: DataFrame, baseline_days: int = 28, factor: float = 2.0) -> DataFrame:
+def inferred_promotion_impact(sales: DataFrame, baseline_days: int = 28, factor: float = 2.0) -> DataFrame:
     """Mean daily revenue on promotion days against ordinary days, per year and
     over all years ('all'); lift = promotion mean / ordinary mean - 1."""
     days = promotion_days(sales, baseline_days, factor).withColumn("year", F.year("sale_date").cast("string"))
@@ -97,6 +98,46 @@ def promotion_impact(sales: DataFrame, baseline_days: int = 28, factor: float =
     return out.withColumn("revenue_lift", lift).withColumnRenamed("year", "period")
 
 
+def promotion_calendar(std_promotions: DataFrame) -> DataFrame:
+    """The valid plan of each promotion: the latest one, if it has an id and its dates make sense."""
+    latest = dedupe_by_key(std_promotions.filter("promotion_id is not null"), ["promotion_id"], ["loaded_at desc"])
+    return latest.filter("start_date <= end_date").select("promotion_id", "promotion_name", "start_date", "end_date")
+
+
+def promotion_impact(sales: DataFrame, calendar: DataFrame, around_days: int = 28) -> DataFrame:
+    """Revenue of each promotion against what its days would have brought without one.
+
+    A day's expected revenue is the median over the ordinary days up to
+    ``around_days`` before and after it, so other promotions and single busy
+    days hardly move it.  ``revenue_lift`` is revenue / expected - 1.  It
+    ``is_clear`` if it is more than three times what ordinary days deviate by,
+    allowing for the promotion's length.  Days of overlapping promotions count
+    for each; a promotion without any sales is left out.
+    """
+    days = sales.filter("sale_date is not null").groupBy("sale_date").agg(money_sum("total_revenue").alias("revenue"))
+    # One row per promotion and day: a calendar is small however much is sold.
+    running = calendar.select("promotion_id", F.explode(F.sequence("start_date", "end_date")).alias("sale_date"))
+    busy = running.select("sale_date").distinct().withColumn("_busy", F.lit(True))
+    around = Window.orderBy(F.unix_date("sale_date")).rangeBetween(-around_days, around_days)
+    ordinary = F.when(F.col("_busy").isNull(), F.col("revenue"))
+    days = (
+        days.join(busy, "sale_date", "left")
+        .withColumn("expected", F.percentile_approx(ordinary, 0.5, 10000).over(around))
+        .withColumn("_deviation", F.abs(ordinary / F.col("expected") - 1))
+        .checkpoint()
+    )
+    # The median deviation of normally distributed values is 0.6745 standard deviations.
+    usual = F.coalesce(days.agg(F.percentile_approx("_deviation", 0.5, 10000)).scalar() / 0.6745, F.lit(0.0))
+    impact = running.join(days, "sale_date").groupBy("promotion_id").agg(
+        F.count(F.lit(1)).alias("sale_days"), F.sum("revenue").alias("revenue"), F.sum("expected").alias("expected_revenue")
+    )
+    lift = F.try_divide("revenue", "expected_revenue") - 1
+    clear = F.coalesce(lift > 3 * usual / F.sqrt("sale_days"), F.lit(False))
+    return calendar.join(impact, "promotion_id").select(
+        "*", lift.alias("revenue_lift"), clear.cast("int").alias("is_clear")
+    )
+
+
 def store_revenue_outliers(stores: DataFrame, fence: float = 1.5, accuracy: int = 10000) -> DataFrame:
     """Stores of a known region whose revenue lies beyond Tukey's fences of the
     region's store revenues (quartiles -/+ ``fence`` x IQR): 'high' or 'low'.

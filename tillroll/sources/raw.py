@@ -32,6 +32,13 @@ RAW_SCHEMAS: dict[str, StructType] = {
 }
 
 EXTRACTS: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# Extracts that only some analyses read; they are not part of the layers.
+SIDE_SCHEMAS: dict[str, StructType] = {
+    "promotions": StructType(
+        _text("promotion_id", "promotion_name", "start_date", "end_date") + [StructField("loaded_at", TimestampType(), True)]
+    ),
+    "device_checks": StructType(_text("sale_id", "product_id", "start_seconds", "self_test_errors", "temperature")),
+}
 # The extracts that grow with sales volume; the others are dimensions.
 FACT_EXTRACTS: tuple[str, ...] = ("sale_txns", "warranty_claims")
 
@@ -50,7 +57,8 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     any large extract has, and the small dimension extracts are read as they
     are, without a shuffle.
     """
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(extract_path(source_dir, name))
+    schema = RAW_SCHEMAS.get(name) or SIDE_SCHEMAS[name]
+    df = spark.read.schema(schema).parquet(extract_path(source_dir, name))
     if name not in FACT_EXTRACTS:
         return df
     try:
