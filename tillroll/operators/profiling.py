@@ -73,16 +73,19 @@ def profile_table(
     """Long profile: 'nulls' per column, 'duplicate_rows', 'duplicate_pks' and
     one 'invalid_fk' row per foreign key.  Zero counts are kept.
 
-    NULLs, rows, distinct rows and distinct keys come from a single aggregate,
-    so the table is read once for all of them; each foreign key adds one join.
+    Equal rows are counted first; NULLs, rows and distinct keys then come from
+    those counts.  So the table is read once, and with one distinct count left
+    Spark need not copy every row.  Each foreign key adds one join.
     """
     cols = df.columns
-    measures = [F.count_if(F.col(c).isNull()).alias(f"_nulls_{i}") for i, c in enumerate(cols)]
-    measures += [F.count(F.lit(1)).alias("_rows"), F.count_distinct(F.struct(*cols)).alias("_distinct_rows")]
+    copies = F.col("_copies")
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    measures = [total(F.when(F.col(c).isNull(), copies)).alias(f"_nulls_{i}") for i, c in enumerate(cols)]
+    measures += [total(copies).alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows")]
     if key is not None:
         # Wrapping the key in a struct makes count_distinct count the NULL key too.
         measures.append(F.count_distinct(F.struct(F.col(key))).alias("_distinct_keys"))
-    wide = df.agg(*measures)
+    wide = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).agg(*measures)
 
     def entry(check: str, column: str | None, violations) -> Column:
         return F.struct(

@@ -89,6 +89,6 @@ def arrival_years(raw: DataFrame) -> list[int]:
 
 
 def batches_by_arrival_year(raw: DataFrame) -> list[DataFrame]:
-    """The input split into one batch per calendar year of arrival."""
+    """The input split into one batch per calendar year of arrival, after one of the rows without an arrival time."""
     year = F.year(F.col("loaded_at"))
-    return [raw.filter(year == y) for y in arrival_years(raw)]
+    return [raw.filter(year.isNull()), *[raw.filter(year == y) for y in arrival_years(raw)]]
