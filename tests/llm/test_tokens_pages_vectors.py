@@ -1,6 +1,7 @@
 """Token files, packing, archives, URL rules and vector search, on small made-up rows."""
 
 import base64
+import datetime as dt
 import hashlib
 import os
 import random
@@ -152,3 +153,16 @@ def test_search_matches_brute_force(spark):
     }
     assert got == expected
     assert top_k(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_archive_dates_are_utc(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        write_archives(spark.createDataFrame([(1, "http://a.b/", "x")], "page_id long, url string, html string"), f"{scratch}/warc")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    lines = [r.value for r in spark.read.text(f"{scratch}/warc").collect() if r.value.startswith("WARC-Date: ")]
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert len(lines) == 3
+    assert all(abs(now - dt.datetime.strptime(x.strip(), "WARC-Date: %Y-%m-%dT%H:%M:%SZ")) < dt.timedelta(minutes=5) for x in lines)

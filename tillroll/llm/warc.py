@@ -55,7 +55,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     pages = pages.withColumn("digest", payload_digest(F.col("html"))).join(revisits, ["page_id", "digest"], "left")
     uri = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
-    common = {"WARC-Date": F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"), "WARC-Target-URI": uri}
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+    common = {"WARC-Date": F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'"), "WARC-Target-URI": uri}
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_LINE}Content-Type: text/html; charset=utf-8{_LINE}Content-Length: "),
         F.octet_length("html"),
