@@ -7,6 +7,9 @@ import os
 
 import pytest
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from tillroll import jobs
 from tillroll.operators import dedupe_by_key
 from tillroll.plans.lake import RetailLake
@@ -81,17 +84,19 @@ def test_layer_jobs_rerun_to_the_same_tables(spark, sample_dir, scratch):
     assert len(refresh) == 15
 
 
-def test_blocked_paths_give_the_same_gold_tables(spark, data_dir):
+def test_ranges_give_what_plain_windows_give(spark, data_dir):
     from tillroll.plans import analyses, gold
 
     lake = RetailLake(spark, _source(data_dir))
     sales, products, stores = lake.silver_sales.checkpoint(), lake.silver_products.checkpoint(), lake.silver_stores
-    plain = _rows(gold.gold_sales(sales, products, max_day_lines=None))
-    assert _rows(gold.gold_sales(sales, products, max_day_lines=20)) == plain
     lines = gold.gold_lines(sales, products)
-    assert _rows(gold.gold_stores(stores, lines, max_region_stores=3)) == _rows(
-        gold.gold_stores(stores, lines, max_region_stores=None)
-    )
-    assert _rows(analyses.product_revenue_rank(lines, products, max_category_products=3)) == _rows(
-        analyses.product_revenue_rank(lines, products, max_category_products=None)
-    )
+    day = Window.partitionBy("sale_date").orderBy("sale_id", "product_id").rowsBetween(-6, 0)
+    rolling = F.sum(F.col("total_revenue").cast("decimal(30,2)")).over(day).cast("double")
+    assert _rows(gold.gold_sales(sales, products, range_lines=20)) == _rows(lines.withColumn("rolling", rolling))
+
+    def ranked(table, group, measure, rank):
+        plain = F.rank().over(Window.partitionBy(group).orderBy(F.col(measure).desc_nulls_last()))
+        assert _rows(table) == _rows(table.withColumn(rank, plain))
+
+    ranked(gold.gold_stores(stores, lines, range_stores=3), "store_region", "total_store_revenue", "rank_by_region")
+    ranked(analyses.product_revenue_rank(lines, products, range_products=3), "category_id", "revenue", "rank_in_category")

@@ -36,6 +36,13 @@ def test_split_duplicates_keeps_multiplicity(spark):
     assert sorted(map(tuple, dups.collect())) == [("k", "a")] * 3 + [("k", "b")]
 
 
+def test_split_duplicates_of_a_hot_row(spark):
+    df = spark.range(25_001).selectExpr("cast(null as string) key", "if(id = 7, 'b', 'a') v")
+    survivors, dups = split_duplicates(df, ["key"], ["v"])
+    assert [tuple(r) for r in survivors.collect()] == [(None, "a")]
+    assert {r.v: r["count"] for r in dups.groupBy("v").count().collect()} == {"a": 24_999, "b": 1}
+
+
 def test_median_fill(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, None)], "id int, price double")
     got = {r.id: r.price for r in impute_median(df, "price", round_half_up_cents).collect()}

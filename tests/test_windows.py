@@ -1,4 +1,4 @@
-"""The blocked trailing window equals the plain window on every row."""
+"""The trailing window in ranges equals the plain window on every row."""
 
 import random
 
@@ -24,23 +24,23 @@ def _expected(df):
     return {(r.g, r.k): r.s for r in df.withColumn("s", F.sum("v").over(w)).collect()}
 
 
-def test_blocked_equals_plain(spark):
+def test_ranges_equal_plain(spark):
     df = _table(spark)
     expected = _expected(df)
     for block in (7, 10, 64, 1000):
-        got = trailing_rows_sum(df, ["g"], ["k"], F.col("v"), "s", preceding=6, max_group_rows=block)
+        got = trailing_rows_sum(df, ["g"], ["k"], F.col("v"), "s", preceding=6, rows=324, range_rows=block)
         rows = got.collect()
         assert len(rows) == len(expected)
         assert {(r.g, r.k): r.s for r in rows} == expected
 
 
-def test_block_smaller_than_frame(spark):
+def test_range_smaller_than_frame(spark):
     df = _table(spark)
-    got = trailing_rows_sum(df, ["g"], ["k"], F.col("v"), "s", preceding=6, max_group_rows=2)
+    got = trailing_rows_sum(df, ["g"], ["k"], F.col("v"), "s", preceding=6, rows=324, range_rows=2)
     assert {(r.g, r.k): r.s for r in got.collect()} == _expected(df)
 
 
-def test_blocked_rank_equals_window_rank(spark):
+def test_rank_in_ranges_equals_window_rank(spark):
     from tillroll.operators.windows import rank_desc
 
     rng = random.Random(5)
@@ -52,6 +52,6 @@ def test_blocked_rank_equals_window_rank(spark):
     w = Window.partitionBy("g").orderBy(F.col("rev").desc_nulls_last())
     expected = {(r.g, r.id): r.r for r in df.withColumn("r", F.rank().over(w)).collect()}
     for block in (5, 50, 10_000):
-        got = rank_desc(df, ["g"], "rev", "r", max_group_rows=block).collect()
+        got = rank_desc(df, ["g"], "rev", "r", range_rows=block).collect()
         assert len(got) == len(expected)
         assert {(r.g, r.id): r.r for r in got} == expected

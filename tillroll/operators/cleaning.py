@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Copies of a row that are expanded at once.
+COPIES_BLOCK = 10_000
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -61,21 +63,21 @@ def split_duplicates(
 ) -> tuple[DataFrame, DataFrame]:
     """Return ``(survivors, duplicates)`` with survivors exactly as ``dedupe_by_key``.
 
-    Exact copies are first collapsed into one row with a count (a partial
-    aggregate, so a hot group of copies shrinks before it is shuffled); the
-    survivor is chosen among distinct versions, and every other occurrence is
-    expanded back so the duplicates keep their multiplicity.
+    Equal rows are counted, each survivor as minus one; what remains is
+    surplus and keeps its multiplicity.  Counts are added up before the
+    shuffle, so neither a key nor a row repeated millions of times piles up in
+    one task.  Large counts are expanded in blocks, spread over the tasks.
     """
     cols = df.columns
-    versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    w = Window.partitionBy(*keys).orderBy(*survivor_order(df, keys, order))
-    ranked = versions.withColumn("_dedupe_rn", F.row_number().over(w))
-    survivors = ranked.filter(F.col("_dedupe_rn") == 1).select(*cols)
-    surplus = F.when(F.col("_dedupe_rn") == 1, F.col("_copies") - 1).otherwise(F.col("_copies"))
+    survivors = dedupe_by_key(df, keys, order)
+    signed = df.withColumn("_n", F.lit(1)).unionByName(survivors.withColumn("_n", F.lit(-1)))
+    surplus = signed.groupBy(*cols).agg(F.sum("_n").alias("_surplus")).filter(F.col("_surplus") > 0)
+    block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_surplus") - 1, F.lit(COPIES_BLOCK).cast("long")))
+    copies = F.least(F.col("_surplus") - F.col("_from"), F.lit(COPIES_BLOCK)).cast("int")
     duplicates = (
-        ranked.withColumn("_surplus", surplus)
-        .filter(F.col("_surplus") > 0)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_surplus"))))
+        surplus.withColumn("_from", block)
+        .hint("rebalance")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
         .select(*cols)
     )
     return survivors, duplicates

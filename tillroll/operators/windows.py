@@ -8,6 +8,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Rows that a range of a large table holds, on average.
+RANGE_ROWS = 2_000_000
+
+
+def _in_ranges(df: DataFrame, order: Sequence[Column], rows: int, range_rows: int) -> DataFrame:
+    """``df`` cut into contiguous ranges of about equal size, numbered in ``order`` by ``_range``.
+
+    Spark samples the rows to place the cuts.  There is a range for every
+    ``range_rows`` of the ``rows``, but at least one per core.  The result is
+    checkpointed, so every later read sees the same ranges.
+    """
+    ranges = max(-(-rows // range_rows), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
 def trailing_rows_sum(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -15,7 +30,8 @@ def trailing_rows_sum(
     value: Column,
     out: str,
     preceding: int = 6,
-    max_group_rows: int | None = None,
+    rows: int | None = None,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Sum of ``value`` over the row and up to ``preceding`` rows before it in
     ``order_by`` order (ascending) inside each ``partition_by`` group.
@@ -23,81 +39,38 @@ def trailing_rows_sum(
     NULL values are skipped; an all-NULL frame gives NULL; NULL group values
     form one group.  ``order_by`` must order the rows of a group totally.
 
-    A plain window sends each group to one task.  With ``max_group_rows`` the
-    input is first checkpointed to the shared checkpoint folder and groups
-    larger than that take ``blocked_trailing_sum``, which spreads them over
-    many tasks with the same result.  With no ``partition_by`` the window
-    spans the whole input in one task, which is only meant for inputs already
-    reduced to one row per day.
+    Without ``rows`` this is a plain window, which sends each group to one
+    task; it suits groups that are known to be small, such as one row per day.
+    With ``rows``, about how many rows ``df`` has, groups may have any size:
+
+    1. The rows are cut into ranges by group and order.
+    2. The last ``preceding`` rows before each range are copied into it, from
+       as many earlier ranges as that takes.
+    3. The window runs inside each range; the copies are dropped.
     """
     order = [F.col(c).asc() for c in order_by]
-    if not partition_by or max_group_rows is None:
+    if rows is None:
         w = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(-preceding, 0)
         return df.withColumn(out, F.sum(value).over(w))
 
-    cols = df.columns
-    keyed = df.withColumn("_group", F.struct(*partition_by)).withColumn("_value", value).checkpoint()
-    sizes = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_group_rows"))
-    # Hot groups hold more than max_group_rows rows each, so there are at most
-    # rows / max_group_rows of them: a bounded table to broadcast.
-    hot_groups = sizes.filter(F.col("_group_rows") > max_group_rows).select("_group")
-    w = Window.partitionBy("_group").orderBy(*order).rowsBetween(-preceding, 0)
-    if hot_groups.isEmpty():
-        return keyed.withColumn(out, F.sum("_value").over(w)).select(*cols, out)
-
-    hot_groups = F.broadcast(hot_groups)
-    plain = keyed.join(hot_groups, "_group", "left_anti").withColumn(out, F.sum("_value").over(w))
-    hot = blocked_trailing_sum(keyed.join(hot_groups, "_group", "left_semi"), order_by, out, preceding, max_group_rows)
-    return plain.select(*cols, out).unionByName(hot.select(*cols, out))
-
+    keys = [*partition_by, *order_by]
+    ranged = _in_ranges(df.withColumn("_value", value), [F.col(c).asc() for c in keys], rows, range_rows)
 
-def blocked_trailing_sum(
-    df: DataFrame, order_by: Sequence[str], out: str, preceding: int, block_rows: int
-) -> DataFrame:
-    """The trailing sum of ``_value`` inside each ``_group``, for groups too
-    large for one task.
-
-    1. A range partition on (group, order) cuts every group into contiguous
-       ranges, checkpointed with their range ids so every later read sees the
-       same ranges.  A row number inside each range plus the sizes of the
-       earlier ranges (one small row per range) gives each row its exact
-       position in its group.
-    2. Positions cut the group into blocks of ``block_rows`` rows.  The last
-       ``preceding`` rows of each block are copied into the next block as
-       context, so every frame lies inside one block.
-    3. The window runs per block; context rows are dropped.
-
-    Every shuffle is keyed by a range or a block, so no task holds more than
-    about ``block_rows`` rows however large a group is.
-    """
-    spark = df.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # A block at least as long as the frame takes all its context from one block.
-    block_rows = max(block_rows, preceding)
-    order = [F.col(c).asc() for c in order_by]
-    ranged = (
-        df.repartitionByRange(ranges, F.col("_group"), *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # One narrow row per range: the places of its first row and of the next range's.
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    end = F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0))
+    places = sizes.select("_range", end.alias("_end"), (end - F.col("_n")).alias("_start"))
+    wanted = places.filter(F.col("_start") > 0).select(
+        F.col("_range").alias("_next"),
+        F.explode(F.sequence(F.greatest(F.col("_start") - preceding, F.lit(0)), F.col("_start") - 1)).alias("_place"),
     )
+    from_end = F.row_number().over(Window.partitionBy("_range").orderBy(*[F.col(c).desc() for c in keys]))
+    last = ranged.withColumn("_from_end", from_end).filter(F.col("_from_end") <= preceding).join(places, "_range")
+    context = last.withColumn("_place", F.col("_end") - F.col("_from_end")).join(wanted, "_place").withColumn("_range", F.col("_next"))
 
-    local = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_group", "_range").orderBy(*order))
-    )
-    range_rows = ranged.groupBy("_group", "_range").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = range_rows.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    ranked = local.join(starts, ["_group", "_range"]).withColumn("_row", F.col("_start") + F.col("_pos") - 1)
-
-    block = F.floor(F.col("_row") / F.lit(block_rows))
-    body = ranked.withColumns({"_block": block, "_context": F.lit(False)})
-    context = ranked.filter(F.col("_row") % F.lit(block_rows) >= F.lit(block_rows - preceding)).withColumns(
-        {"_block": block + 1, "_context": F.lit(True)}
-    )
-    w = Window.partitionBy("_group", "_block").orderBy("_row").rowsBetween(-preceding, 0)
-    return (
-        body.unionByName(context)
-        .withColumn(out, F.sum("_value").over(w))
-        .filter(~F.col("_context"))
-    )
+    both = ranged.withColumn("_copy", F.lit(False)).unionByName(context.select(*ranged.columns, F.lit(True).alias("_copy")))
+    w = Window.partitionBy("_range", *partition_by).orderBy(*order).rowsBetween(-preceding, 0)
+    return both.withColumn(out, F.sum("_value").over(w)).filter(~F.col("_copy")).select(*df.columns, out)
 
 
 def trailing_days_sum(
@@ -117,57 +90,27 @@ def trailing_days_sum(
     return df.withColumn(out, F.sum(value).over(w))
 
 
-def rank_desc(
-    df: DataFrame, partition_by: Sequence[str], measure: str, out: str, max_group_rows: int | None = None
-) -> DataFrame:
+def rank_desc(df: DataFrame, partition_by: Sequence[str], measure: str, out: str, range_rows: int = RANGE_ROWS) -> DataFrame:
     """Rank by ``measure`` descending inside a partition; ties share a rank and
     leave gaps; NULL measures rank last.  NULL partition values form one group.
 
-    With ``max_group_rows`` the input is checkpointed and groups larger than
-    that are ranked by ``blocked_rank`` instead of one task per group.
-    """
-    w = Window.partitionBy(*partition_by).orderBy(F.col(measure).desc_nulls_last())
-    if max_group_rows is None:
-        return df.withColumn(out, F.rank().over(w))
-
-    cols = df.columns
-    keyed = df.withColumn("_group", F.struct(*partition_by)).checkpoint()
-    sizes = keyed.groupBy("_group").agg(F.count(F.lit(1)).alias("_group_rows"))
-    # At most rows / max_group_rows groups can be larger than max_group_rows.
-    hot_groups = sizes.filter(F.col("_group_rows") > max_group_rows).select("_group")
-    if hot_groups.isEmpty():
-        return keyed.withColumn(out, F.rank().over(w)).select(*cols, out)
-    hot_groups = F.broadcast(hot_groups)
-    plain = keyed.join(hot_groups, "_group", "left_anti").withColumn(out, F.rank().over(w))
-    hot = blocked_rank(keyed.join(hot_groups, "_group", "left_semi"), measure, out)
-    return plain.select(*cols, out).unionByName(hot.select(*cols, out))
-
-
-def blocked_rank(df: DataFrame, measure: str, out: str) -> DataFrame:
-    """``rank()`` by ``measure`` descending (NULLs last) inside each ``_group``,
-    for groups too large for one task.
-
     A row's rank is one plus the number of rows of its group ranked strictly
-    before its value.  Rows are first counted per distinct value (a partial
-    aggregate); the values are range-partitioned in rank order and
-    checkpointed with their range ids; a running count inside each range plus
-    the totals of the earlier ranges gives the rows before each value, which
-    joins back to the rows on (group, value).
+    before its value, so groups may have any size.  The rows are checkpointed
+    and counted per distinct value; the values are cut into ranges in rank
+    order.  A running count inside each range plus the totals of the earlier
+    ranges gives the rows before each value, which joins back to the rows.
     """
-    spark = df.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    value = F.struct(F.col(measure)).alias("_value")
+    keyed = df.withColumns({"_group": F.struct(*partition_by), "_value": F.struct(measure)}).checkpoint()
     order = F.col("_value").getField(measure).desc_nulls_last()
-    counts = df.groupBy("_group", value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(ranges, F.col("_group"), order).withColumn(
-        "_range", F.spark_partition_id()
-    ).checkpoint()
-    inside = Window.partitionBy("_group", "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
-    totals = ranged.groupBy("_group", "_range").agg(F.sum("_n").alias("_range_rows"))
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.withColumn("_start", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0))).drop("_range_rows")
+    counts = keyed.groupBy("_group", "_value").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = _in_ranges(counts, [F.col("_group").asc(), order], keyed.count(), range_rows)
+
+    earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda column, w: F.coalesce(F.sum(column).over(earlier(w)), F.lit(0))
+    local = ranged.withColumn("_before", before("_n", Window.partitionBy("_group", "_range").orderBy(order)))
+    totals = ranged.groupBy("_group", "_range").agg(F.sum("_n").alias("_rows"))
+    starts = totals.select("_group", "_range", before("_rows", Window.partitionBy("_group").orderBy("_range")).alias("_start"))
     ranks = local.join(starts, ["_group", "_range"]).select(
         "_group", "_value", (F.col("_start") + F.col("_before") + 1).cast("int").alias(out)
     )
-    return df.withColumn("_value", F.struct(F.col(measure))).join(ranks, ["_group", "_value"])
+    return keyed.join(ranks, ["_group", "_value"]).select(*df.columns, out)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import money, money_avg, money_sum
-from tillroll.operators.windows import rank_desc, trailing_days_sum, trailing_rows_sum
+from tillroll.operators.windows import RANGE_ROWS, rank_desc, trailing_days_sum, trailing_rows_sum
 
 
 def _products_with_category(products: DataFrame, category: DataFrame) -> DataFrame:
@@ -209,17 +209,16 @@ def category_yearly_revenue(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def product_revenue_rank(sales: DataFrame, products: DataFrame, max_category_products: int | None = 2_000_000) -> DataFrame:
+def product_revenue_rank(sales: DataFrame, products: DataFrame, range_products: int = RANGE_ROWS) -> DataFrame:
     """Products ranked by revenue inside their category, with their share of
-    the category's revenue.  Sales are aggregated per product first; a
-    category with more than ``max_category_products`` products is ranked by
-    the blocked rank."""
+    the category's revenue.  Sales are aggregated per product first, and the
+    products are ranked in ranges of about ``range_products``."""
     per_product = sales.groupBy("product_id").agg(
         F.sum("quantity").cast("bigint").alias("units"), F.sum(money("total_revenue")).alias("_rev")
     )
     df = per_product.join(products.select("product_id", "category_id"), "product_id")
     df = df.withColumn("revenue", F.col("_rev").cast("double"))
-    df = rank_desc(df, ["category_id"], "revenue", "rank_in_category", max_group_rows=max_category_products)
+    df = rank_desc(df, ["category_id"], "revenue", "rank_in_category", range_rows=range_products)
     cat_total = df.groupBy("category_id").agg(F.sum("_rev").alias("_cat_rev"))
     df = df.join(cat_total, "category_id", "left")
     share = F.when(F.col("_cat_rev") != 0, F.col("_rev").cast("double") / F.col("_cat_rev").cast("double"))

@@ -17,7 +17,7 @@ from tillroll.functions.labels import price_bucket, revenue_bucket, txn_type
 from tillroll.functions.money import MONEY, MONEY_TOTAL, UNIT_PRICE, money_sum
 from tillroll.functions.regions import store_region
 from tillroll.operators.joins import join_to_keys
-from tillroll.operators.windows import rank_desc, trailing_rows_sum
+from tillroll.operators.windows import RANGE_ROWS, rank_desc, trailing_rows_sum
 from tillroll.plans.silver import SILVER_SALES_COLUMNS, SILVER_WARRANTY_COLUMNS
 
 EARLY_FAILURE_DAYS = 90
@@ -33,11 +33,6 @@ def line_revenue(quantity: Column, price: Column) -> Column:
     return (quantity.cast(DecimalType(10, 0)) * price.try_cast(UNIT_PRICE)).cast(MONEY_TOTAL)
 
 
-# Sale dates with more lines than this take the blocked trailing window, so no
-# single task ranks more than about this many lines.
-MAX_DAY_LINES = 2_000_000
-
-
 def _priced(sales: DataFrame, products: DataFrame) -> DataFrame:
     prices = products.select(F.col("product_id").alias("_priced_id"), F.col("price").alias("_unit_price"))
     return join_to_keys(sales, "product_id", prices, "_priced_id").withColumn(
@@ -67,16 +62,17 @@ def gold_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def gold_sales(
-    sales: DataFrame, products: DataFrame, rolling_rows: int = 7, max_day_lines: int | None = MAX_DAY_LINES
+    sales: DataFrame, products: DataFrame, rolling_rows: int = 7, lines: int | None = None, range_lines: int = RANGE_ROWS
 ) -> DataFrame:
     """The Gold sales table: ``gold_lines`` plus a trailing sum over up to
     ``rolling_rows`` lines of the same sale date, ordered by
     (sale_id, product_id).  No product columns are kept.
 
-    Lines of a date (or the undated lines) beyond ``max_day_lines`` are summed
-    by the blocked window, so a promotion day or a large undated group is
-    spread over many tasks; the lines are checkpointed first, so building
-    this table runs a job."""
+    The lines are summed in ranges of about ``range_lines``, so a promotion day
+    or a large undated group is spread over many tasks.  The ranges are
+    checkpointed, so building this table runs a job.  ``lines`` is about how many
+    there are; without it ``sales`` is counted first, which costs little for a
+    stored table."""
     df = trailing_rows_sum(
         _priced(sales, products),
         ["sale_date"],
@@ -84,7 +80,8 @@ def gold_sales(
         F.col("_revenue"),
         "_rolling",
         preceding=rolling_rows - 1,
-        max_group_rows=max_day_lines,
+        rows=sales.count() if lines is None else lines,
+        range_rows=range_lines,
     )
     return df.select(
         *SILVER_SALES_COLUMNS,
@@ -108,18 +105,13 @@ def store_revenue(sales: DataFrame) -> DataFrame:
     return sales.groupBy("store_id").agg(money_sum("total_revenue").alias("total_store_revenue"))
 
 
-# Regions (or categories) with more members than this are ranked by the
-# blocked rank, so no single task sorts more than about this many rows.
-MAX_RANK_GROUP_ROWS = 2_000_000
-
-
-def gold_stores(stores: DataFrame, sales: DataFrame, max_region_stores: int | None = MAX_RANK_GROUP_ROWS) -> DataFrame:
+def gold_stores(stores: DataFrame, sales: DataFrame, range_stores: int = RANGE_ROWS) -> DataFrame:
     """Silver stores plus region, net revenue (NULL without sales) and the
     revenue rank inside the region, NULL regions ranked as one group.  The
     stores are checkpointed before ranking, so building this table runs a
     job."""
     df = stores.withColumn("store_region", store_region("country")).join(store_revenue(sales), "store_id", "left")
-    df = rank_desc(df, ["store_region"], "total_store_revenue", "rank_by_region", max_group_rows=max_region_stores)
+    df = rank_desc(df, ["store_region"], "total_store_revenue", "rank_by_region", range_rows=range_stores)
     return df.select(
         "store_id", "store_name", "city", "country", "store_region", "total_store_revenue", "rank_by_region"
     )
@@ -169,7 +161,6 @@ __all__ = [
     "gold_sales",
     "gold_stores",
     "gold_warranty",
-    "MAX_RANK_GROUP_ROWS",
     "line_revenue",
     "line_total",
     "percent_half_up",
