@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll import jobs
 from tillroll.plans.lake import RetailLake
 from tillroll.plans.upserts import ClaimsMerge, SalesMerge, arrival_years, batches_by_arrival_year
+from tillroll.plans.refresh import current_refresh
 from tillroll.session import default_lake_root
 from tillroll.sources.layers import read_table
 from tillroll.sources.raw import EXTRACTS, read_extract, stream_extract
@@ -169,10 +170,11 @@ def test_analyses_read_stored_gold_after_a_refresh(spark, sample_dir, scratch):
     after = jobs.category_revenue(spark, source)
     assert _rows(after.select(exact)) == before
     assert all("/gold/" in path for path in after.inputFiles())
-    stored = read_table(spark, default_lake_root(spark, source), "analyses", "category_revenue")
+    refreshed = current_refresh(spark, default_lake_root(spark, source))
+    stored = read_table(spark, refreshed, "analyses", "category_revenue")
     assert _rows(stored.select(exact)) == before
     names = ["store_vs_region", "product_age_performance", "early_failure_risk", "daily_revenue", "revenue_momentum"]
-    assert all(read_table(spark, default_lake_root(spark, source), "analyses", n).count() for n in names)
+    assert all(read_table(spark, refreshed, "analyses", n).count() for n in names)
 
 
 def test_stored_gold_is_left_when_it_no_longer_fits(spark, sample_dir, scratch, monkeypatch):
@@ -194,9 +196,11 @@ def test_stored_gold_is_left_when_it_no_longer_fits(spark, sample_dir, scratch,
     pq.write_table(pa.Table.from_pylist([line], schema), os.path.join(folder, "part-2.parquet"))
     assert jobs.daily_revenue(spark, source).count() == sold + 1
 
-    # A refresh that stops halfway leaves no Gold to answer from.
+    # Readers keep the Gold of the last whole refresh while another runs, and if it stops halfway.
     jobs.full_refresh(spark, source)
     assert from_stored()
+    reader = jobs.product_age_performance(spark, source)
+    answer = _rows(reader)
 
     def stop(*_):
         raise RuntimeError("stopped")
@@ -204,4 +208,9 @@ def test_stored_gold_is_left_when_it_no_longer_fits(spark, sample_dir, scratch,
     monkeypatch.setattr("tillroll.plans.refresh.gold.gold_stores", stop)
     with pytest.raises(RuntimeError):
         jobs.full_refresh(spark, source)
-    assert not from_stored()
+    assert from_stored()
+    assert _rows(jobs.product_age_performance(spark, source)) == answer
+    monkeypatch.undo()
+    jobs.full_refresh(spark, source)
+    assert _rows(reader) == answer
+    assert not set(reader.inputFiles()) & set(jobs.product_age_performance(spark, source).inputFiles())

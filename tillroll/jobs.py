@@ -34,9 +34,8 @@ def _gold(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = No
     derived from the extracts if there was none, it did not finish, the extracts
     have changed since, or its product ages are those of another year."""
     root = default_lake_root(spark, source_dir) if spark.conf.get("spark.checkpoint.dir", None) else None
-    if root is None or not _refresh.stored_gold_fits(spark, source_dir, root, as_of):
-        return RetailLake(spark, source_dir, as_of)
-    return StoredLake(spark, source_dir, root)
+    stored = root and _refresh.fitting_refresh(spark, source_dir, root, as_of)
+    return StoredLake(spark, source_dir, stored) if stored else RetailLake(spark, source_dir, as_of)
 
 
 def _root(spark: SparkSession, source_dir: str, lake_root: str | None) -> str:
@@ -71,10 +70,7 @@ def standardize_claims(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Silver and Gold tables, written and read back --------------------------------
 def _write(spark, source_dir, lake_root, layer, table, df) -> DataFrame:
-    root = _root(spark, source_dir, lake_root)
-    if layer == "gold":
-        _refresh.void_stored_gold(spark, root)
-    return write_table(df, root, layer, table)
+    return write_table(df, _root(spark, source_dir, lake_root), layer, table)
 
 
 def silver_category(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -703,6 +699,6 @@ def load_quality_watch(spark: SparkSession, source_dir: str) -> DataFrame:
 def gold_analyses(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Answer the six analyses from stored Gold, built first if there is none that fits the extracts, and store them."""
     root = _root(spark, source_dir, lake_root)
-    if not _refresh.stored_gold_fits(spark, source_dir, root):
+    if not _refresh.fitting_refresh(spark, source_dir, root):
         _refresh.full_refresh(spark, source_dir, root)
-    return _refresh.store_analyses(StoredLake(spark, source_dir, root), root)
+    return _refresh.store_analyses(StoredLake(spark, source_dir, _refresh.current_refresh(spark, root)), root)

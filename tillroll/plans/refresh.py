@@ -1,14 +1,17 @@
 """Persisted layers: Bronze ingest and the full Bronze -> Silver -> Gold refresh.
 
-Every table is overwritten as a whole and read back from storage before the
-next step uses it, so each layer starts from files instead of the lineage of
-the one before, and a rerun after a stop at any point rewrites the same
-contents.
+Every table is written as a whole and read back from storage before the next
+step uses it, so each layer starts from files instead of the lineage of the one
+before.  A full refresh writes to a new folder, and readers turn to it only once
+all of it is there.  Folders of earlier refreshes stay, for readers that are not
+done with them; remove them by the storage's own rules.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ from tillroll.plans.standardize import (
     standardize_sales,
     standardize_stores,
 )
-from tillroll.sources.layers import has_table, read_table, write_table
+from tillroll.sources.layers import current_version, read_table, switch_to, write_table
 from tillroll.sources.raw import EXTRACTS, extract_files, read_extract
 
 # Layer table name of each raw extract.
@@ -40,30 +43,32 @@ LAYER_TABLE = {
 # Layer and name of the table that lists what a refresh stored.
 REFRESH_REPORT = ("reports", "refresh")
 # Layer and name of the table that lists the extract files and the year of the
-# product ages that stored Gold was made from; empty while Gold is not whole.
+# product ages that a refresh was made from.
 REFRESH_SOURCES = ("reports", "refresh_sources")
+# Each refresh writes to a new folder; this pointer names the last whole one.
+REFRESHES = "refreshes"
 
 
 def _sources(spark: SparkSession, source_dir: str, as_of: dt.date | str | None) -> DataFrame:
     return extract_files(spark, source_dir).withColumn("age_year", F.year(gold.as_of_column(as_of)))
 
 
-def void_stored_gold(spark: SparkSession, root: str) -> None:
-    """Note that the Gold tables under ``root`` no longer are those of one whole refresh."""
-    if has_table(spark, root, *REFRESH_SOURCES):
-        nothing = spark.createDataFrame([], read_table(spark, root, *REFRESH_SOURCES).schema)
-        write_table(nothing, root, *REFRESH_SOURCES)
+def current_refresh(spark: SparkSession, root: str) -> str | None:
+    """Folder with the layers of the last whole refresh under ``root``, if there was one."""
+    version = current_version(spark, root, REFRESHES)
+    return version and os.path.join(root, REFRESHES, version)
 
 
-def stored_gold_fits(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str | None = None) -> bool:
-    """Whether a whole refresh made the Gold under ``root`` from the extracts as
-    they are now, with the product ages of ``as_of``."""
-    if not has_table(spark, root, *REFRESH_SOURCES):
-        return False
-    stored = read_table(spark, root, *REFRESH_SOURCES).withColumn("side", F.lit(1))
+def fitting_refresh(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str | None = None) -> str | None:
+    """The same folder, if that refresh was made from the extracts as they are
+    now, with the product ages of ``as_of``."""
+    folder = current_refresh(spark, root)
+    if folder is None:
+        return None
+    stored = read_table(spark, folder, *REFRESH_SOURCES).withColumn("side", F.lit(1))
     now = _sources(spark, source_dir, as_of).withColumn("side", F.lit(-1))
     sides = stored.unionByName(now).groupBy("path", "length", "modificationTime", "age_year").agg(F.sum("side").alias("side"))
-    return sides.where("side != 0").isEmpty()
+    return folder if sides.where("side != 0").isEmpty() else None
 
 
 def _count(df: DataFrame, **labels: str) -> DataFrame:
@@ -137,9 +142,11 @@ class RefreshResult:
 def full_refresh(
     spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str | None = None
 ) -> RefreshResult:
-    """Rebuild Bronze, Silver and Gold under ``root`` in layer order, then run
-    the six analyses on the stored Gold and store them under ``analyses``."""
-    void_stored_gold(spark, root)
+    """Rebuild Bronze, Silver and Gold in layer order in a new folder under
+    ``root``, run the six analyses on the stored Gold and store them under
+    ``analyses`` there, then make that folder the current one."""
+    version = uuid.uuid4().hex
+    lake_root, root = root, os.path.join(root, REFRESHES, version)
     as_of = as_of or spark.range(1).select(F.current_date()).first()[0]
     # Listed before the extracts are read, so files that arrive meanwhile count as new.
     sources = _sources(spark, source_dir, as_of).checkpoint()
@@ -189,6 +196,6 @@ def full_refresh(
 
     stored = {name: write_table(df, root, "analyses", name) for name, df in six_analyses(g_category, g_products, g_sales, g_stores, g_warranty).items()}
     tables = write_table(report, root, *REFRESH_REPORT)
-    # Written last: jobs read stored Gold only after a whole refresh.
     write_table(sources, root, *REFRESH_SOURCES)
+    switch_to(spark, lake_root, REFRESHES, version)
     return RefreshResult(tables=tables, analyses=stored)

@@ -3,6 +3,9 @@
 Writes replace the table as a whole, so a rerun after a stop leaves the same
 contents.  Reading the table back right after writing cuts the lineage, so
 later steps start from stored files instead of recomputing earlier layers.
+
+Tables that must change together go to a new folder each time, and a pointer
+tells readers which folder is current.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def layer_path(root: str, layer: str, table: str) -> str:
@@ -47,3 +51,19 @@ def has_table(spark: SparkSession, root: str, layer: str, table: str) -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def switch_to(spark: SparkSession, root: str, pointer: str, version: str) -> None:
+    """Make ``version`` the one that ``pointer`` names.
+
+    Each switch adds one small file, which readers see whole or not at all.
+    """
+    row = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("since"))
+    row.coalesce(1).write.mode("append").parquet(layer_path(root, "current", pointer))
+
+
+def current_version(spark: SparkSession, root: str, pointer: str) -> str | None:
+    """The version that ``pointer`` was last switched to, if any."""
+    if not has_table(spark, root, "current", pointer):
+        return None
+    return read_table(spark, root, "current", pointer).agg(F.max_by("version", "since")).first()[0]
