@@ -2,9 +2,12 @@
 
 import base64
 import datetime as dt
+import glob
+import gzip
 import hashlib
 import os
 import random
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -155,6 +158,30 @@ def test_search_matches_brute_force(spark):
     assert top_k(table.limit(0), table.limit(0)).count() == 0
 
 
+def _archive(path):
+    """Lines of all archive files in a folder."""
+    return [x for name in glob.glob(f"{path}/part-*") for x in gzip.open(name, "rt", newline="").read().split("\r\n")]
+
+
+def test_each_archived_record_can_be_read_alone(spark, scratch):
+    long = "".join(chr(97 + i * i % 26) for i in range(1000)) * 17_000
+    pages = [(1, "http://a.b/1", "one\0\n"), (2, "http://a.b/2", long), (3, "http://a.b/3", "été 你好")]
+    write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{scratch}/warc")
+    records = []
+    for name in glob.glob(f"{scratch}/warc/part-*"):
+        rest = open(name, "rb").read()
+        while rest:
+            member = zlib.decompressobj(31)
+            records.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    # The long page takes two members, every other record one.
+    assert len(records) == 10 and sum(r.startswith(b"WARC/1.1\r\n") for r in records) == 9
+    assert sum(r.endswith(b"\r\n\r\n") for r in records) == 9
+    captures = assemble_captures(read_records(spark, f"{scratch}/warc")).collect()
+    assert {r.target_uri: bytes(r.response.payload).decode() for r in captures} == {url: html for _, url, html in pages}
+
+
 def test_archive_dates_are_utc(spark, scratch):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
@@ -162,7 +189,7 @@ def test_archive_dates_are_utc(spark, scratch):
         write_archives(spark.createDataFrame([(1, "http://a.b/", "x")], "page_id long, url string, html string"), f"{scratch}/warc")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    lines = [r.value for r in spark.read.text(f"{scratch}/warc").collect() if r.value.startswith("WARC-Date: ")]
+    lines = [x for x in _archive(f"{scratch}/warc") if x.startswith("WARC-Date: ")]
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     assert len(lines) == 3
     assert all(abs(now - dt.datetime.strptime(x.strip(), "WARC-Date: %Y-%m-%dT%H:%M:%SZ")) < dt.timedelta(minutes=5) for x in lines)

@@ -19,6 +19,9 @@ _RECORD = (
 # Records parsed from an archive are handed on in batches of about this size.
 BATCH_BYTES = 16 << 20
 
+# Most bytes of a record in one gzip member; the highest byte of its size is zero.
+MEMBER_BYTES = (1 << 24) - 1
+
 
 def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base32, as archives write it: 40 bits become 8 digits."""
@@ -36,6 +39,10 @@ def _record(fields: dict[str, Column | str], block: Column) -> Column:
 def write_archives(pages: DataFrame, path: str) -> None:
     """Write each page as a request, a response and a metadata record to gzip files in ``path``.
 
+    Each record is a gzip member of its own, so readers can start at any of
+    them. One of 16 MB or more takes several members. The files are named
+    ``.txt``, as Spark's text writer stores them.
+
     Of the pages with equal payloads (``html`` as UTF-8; null counts as empty),
     the one with the greatest ``page_id`` is stored as a response. The others
     are ``revisit`` records that refer to it and hold no payload. A page with a
@@ -96,7 +103,24 @@ def write_archives(pages: DataFrame, path: str) -> None:
         F.concat_ws(_LINE, F.concat(F.lit("page-id: "), "page_id"), F.concat(F.lit("original-page-id: "), "original")),
     )
     records = pages.select(F.explode(F.array(request, response, metadata)).alias("value"))
-    records.write.option("lineSep", _LINE * 2).option("compression", "gzip").text(path)
+    # The writer ends each record with the zero that ``_compress`` leaves out.
+    members = records.mapInArrow(_compress, "value binary").select(F.col("value").cast("string"))
+    members.write.option("lineSep", "\0").option("compression", "none").text(path)
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each record as gzip, without the last byte.
+
+    A gzip member ends with its unpacked size in four bytes, the highest last;
+    that is always zero, as a member holds less than ``MEMBER_BYTES``.
+    """
+    for batch in batches:
+        members = []
+        for record in batch.column(0):
+            record = record.as_py().encode() + (_LINE * 2).encode()
+            parts = (record[at : at + MEMBER_BYTES] for at in range(0, len(record), MEMBER_BYTES))
+            members.append(b"".join(gzip.compress(part, 6, mtime=0) for part in parts)[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["value"])
 
 
 def _parse(archive: io.BufferedIOBase) -> Iterator[dict[str, object]]:
