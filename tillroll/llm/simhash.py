@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from tillroll.llm.components import connected_components
+from tillroll.operators.joins import join_to_keys
 
 # A fingerprint's bits are cut into this many blocks.
 BLOCKS = 7
@@ -131,7 +132,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int
     )
     names = rooted.groupBy("component").agg(F.min("least_id").alias("component_id"))
     # Stored first, so that the last join can split documents that share a fingerprint.
-    groups = rooted.join(names, "component").select("fingerprint", "component_id").checkpoint()
+    groups = join_to_keys(rooted, "component", names.withColumnRenamed("component", "root"), "root", "inner")
+    groups = groups.select("fingerprint", "component_id").checkpoint()
     return hashed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
