@@ -182,7 +182,9 @@ def _repeated_places(
         return pa.table(columns, names=["doc_id", "text_hash", "place"])
 
     packed = "bucket long, docs array<long>, texts array<long>, counts array<int>, places binary, keys binary"
-    return texts.mapInArrow(send, packed).groupBy("bucket").applyInArrow(receive, "doc_id long, text_hash long, place long")
+    # As many partitions as buckets, so that a task gets few of them however many there are.
+    dealt = texts.mapInArrow(send, packed).repartition(max(buckets, texts.sparkSession.sparkContext.defaultParallelism), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(receive, "doc_id long, text_hash long, place long")
 
 
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
