@@ -40,6 +40,15 @@ def test_range_smaller_than_frame(spark):
     assert {(r.g, r.k): r.s for r in got.collect()} == _expected(df)
 
 
+def test_only_large_groups_are_cut_into_ranges(spark):
+    df = _table(spark)
+    cut = lambda block: "_range" in trailing_rows_sum(
+        df, ["g"], ["k"], F.col("v"), "s", rows=324, range_rows=block
+    )._jdf.queryExecution().analyzed().toString()
+    # The largest group has 257 rows.
+    assert cut(256) and not cut(257)
+
+
 def test_rank_in_ranges_equals_window_rank(spark):
     from tillroll.operators.windows import rank_desc
 

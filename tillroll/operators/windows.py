@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ def trailing_rows_sum(
     preceding: int = 6,
     rows: int | None = None,
     range_rows: int = RANGE_ROWS,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Sum of ``value`` over the row and up to ``preceding`` rows before it in
     ``order_by`` order (ascending) inside each ``partition_by`` group.
@@ -41,18 +44,47 @@ def trailing_rows_sum(
 
     Without ``rows`` this is a plain window, which sends each group to one
     task; it suits groups that are known to be small, such as one row per day.
-    With ``rows``, about how many rows ``df`` has, groups may have any size:
+    With ``rows``, about how many rows ``df`` has, groups may have any size.
+    Those of up to ``range_rows`` rows still take the plain window, which moves
+    each row once.  The larger ones, of which there are at most
+    ``rows / range_rows``, are spread over many tasks:
 
     1. The rows are cut into ranges by group and order.
     2. The last ``preceding`` rows before each range are copied into it, from
        as many earlier ranges as that takes.
     3. The window runs inside each range; the copies are dropped.
+
+    The groups are counted in ``counted`` if it is given: a table with the same
+    groups that is cheaper to read than ``df``.
     """
     order = [F.col(c).asc() for c in order_by]
-    if rows is None:
-        w = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(-preceding, 0)
-        return df.withColumn(out, F.sum(value).over(w))
+    w = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(-preceding, 0)
+    plain = lambda part: part.withColumn(out, F.sum(value).over(w))
+    if rows is None or rows <= range_rows:
+        return plain(df)
+    sizes = (df if counted is None else counted).groupBy(*partition_by).agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.filter(F.col("_n") > range_rows).collect()
+    if not large:
+        return plain(df)
+    is_large = reduce(or_, [reduce(and_, [F.col(c).eqNullSafe(F.lit(group[c])) for c in partition_by]) for group in large])
+    in_ranges = _trailing_in_ranges(
+        df.filter(is_large), partition_by, order_by, value, out, preceding, sum(group["_n"] for group in large), range_rows
+    )
+    return plain(df.filter(~is_large)).unionByName(in_ranges)
+
 
+def _trailing_in_ranges(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    value: Column,
+    out: str,
+    preceding: int,
+    rows: int,
+    range_rows: int,
+) -> DataFrame:
+    """``trailing_rows_sum`` of groups that are too large for one task."""
+    order = [F.col(c).asc() for c in order_by]
     keys = [*partition_by, *order_by]
     ranged = _in_ranges(df.withColumn("_value", value), [F.col(c).asc() for c in keys], rows, range_rows)
 

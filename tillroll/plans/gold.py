@@ -68,11 +68,10 @@ def gold_sales(
     ``rolling_rows`` lines of the same sale date, ordered by
     (sale_id, product_id).  No product columns are kept.
 
-    The lines are summed in ranges of about ``range_lines``, so a promotion day
-    or a large undated group is spread over many tasks.  The ranges are
-    checkpointed, so building this table runs a job.  ``lines`` is about how many
-    there are; without it ``sales`` is counted first, which costs little for a
-    stored table."""
+    Days of more than ``range_lines`` lines, such as a promotion day or a large
+    undated group, are spread over many tasks.  To find them, ``sales`` is
+    counted per day first, which costs little for a stored table.  ``lines`` is
+    about how many there are, if that is known."""
     df = trailing_rows_sum(
         _priced(sales, products),
         ["sale_date"],
@@ -82,6 +81,7 @@ def gold_sales(
         preceding=rolling_rows - 1,
         rows=sales.count() if lines is None else lines,
         range_rows=range_lines,
+        counted=sales,
     )
     return df.select(
         *SILVER_SALES_COLUMNS,

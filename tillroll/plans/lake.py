@@ -125,8 +125,8 @@ class RetailLake:
     @cached_property
     def gold_sales(self) -> DataFrame:
         """The Gold sales table; building it runs a checkpoint job."""
-        # Parquet files know how many rows they have; Silver keeps nearly all of them.
-        return gold.gold_sales(self.silver_sales, self.silver_products, lines=self.raw("sale_txns").count())
+        # Stored first, as the lines are counted and then read again.
+        return gold.gold_sales(self.silver_sales.checkpoint(), self.silver_products)
 
     @cached_property
     def gold_products(self) -> DataFrame:
