@@ -1,6 +1,8 @@
 """Batches applied to stored tables give what a rebuild from all rows gives, even after a stop."""
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 
@@ -101,3 +103,14 @@ def test_compare_versions(spark):
     before = spark.createDataFrame([(1, "x", None), (2, "x", 1), (3, None, None)], schema)
     after = spark.createDataFrame([(1, "x", None), (2, "x", None), (4, "y", 1), (5, "y", 1)], schema)
     assert tuple(compare_versions(before, after, ["k"]).first()) == (2, 1, 1)
+
+
+def test_a_batch_rewrites_only_the_months_it_touches(spark, lake):
+    lake.build(*_batch(spark, 0))
+    files = lambda: {os.path.relpath(p, lake.root) for p in glob.glob(f"{lake.root}/*/sales/_slice=*/*.parquet")}
+    before = files()
+    sales, claims = _batch(spark, 1)
+    # Its earlier version was sold in March.
+    lake.refresh(sales.filter("sale_id = 't4'"), claims.limit(0), "one")
+    rewritten = {p.split("/")[-2] for p in before - files()}
+    assert rewritten == {"_slice=2023-03"}

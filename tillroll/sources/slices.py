@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SLICE, _ROW = "_slice", "_is_row"
+# Rows may bring this column; those where it is false are stored, but hidden from readers.
+SHOWN = _ROW
 
 
 def key_bucket(key: str, buckets: int) -> Callable[[], Column]:
@@ -34,23 +36,31 @@ class SlicedTable:
         """The slices that ``rows`` lie in; there are only as many as buckets or months."""
         return sorted(r[0] for r in rows.select(self.slice_of()).distinct().collect())
 
-    def read(self, only: list[str] | None = None, without: list[str] | None = None) -> DataFrame:
-        """The stored rows, of some slices or without some; other slices are not read."""
+    def read(self, only: list[str] | None = None, without: list[str] | None = None, hidden: bool = False) -> DataFrame:
+        """The stored rows, of some slices or without some; other slices are not read.
+
+        With ``hidden``, hidden rows come too.
+        """
         stored = self.spark.read.option("inferPartitionColumns", "false").schema(self._schema()).parquet(self.path)
         if only is not None:
             stored = stored.filter(F.col(_SLICE).isin(only))
         if without:
             stored = stored.filter(~F.col(_SLICE).isin(without))
-        return stored.filter(_ROW).drop(_SLICE, _ROW)
+        return stored.filter(F.col(_ROW).isNotNull() if hidden else F.col(_ROW)).drop(_SLICE, _ROW)
 
     def _schema(self):
         # Stated, as Spark would read bucket numbers as integers.
         return self.spark.read.parquet(self.path).drop(_SLICE).schema.add(_SLICE, "string")
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Store the whole table, replacing any earlier one."""
+    def write(self, rows: DataFrame, gathered: bool = False) -> DataFrame:
+        """Store the whole table, replacing any earlier one.
+
+        Rows are gathered by slice first, for few files per slice.  Say
+        ``gathered`` if they already lie together in parts of slices, such as days of months.
+        """
         # The mark leaves a file to read the columns from, even without rows.
-        self._marked(rows, ["none"]).write.mode("overwrite").partitionBy(_SLICE).parquet(self.path)
+        marked = self._marked(rows, ["none"])
+        (marked if gathered else marked.hint("rebalance", _SLICE)).write.mode("overwrite").partitionBy(_SLICE).parquet(self.path)
         return self.read()
 
     def replace(self, rows: DataFrame, slices: list[str]) -> None:
@@ -61,11 +71,10 @@ class SlicedTable:
         """
         if not slices:
             return
-        new = self._marked(rows, slices)
+        new = self._marked(rows, slices).hint("rebalance", _SLICE)
         new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(_SLICE).parquet(self.path)
 
     def _marked(self, rows: DataFrame, slices: list[str]) -> DataFrame:
-        marks = self.spark.createDataFrame([(s, False) for s in slices], f"{_SLICE} string, {_ROW} boolean")
-        # Few files per slice, and several tasks for a large one.
-        sliced = rows.withColumns({_SLICE: self.slice_of(), _ROW: F.lit(True)})
-        return sliced.unionByName(marks, allowMissingColumns=True).hint("rebalance", _SLICE)
+        marks = self.spark.createDataFrame([(s, None) for s in slices], f"{_SLICE} string, {_ROW} boolean")
+        sliced = rows.withColumns({_SLICE: self.slice_of(), _ROW: F.col(_ROW) if _ROW in rows.columns else F.lit(True)})
+        return sliced.unionByName(marks, allowMissingColumns=True)
