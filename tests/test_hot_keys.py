@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import dedupe_by_key
 from tillroll.operators.integrity import drop_orphans, mark_orphans
-from tillroll.plans import gold
+from tillroll.plans import gold, prediction
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -70,3 +70,10 @@ def test_claim_percentages_split_a_hot_product(spark, tables):
     )
     rows, split = _run(gold.gold_warranty(claims, lines).groupBy("claim_pct_per_product").agg(F.count("*"), F.max("sale_id")))
     assert split and [r[:2] for r in rows] == [(100.0, 60_000)]
+
+
+def test_failure_rates_split_a_hot_product(tables):
+    lines, _ = tables
+    lines = lines.withColumns({"split": F.lit("train"), "_known": F.lit(1.0)})
+    rows, split = _run(prediction._with_rate(lines, "product_id", "_rate", F.lit(1.0)).groupBy("_rate").agg(F.count("*"), F.max("sale_id")))
+    assert split and [r[:2] for r in rows] == [(1.0, 60_000)]
