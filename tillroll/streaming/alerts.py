@@ -32,17 +32,19 @@ def run_alert_stream(
 ) -> DataFrame:
     """Read all available sale lines and claims, and return the table of alerts under ``root``.
 
-    Each micro-batch is applied to stored Silver and Gold like a night's batch,
-    under a name made of its number.  So a claim waits for its sale however long
+    Silver and Gold are built from the first micro-batch.  Each later one is
+    applied to them like a night's batch, under a name made of its number.  So a claim waits for its sale however long
     it takes, later versions correct or withdraw alerts, and a batch that is
     repeated after a stop changes nothing.
     """
     lake = NightlyLake(spark, root, products, stores)
-    lake.build(*[spark.createDataFrame([], RAW_SCHEMAS[name]) for name in FACTS], buckets=buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         parts = [batch.filter(F.col("_extract") == name).select(*RAW_SCHEMAS[name].names) for name in FACTS]
-        lake.refresh(*parts, batch=f"stream-{batch_id}")
+        if lake.is_built():
+            lake.refresh(*parts, batch=f"stream-{batch_id}")
+        else:
+            lake.build(*parts, buckets=buckets)
         alerts = early_failure_alerts(read_table(spark, root, "gold", "warranty"), lake.gold_sales.read())
         write_table(alerts, root, "gold", "early_failure_alerts")
 
