@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import dedupe_by_key
 from tillroll.operators.integrity import drop_orphans, mark_orphans
+from tillroll.operators.profiling import duplicate_row_count
 from tillroll.plans import gold, prediction
 
 SETTINGS = {
@@ -77,3 +78,10 @@ def test_failure_rates_split_a_hot_product(tables):
     lines = lines.withColumns({"split": F.lit("train"), "_known": F.lit(1.0)})
     rows, split = _run(prediction._with_rate(lines, "product_id", "_rate", F.lit(1.0)).groupBy("_rate").agg(F.count("*"), F.max("sale_id")))
     assert split and [r[:2] for r in rows] == [(1.0, 60_000)]
+
+
+def test_duplicate_rows_are_counted_in_tasks_of_bounded_size(tables):
+    lines, _ = tables
+    counted = duplicate_row_count(lines.unionByName(lines.limit(10)), "lines")
+    assert tuple(counted.first()) == ("lines", 60_010, 10)
+    assert "REBALANCE_PARTITIONS" in counted._jdf.queryExecution().executedPlan().toString()

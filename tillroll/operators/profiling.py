@@ -25,8 +25,13 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def duplicate_row_count(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows and surplus whole-row copies; NULL equals NULL."""
-    return df.agg(
+    """Rows and surplus whole-row copies; NULL equals NULL.
+
+    A task remembers every different row it has met, so the rows are first dealt
+    over tasks of a bounded size, however large the table's files are.  Spark
+    splits a group of copies that is too large for one task.
+    """
+    return df.hint("rebalance", *df.columns).agg(
         F.lit(table_name).alias("table_name"),
         F.count(F.lit(1)).alias("rows"),
         (F.count(F.lit(1)) - F.count_distinct(F.struct(*df.columns))).alias("duplicate_rows"),
