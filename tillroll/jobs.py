@@ -190,24 +190,23 @@ def orphan_count(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_counts(_lake(spark, source_dir).standardized())
 
 
-def _checkpointed_silver(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _checkpointed_silver(standardized: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Silver tables under their profile names, checkpointed parent-first so
     each is computed once from checkpointed parents and the checks that read a
     table several times do not recompute its cleaning."""
     from tillroll.plans import silver
 
-    lake = _lake(spark, source_dir)
-    category = silver.silver_category(lake.std_categories).checkpoint()
-    products = silver.silver_products(lake.std_products, category).checkpoint()
-    stores = silver.silver_stores(lake.std_stores).checkpoint()
-    sales = silver.silver_sales(lake.std_sales, products, stores).checkpoint()
-    warranty = silver.silver_warranty(lake.std_claims, sales).checkpoint()
+    category = silver.silver_category(standardized["categories"]).checkpoint()
+    products = silver.silver_products(standardized["products"], category).checkpoint()
+    stores = silver.silver_stores(standardized["stores"]).checkpoint()
+    sales = silver.silver_sales(standardized["sales"], products, stores).checkpoint()
+    warranty = silver.silver_warranty(standardized["warranty"], sales).checkpoint()
     return {"categories": category, "products": products, "stores": stores, "sales": sales, "warranty": warranty}
 
 
 def require_no_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gate over Silver: raise naming the column and count if any foreign key lacks a parent."""
-    return _require_no_orphans(quality.orphan_counts(_checkpointed_silver(spark, source_dir)))
+    return _require_no_orphans(quality.orphan_counts(_checkpointed_silver(_lake(spark, source_dir).standardized())))
 
 
 def profile_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,9 +221,9 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_before_after(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality profile after standardization and after Silver cleaning, side by side."""
-    return quality.quality_before_after(
-        _lake(spark, source_dir).standardized(), _checkpointed_silver(spark, source_dir)
-    )
+    # Stored once, as the profile and the cleaning read every table several times.
+    standardized = {name: df.checkpoint() for name, df in _lake(spark, source_dir).standardized().items()}
+    return quality.quality_before_after(standardized, _checkpointed_silver(standardized))
 
 
 def duplicate_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
