@@ -38,6 +38,13 @@ def _gold(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = No
     return StoredLake(spark, source_dir, stored) if stored else RetailLake(spark, source_dir, as_of)
 
 
+def _gold_with_claims(spark: SparkSession, source_dir: str) -> RetailLake:
+    """The same lake for a job that reads Gold claims, which need the sale lines several times."""
+    lake = _gold(spark, source_dir)
+    lake.store_sales()
+    return lake
+
+
 def _root(spark: SparkSession, source_dir: str, lake_root: str | None) -> str:
     return lake_root or default_lake_root(spark, source_dir)
 
@@ -117,7 +124,9 @@ def gold_stores(spark: SparkSession, source_dir: str, lake_root: str | None = No
 
 def gold_warranty(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Write and return Gold claims: product, days to claim, early-failure flag, claim percentage."""
-    return _write(spark, source_dir, lake_root, "gold", "warranty", _lake(spark, source_dir).gold_warranty)
+    lake = _lake(spark, source_dir)
+    lake.store_sales()
+    return _write(spark, source_dir, lake_root, "gold", "warranty", lake.gold_warranty)
 
 
 # Layer jobs ------------------------------------------------------------------
@@ -278,7 +287,7 @@ def product_age_performance(spark: SparkSession, source_dir: str, as_of: dt.date
 
 def early_failure_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Early failures per net unit sold and mean days to claim, per claimed product."""
-    lake = _gold(spark, source_dir)
+    lake = _gold_with_claims(spark, source_dir)
     return analyses.early_failure_risk(lake.gold_lines, lake.gold_warranty)
 
 
@@ -353,13 +362,13 @@ def price_bucket_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def claims_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims, claim rows and early failures per category and repair status."""
-    lake = _gold(spark, source_dir)
+    lake = _gold_with_claims(spark, source_dir)
     return analyses.claims_by_status(lake.gold_warranty, lake.gold_products)
 
 
 def early_failure_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim rows and the early-failure share per store that sold the product."""
-    lake = _gold(spark, source_dir)
+    lake = _gold_with_claims(spark, source_dir)
     return analyses.early_failure_by_store(lake.gold_warranty, lake.gold_lines)
 
 
@@ -370,7 +379,7 @@ def sale_rolling_revenue_days(spark: SparkSession, source_dir: str) -> DataFrame
 
 def product_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale lines, claims and claim percentage per sold product, unclaimed included."""
-    lake = _gold(spark, source_dir)
+    lake = _gold_with_claims(spark, source_dir)
     return analyses.product_claim_rate(lake.gold_lines, lake.gold_warranty)
 
 
@@ -381,7 +390,7 @@ def top_stores_per_region(spark: SparkSession, source_dir: str, k: int = 3) -> D
 
 def days_to_claim_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claim rows, claims and early failures per number of days from sale to claim."""
-    return analyses.days_to_claim_distribution(_gold(spark, source_dir).gold_warranty)
+    return analyses.days_to_claim_distribution(_gold_with_claims(spark, source_dir).gold_warranty)
 
 
 def missing_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -556,7 +565,7 @@ def approx_days_to_claim_quantiles(spark: SparkSession, source_dir: str) -> Data
     """Approximate median and 90th percentile of days to claim per category."""
     from tillroll.plans import approx
 
-    lake = _gold(spark, source_dir)
+    lake = _gold_with_claims(spark, source_dir)
     return approx.approx_days_to_claim_quantiles(lake.gold_warranty, lake.gold_products)
 
 
@@ -609,14 +618,14 @@ def early_failure_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans import prediction
     from tillroll.plans.standardize import standardize
 
-    lake = _gold(spark, source_dir)
+    lake = _gold_with_claims(spark, source_dir)
     checks = prediction.first_start(standardize(read_extract(spark, source_dir, "device_checks"), "device_checks"))
     return prediction.early_failure_prediction(lake.gold_lines, lake.gold_products, lake.gold_stores, lake.gold_warranty, checks)
 
 
 def category_claim_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale lines, claim rows, claims, early failures and claims per 100 lines per category."""
-    lake = _gold(spark, source_dir)
+    lake = _gold_with_claims(spark, source_dir)
     return analyses.category_claim_rate(lake.gold_lines, lake.gold_warranty, lake.gold_products)
 
 
@@ -644,7 +653,7 @@ def product_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
 def _watched(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans import warranty_models
 
-    lake = _gold(spark, source_dir)
+    lake = _gold_with_claims(spark, source_dir)
     return warranty_models.watched_lines(lake.gold_lines, lake.gold_products, lake.gold_warranty).checkpoint()
 
 
@@ -666,7 +675,7 @@ def recall_signals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products and months of sale with more early failures than chance explains."""
     from tillroll.plans import warranty_models
 
-    lake = _gold(spark, source_dir)
+    lake = _gold_with_claims(spark, source_dir)
     return warranty_models.recall_signals(lake.gold_lines, lake.gold_warranty)
 
 

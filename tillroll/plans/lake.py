@@ -95,6 +95,12 @@ class RetailLake:
     def silver_sales(self) -> DataFrame:
         return silver.silver_sales(self.std_sales, self.silver_products, self.silver_stores)
 
+    def store_sales(self) -> None:
+        """Store Silver sales, for jobs that read them several times: claims
+        are compared with them, and each time would clean all lines again.
+        Call it before any table made from them is used."""
+        self.silver_sales = self.silver_sales.checkpoint()
+
     @cached_property
     def claims_before_fk(self) -> DataFrame:
         return silver.claims_before_fk(self.std_claims)
@@ -157,6 +163,9 @@ class StoredLake(RetailLake):
         super().__init__(spark, source_dir)
         self.root = root
 
+    def store_sales(self) -> None:
+        """Gold is stored already."""
+
     def _stored(self, table: str) -> DataFrame:
         return read_table(self.spark, self.root, "gold", table)
 
