@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import dedupe_by_key
 from tillroll.operators.integrity import drop_orphans, mark_orphans
+from tillroll.operators.merge import merge_latest
 from tillroll.operators.profiling import duplicate_row_count
 from tillroll.plans import gold, prediction
 
@@ -85,3 +86,14 @@ def test_duplicate_rows_are_counted_in_tasks_of_bounded_size(tables):
     counted = duplicate_row_count(lines.unionByName(lines.limit(10)), "lines")
     assert tuple(counted.first()) == ("lines", 60_010, 10)
     assert "REBALANCE_PARTITIONS" in counted._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_moves_the_table_once(tables, scratch):
+    lines, _ = tables
+    lines.write.parquet(f"{scratch}/stored")
+    stored = lines.sparkSession.read.parquet(f"{scratch}/stored")
+    merged = merge_latest(stored, stored.limit(100).withColumn("quantity", F.lit(1)), ["sale_id", "product_id"], ["quantity"])
+    assert sorted(r.quantity for r in merged.collect()) == [1] * 100 + [2] * 59_900
+    # One of the table and one of the batch's keys.
+    plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 2
