@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Copies of a row that are expanded at once.
 COPIES_BLOCK = 10_000
@@ -52,9 +53,11 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     The survivor is the first row by ``order`` (see ``survivor_order``;
     by default all other columns ascending, NULLs last).  Spark plans the ``row_number() = 1`` filter with
     a partial group limit ahead of the shuffle, so a key repeated millions of
-    times reaches the final sort as one row per input partition.
+    times reaches the final sort as one row per input partition.  Rows are
+    sorted by a hash of their text keys first, as numbers compare faster.
     """
-    w = Window.partitionBy(*keys).orderBy(*survivor_order(df, keys, order))
+    text = [k for k in keys if df.schema[k].dataType == StringType()]
+    w = Window.partitionBy(*([F.xxhash64(*text)] if text else []), *keys).orderBy(*survivor_order(df, keys, order))
     return df.withColumn("_dedupe_rn", F.row_number().over(w)).filter(F.col("_dedupe_rn") == 1).drop("_dedupe_rn")
 
 

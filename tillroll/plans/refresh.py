@@ -93,18 +93,19 @@ def bronze_ingest(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
 
 
 def six_analyses(
-    category: DataFrame, products: DataFrame, sales: DataFrame, stores: DataFrame, warranty: DataFrame
+    category: DataFrame, products: DataFrame, sales: DataFrame, stores: DataFrame, warranty: DataFrame, root: str
 ) -> dict[str, DataFrame]:
-    """The standard analyses over the Gold tables, with their default parameters."""
-    daily = analyses.daily_revenue(sales)
-    return {
+    """Store the standard analyses over the Gold tables, with their default parameters, under ``analyses``."""
+    # Stored first, so that the momentum adds up days instead of all sale lines again.
+    daily = write_table(analyses.daily_revenue(sales), root, "analyses", "daily_revenue")
+    answers = {
         "category_revenue": analyses.category_revenue(sales, products, category),
         "store_vs_region": analyses.store_vs_region(stores),
         "product_age_performance": analyses.product_age_performance(sales, products),
         "early_failure_risk": analyses.early_failure_risk(sales, warranty),
-        "daily_revenue": daily,
         "revenue_momentum": analyses.revenue_momentum(daily),
     }
+    return {"daily_revenue": daily} | {name: write_table(df, root, "analyses", name) for name, df in answers.items()}
 
 
 # The column of each analysis whose sum a report checks.
@@ -120,10 +121,10 @@ CONTROL_COLUMN = {
 
 def store_analyses(lake: StoredLake, root: str) -> DataFrame:
     """Answer the six analyses from the stored Gold tables of ``lake`` and store them; one row per answer."""
-    answers = six_analyses(lake.gold_category, lake.gold_products, lake.gold_lines, lake.gold_stores, lake.gold_warranty)
+    answers = six_analyses(lake.gold_category, lake.gold_products, lake.gold_lines, lake.gold_stores, lake.gold_warranty, root)
     return _union(
         [
-            write_table(df, root, "analyses", name).agg(
+            df.agg(
                 F.lit(name).alias("analysis"), F.count(F.lit(1)).alias("row_count"), money_sum(CONTROL_COLUMN[name]).alias("control_total")
             )
             for name, df in answers.items()
@@ -194,7 +195,7 @@ def full_refresh(
         [_count(df, layer=layer, table_name=table) for layer, tables in layers.items() for table, df in tables.items()]
     )
 
-    stored = {name: write_table(df, root, "analyses", name) for name, df in six_analyses(g_category, g_products, g_sales, g_stores, g_warranty).items()}
+    stored = six_analyses(g_category, g_products, g_sales, g_stores, g_warranty, root)
     tables = write_table(report, root, *REFRESH_REPORT)
     write_table(sources, root, *REFRESH_SOURCES)
     switch_to(spark, lake_root, REFRESHES, version)
