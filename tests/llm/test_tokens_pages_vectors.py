@@ -5,6 +5,7 @@ import datetime as dt
 import glob
 import gzip
 import hashlib
+import io
 import os
 import random
 import zlib
@@ -18,7 +19,7 @@ from tillroll.llm.link_trust import Rule, judge_urls
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.vector_search import quantize, top_k
-from tillroll.llm.warc import assemble_captures, read_records, write_archives
+from tillroll.llm.warc import GzipMembers, assemble_captures, read_records, write_archives
 
 TEXTS = {
     1: "It's  a test, isn't it?\r\n\tYes...  1,234.5 été 你好 <|endoftext|> ",
@@ -68,6 +69,15 @@ def test_token_files_round_trip(spark, texts, scratch):
         before += len(ids)
 
 
+def test_gzip_members_are_read_as_one_stream():
+    parts = [b"a", b"", random.Random(1).randbytes(300_000), b"b" * 5_000_000, b"c\n"]
+    packed = b"\0\0".join(map(gzip.compress, parts)) + b"\0"
+    assert io.BufferedReader(GzipMembers(packed)).read() == b"".join(parts)
+    assert io.BufferedReader(GzipMembers(b"")).read() == b""
+    with pytest.raises(EOFError):
+        io.BufferedReader(GzipMembers(packed[:-9])).read()
+
+
 def test_archives_round_trip(spark, scratch):
     pages = {1: "<p>a</p>\r\n\r\nWARC/1.1\r\n", 2: "same", 5: "same", 9: "same", 7: None, 8: ""}
     table = spark.createDataFrame([(i, f"http://a.b/{i}", h) for i, h in pages.items()], "page_id long, url string, html string")
