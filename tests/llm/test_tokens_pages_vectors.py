@@ -11,13 +11,16 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillroll.llm import tokens
 from tillroll.llm.link_trust import Rule, judge_urls
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.token_files import read_token_files, write_token_files
+from tillroll.llm.tokens import TextEncoder
 from tillroll.llm.vector_search import quantize, top_k
 from tillroll.llm.warc import GzipMembers, assemble_captures, read_records, write_archives
 
@@ -69,6 +72,27 @@ def test_token_files_round_trip(spark, texts, scratch):
         before += len(ids)
 
 
+def test_texts_encoded_together_match_single_ones():
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path, tokenizer = _tokenizer(name)
+        encoder = TextEncoder(path)
+        texts = [*TEXTS.values(), " a  b \n c", "ñ ñ\u3000 ñ\xa0 b\0 d", "\n", "x" * 100 + " x"]
+        for _ in range(2):
+            ids, lengths = encoder.encode_all(pa.array(["cut off", *texts])[1:], 2)
+            expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
+            assert ids.tolist() == sum(expected, []) and lengths.tolist() == [len(x) for x in expected]
+        assert encoder.encode_all(pa.array([], pa.string()), 2)[0].tolist() == []
+
+
+def test_remembered_words_stay_bounded(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_REMEMBERED_WORDS", 3)
+    path, tokenizer = _tokenizer("byte_bpe_50k.json")
+    encoder, text = TextEncoder(path), "one two three four five six"
+    for _ in range(2):
+        assert encoder.encode_all(pa.array([text]), 2)[0].tolist() == tokenizer.encode(text).ids + [2]
+        assert len(encoder) == 3
+
+
 def test_gzip_members_are_read_as_one_stream():
     parts = [b"a", b"", random.Random(1).randbytes(300_000), b"b" * 5_000_000, b"c\n"]
     packed = b"\0\0".join(map(gzip.compress, parts)) + b"\0"
