@@ -31,6 +31,19 @@ def test_csv_extract_reads_like_parquet(spark, sample_dir, scratch):
     assert _rows(from_csv) == _rows(parquet)
 
 
+def test_spread_extract_gets_more_tasks_as_it_grows(spark, scratch):
+    row = ("TX-1", "2023-01-01", "ST-1", "P-1", "1", dt.datetime(2023, 1, 2))
+    columns = "sale_id string, sale_date string, store_id string, product_id string, quantity string, loaded_at timestamp"
+    tasks = []
+    # Spark gives each of these small files a split of its own.
+    for files in (1, 3):
+        spark.createDataFrame([row] * 6, columns).repartition(files).write.parquet(f"{scratch}/{files}/sale_txns.parquet")
+        read = read_extract(spark, f"{scratch}/{files}", "sale_txns")
+        assert read.count() == 6
+        tasks.append(read.rdd.getNumPartitions())
+    assert tasks == [4, 12]
+
+
 def test_layer_overwrite_replaces_the_table(spark, scratch):
     first = spark.createDataFrame([(1,), (2,)], "x int")
     write_table(first, scratch, "silver", "t")

@@ -41,6 +41,8 @@ SIDE_SCHEMAS: dict[str, StructType] = {
 }
 # The extracts that grow with sales volume; the others are dimensions.
 FACT_EXTRACTS: tuple[str, ...] = ("sale_txns", "warranty_claims")
+# A split holds up to 128 MB of compressed columns, which are about four times as large as shuffled rows.
+PARTS_PER_SPLIT = 4
 
 
 def extract_path(source_dir: str, name: str) -> str:
@@ -53,9 +55,11 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     Parquet splits no finer than a row group, so a fact extract written as
     one row group scans as a single task and every step before the first
     shuffle would run on one core.  Such a fact input is spread evenly over
-    the session's parallelism; an input with at least that many splits, as
-    any large extract has, and the small dimension extracts are read as they
-    are, without a shuffle.
+    the session's parallelism, or over ``PARTS_PER_SPLIT`` tasks for each of
+    its splits if that is more, so that no task's share grows with the input.
+    An input with at least as many splits as the parallelism, as any large
+    extract has, and the small dimension extracts are read as they are,
+    without a shuffle.
     """
     schema = RAW_SCHEMAS.get(name) or SIDE_SCHEMAS[name]
     df = spark.read.schema(schema).parquet(extract_path(source_dir, name))
@@ -67,7 +71,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     except Exception:
         # Sessions without RDD access (such as Spark Connect) read the input as it is.
         return df
-    return df.repartition(parallelism) if splits < parallelism else df
+    return df.repartition(max(parallelism, PARTS_PER_SPLIT * splits)) if splits < parallelism else df
 
 
 def extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
