@@ -7,6 +7,7 @@ import pytest
 
 from tillroll import jobs
 from tillroll.sources.layers import read_table
+from tillroll.sources.raw import read_csv_records
 
 STORES = [
     ("ST-1", ' padded , "quoted" ', "line\nbreak\r\nagain", "back\\slash\\"),
@@ -64,3 +65,36 @@ def test_broken_records_go_to_quarantine(spark, landing, scratch):
     ]
     assert read_table(spark, scratch, "quarantine", "csv_records").count() == 3
     assert [r.category_id for r in read_table(spark, scratch, "bronze", "categories").orderBy("category_id").collect()] == [None, "CAT-1"]
+
+
+LINES = ['CAT-{},"a ""{}"", b"', "CAT-{}", "CAT-{},a,b{}", '"",', ",é{}", "CAT-{}, padded "]
+
+
+@pytest.mark.parametrize(
+    ("extra", "split"),
+    [
+        ("", True),
+        ('CAT-x,"two\nlines"\n', False),
+        ('CAT-x,"ends, in a quote ""\n"\n', False),
+        ('CAT-x,5" phone,"two\nlines"\n', False),
+        ("  \n", False),
+        ("CAT-x\r\n", True),
+        ("\r\n", False),
+    ],
+)
+def test_large_files_are_split_if_every_line_is_a_record(spark, tmp_path, extra, split):
+    lines = "".join(LINES[i % len(LINES)].replace("{}", str(i)) + "\n" for i in range(3000))
+    (tmp_path / "categories.csv").write_bytes(("category_id,category_name\n" + lines + extra + lines).encode())
+    path = str(tmp_path / "categories.csv")
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        whole = read_csv_records(spark, path, "categories")
+        large = read_csv_records(spark, path, "categories", whole_file_bytes=10_000)
+        assert whole.rdd.getNumPartitions() == 1
+        assert (large.rdd.getNumPartitions() > 5) == split
+        rows = sorted(map(tuple, large.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert len(rows) == 6000 + bool(extra)
+    assert rows == sorted(map(tuple, whole.collect()), key=str)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 
@@ -110,24 +111,44 @@ def read_csv(spark: SparkSession, path: str, name: str | None = None, infer: boo
 
 # Column that holds the text of a CSV record which does not fit its schema.
 RECORD_TEXT = "_record"
+# Larger CSV files are read by several tasks each, if their records allow it.
+WHOLE_FILE_BYTES = 128 * 1024 * 1024
+# A quoted value that fills its field and ends on its line.
+_QUOTED_FIELD = '(?<![^,])"(?:[^"]|"")*+"(?![^,])'
 
 
-def read_csv_records(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _has_larger_file(spark: SparkSession, path: str, size: int) -> bool:
+    return not spark.read.format("binaryFile").load(path).select("length").filter(F.col("length") > size).isEmpty()
+
+
+def _records_are_lines(spark: SparkSession, path: str) -> bool:
+    """Whether each line is one record for certain: no quote is left open or stands
+    inside a value that is not quoted.  Lines of blanks only are records too, but
+    Spark would skip them when reading line by line."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.filter(F.regexp_replace("value", _QUOTED_FIELD, "-").rlike('"|^[\\x00-\\x20]+$')).isEmpty()
+
+
+def read_csv_records(spark: SparkSession, path: str, name: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Read a CSV extract of UTF-8 files with headers, broken records included.
 
     Columns are those of the extract's schema plus ``RECORD_TEXT``, which is
     NULL unless the record is broken.  Quotes inside quoted values are
     doubled, and backslashes mean nothing, so line breaks, commas, quotes and
-    padding arrive unchanged.  Timestamps without a zone are UTC.  As quoted
-    values may hold line breaks, a file is read by one task: a large extract
-    should come in several files.
+    padding arrive unchanged.  Timestamps without a zone are UTC.
+
+    As quoted values may hold line breaks, a file is read by one task.  If one
+    is larger than ``whole_file_bytes``, the lines are looked through first, and
+    files are split between lines if every line is a record.  A large extract
+    with line breaks in its values should come in several files.
     """
     # A new type: ``add`` would change the declared one.
     schema = StructType([*RAW_SCHEMAS[name], StructField(RECORD_TEXT, StringType())])
+    splittable = _has_larger_file(spark, path, whole_file_bytes) and _records_are_lines(spark, path)
     return (
         spark.read.schema(schema)
         .option("header", "true")
-        .option("multiLine", "true")
+        .option("multiLine", str(not splittable).lower())
         .option("lineSep", "\n")
         .option("escape", '"')
         .option("timeZone", "UTC")
